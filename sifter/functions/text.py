@@ -67,10 +67,10 @@ def parse_compact_date(c: Column | str, allow_iso: bool = False) -> Column:
     With ``allow_iso`` the form ``yyyy-MM-dd`` is read as well.
     """
     text = _col(c)
-    result = F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, F.lit("yyyyMMdd")))
+    result = F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
     if allow_iso:
         result = result.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                             F.try_to_date(text, F.lit("yyyy-MM-dd")))
+                             F.try_to_date(text, "yyyy-MM-dd"))
     return result
 
 
@@ -88,7 +88,7 @@ def parse_rfc2822_local_day(c: Column | str) -> Column:
     instant = parse_rfc2822_instant(c)
     body = F.regexp_extract(_col(c), _RFC2822_BODY, 1)
     day_text = F.regexp_extract(body, r"^(\d{1,2} [A-Za-z]{3} \d{4})", 1)
-    return F.when(instant.isNotNull(), F.try_to_date(day_text, F.lit("d MMM yyyy")))
+    return F.when(instant.isNotNull(), F.try_to_date(day_text, "d MMM yyyy"))
 
 
 def split_keywords(c: Column | str) -> Column:
