@@ -66,8 +66,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read raw table ``name`` as a stream of newly arriving Parquet files."""
+    """Read raw table ``name`` as a stream of newly arriving Parquet files.
+
+    The table may be a single file or a folder of part files. The location is
+    given as an exact-match glob (last letter as a one-letter class), which
+    lets the file source treat both forms alike.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
