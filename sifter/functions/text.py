@@ -7,6 +7,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # A tag is the shortest span from '<' to the next '>' with no line feed inside.
@@ -28,7 +29,7 @@ def strip_tags(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), TAG_PATTERN, "")
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def decode_entities(s: pd.Series) -> pd.Series:
     """Decode named (HTML5) and numeric character references once."""
     return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
