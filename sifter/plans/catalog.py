@@ -105,6 +105,16 @@ def energy_box_by_category(spark: SparkSession, root: str) -> DataFrame:
         F.col("lower_whisker").cast("double"), F.col("upper_whisker").cast("double"), "outliers")
 
 
+CATEGORY_NUTRIENTS = ("energy_kcal", "protein_g", "fat_g", "carb_g", "sodium_mg")
+
+
+def catalog_category_nutrients(spark: SparkSession, root: str) -> DataFrame:
+    """Per food category (rows as stored): foods and the mean of each main nutrient."""
+    df = _catalog(spark, root).where(F.col("category").isNotNull())
+    return df.groupBy("category").agg(F.count(F.lit(1)).alias("foods"),
+                                      *[F.avg(c).alias(f"mean_{c}") for c in CATEGORY_NUTRIENTS])
+
+
 TOP_SHARE_FIELDS = (("category", 30), ("origin", 5), ("imported", None))
 
 

@@ -9,7 +9,7 @@ limit rows before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -144,6 +144,13 @@ def top_mall_share(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return with_share(ranked, "hits").select(F.col("rank").cast("int"), "mall", "hits", "share_pct")
 
 
+def shop_brand_share(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` brands with most shop hits and each one's share within them."""
+    counts = shop_hits(_hits(spark, root)).groupBy("brand").agg(F.count(F.lit(1)).alias("hits"))
+    ranked = top_n(counts, [F.col("hits").desc(), F.col("brand").asc()], n)
+    return with_share(ranked, "hits").select(F.col("rank").cast("int"), "brand", "hits", "share_pct")
+
+
 def result_page(spark: SparkSession, root: str, order: str = "price_asc", start: int = 1,
                 size: int = 50) -> DataFrame:
     """One page of shop hits per keyword, as the search page shows it.
@@ -426,3 +433,83 @@ def split_keyword_params(spark: SparkSession, root: str) -> DataFrame:
     kws = tx.split_keywords("keywords_param")
     return df.select("response_id", kws.alias("keywords"),
                      F.coalesce(F.array_join(kws, ", "), F.lit("")).alias("joined"))
+
+
+# ---------------------------------------------------------------- batch annotation
+
+ANNOTATION_BATCH = 30
+LABELS_SCHEMA = "response_id long, batch int, position int, sentiment string, summary string"
+
+
+def lexicon_annotator(lexicon: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Offline annotator: a document's label is the sign of its lexicon score."""
+    def annotate(docs: DataFrame) -> DataFrame:
+        scored = lexicon_scores(docs, lexicon)
+        label = (F.when(F.col("score") > 0, "positive").when(F.col("score") < 0, "negative")
+                  .otherwise("neutral"))
+        return scored.select("response_id", "batch", "position", label.alias("sentiment"),
+                             F.concat(F.lit("lexicon score "), F.col("score").cast("string")).alias("summary"))
+    return annotate
+
+
+def pandas_batch_annotator(label_batch: Callable) -> Callable[[DataFrame], DataFrame]:
+    """Wrap a function that labels one batch of documents, such as a call to a hosted model.
+
+    ``label_batch`` receives a pandas frame (response_id, batch, position, text) of
+    at most one batch and returns the same rows with ``sentiment`` and ``summary``.
+    Spark runs it once per (response, batch) group, so no group exceeds the batch size.
+    """
+    def annotate(docs: DataFrame) -> DataFrame:
+        return (docs.select("response_id", "batch", "position", "text")
+                .groupBy("response_id", "batch").applyInPandas(
+                    lambda pdf: label_batch(pdf)[["response_id", "batch", "position", "sentiment", "summary"]],
+                    LABELS_SCHEMA))
+    return annotate
+
+
+def annotation_requests(hits: DataFrame, batch_size: int = ANNOTATION_BATCH) -> DataFrame:
+    """Blog and news documents numbered into batches of ``batch_size`` per search response."""
+    return _doc_text(hits).withColumn("batch", F.floor((F.col("position") - 1) / batch_size).cast("int"))
+
+
+def annotation_envelopes(docs: DataFrame, labels: DataFrame, stopwords: DataFrame,
+                         keyword_top: int = 15) -> DataFrame:
+    """One landed response per batch: label ratios, heaviest words and per-document labels,
+    as JSON text in the same shape a model returns."""
+    keys = ["response_id", "batch"]
+    shares = labels.groupBy(*keys).agg(
+        *[F.round(F.lit(100.0) * F.count_if(F.col("sentiment") == lv) / F.count(F.lit(1)), 1).alias(lv)
+          for lv in LABELS])
+    entries = labels.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(
+        (F.col("position") - 1).cast("long").alias("id"), "sentiment", "summary"))).alias("document_analyses"))
+    words = token_counts(docs, "text", keys, stopwords)
+    top_words = top_n_per_group(words, keys, [F.col("weight").desc(), F.col("word").asc()], keyword_top)
+    keywords = top_words.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(
+        "rank", "word", F.col("weight").cast("double").alias("weight")))).alias("_k")).select(
+        *keys, F.transform("_k", lambda k: F.struct(k["word"].alias("word"), k["weight"].alias("weight"))).alias("keywords"))
+    body = F.to_json(F.struct(F.struct(*LABELS).alias("sentiment_ratio"),
+                              F.coalesce("keywords", F.array()).alias("keywords"), "document_analyses"))
+    return (shares.join(entries, keys).join(keywords, keys, "left")
+            .select(F.xxhash64("response_id", "batch").alias("response_id"), F.current_timestamp().alias("created_at"),
+                    F.col("response_id").alias("search_response_id"), body.alias("body")))
+
+
+def model_sentiment_annotation(spark: SparkSession, root: str, annotator: Callable | None = None,
+                               batch_size: int = ANNOTATION_BATCH, out: str | None = None) -> DataFrame:
+    """Label every blog and news document in batches of ``batch_size`` per search response
+    and land the answers as annotation responses.
+
+    ``annotator`` maps documents (response_id, batch, position, text) to labels;
+    by default it is the offline lexicon annotator. Answers are written before
+    they are read back, so a retried task never changes what was landed.
+    """
+    rules = read_table(spark, root, "rule_terms")
+    docs = annotation_requests(_hits(spark, root), batch_size)
+    annotate = annotator or lexicon_annotator(rules.where(F.col("rule_set") == "lexicon"))
+    target = out or output_path(spark, "model_sentiment_annotation", root)
+    labels = annotate(docs)
+    labels.write.mode("overwrite").parquet(f"{target}/labels")
+    landed = annotation_envelopes(docs, spark.read.parquet(f"{target}/labels"),
+                                  rules.where(F.col("rule_set") == "stopword"))
+    landed.write.mode("overwrite").parquet(f"{target}/responses")
+    return spark.read.parquet(f"{target}/responses")

@@ -11,13 +11,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sifter.functions import format as fmt
 from sifter.functions.text import normalize_label
 from sifter.operators.relational import bounded_broadcast, latest_per_key, top_n
 from sifter.operators.stats import bin_index, histogram
 from sifter.session import output_path
-from sifter.sources.tables import THEME_COLUMNS, read_table
+from sifter.sources.files import read_csv_table, write_csv_table
+from sifter.sources.tables import SCHEMAS, THEME_COLUMNS, read_table
 
 RISK_LEVELS = ("high", "medium", "low")
 # Balance tiers, highest first: (tier, minimum balance in won).
@@ -128,6 +130,22 @@ def score_customers(spark: SparkSession, root: str, out: str | None = None) -> D
     return spark.read.parquet(target)
 
 
+SCORED_SCHEMA = T.StructType([
+    *SCHEMAS["bank_customers"].fields,
+    T.StructField("risk_score", T.DoubleType()), T.StructField("theme", T.StringType()),
+    T.StructField("risk_level", T.StringType()), T.StructField("outflow_at_risk", T.LongType()),
+    T.StructField("balance_tier", T.StringType()),
+])
+
+
+def export_scored_customers_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish scored customers as a header CSV and read it back with the declared schema,
+    the hand-off format between the scoring job and downstream dashboards."""
+    target = out or output_path(spark, "export_scored_customers_csv", root)
+    write_csv_table(_scored(spark, root), target)
+    return read_csv_table(spark, target, SCORED_SCHEMA)
+
+
 def apply_retention_marks(spark: SparkSession, root: str) -> DataFrame:
     """Scored customers with every retained customer's risk zeroed."""
     return _retained(spark, root).select(
