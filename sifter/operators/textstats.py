@@ -26,7 +26,7 @@ def tfidf_ranking(docs: DataFrame, text: str, vocab: int, top: int | None = None
     2. Vocabulary: the ``vocab`` terms with the largest total count, ties by term.
     3. idf = ln((1 + N) / (1 + df)) + 1; weight = count * idf, divided by the
        document's L2 norm over kept terms.
-    4. score = sum of weights over documents; ranked descending, ties by term,
+    4. score = sum of weights over documents; ranked descending (to 9 decimals), ties by term,
        keeping ``top`` (all vocabulary terms when ``None``).
 
     Output: ``*by, rank, term, score``.
@@ -52,7 +52,9 @@ def tfidf_ranking(docs: DataFrame, text: str, vocab: int, top: int | None = None
     scored = idf_table.select(*by, "term").join(scored, [*by, "term"], "left").select(
         *by, "term", F.coalesce("score", F.lit(0.0)).alias("score"))
     limit = top if top is not None else vocab
-    ranked = top_n_per_group(scored, by, [F.col("score").desc(), F.col("term").asc()], limit)
+    # Scores are sums of floating-point terms; ranking on a rounded score keeps equal
+    # scores tied (and broken by term) whatever order the sum was taken in.
+    ranked = top_n_per_group(scored, by, [F.round("score", 9).desc(), F.col("term").asc()], limit)
     return ranked.select(*by, F.col("rank").cast("int").alias("rank"), "term", "score")
 
 
