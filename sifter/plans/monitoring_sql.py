@@ -102,6 +102,12 @@ SELECT CAST(row_number() OVER (ORDER BY hits DESC, mall) AS INTEGER) AS rank, ma
        100.0e0 * hits / sum(hits) OVER () AS share_pct
 FROM c"""
 
+SHOP_BRAND_SHARE_SQL = "WITH " + SHOP_CTE + """,
+c AS (SELECT brand, count(*) AS hits FROM shop GROUP BY brand ORDER BY hits DESC, brand LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, brand) AS INTEGER) AS rank, brand, hits,
+       100.0e0 * hits / sum(hits) OVER () AS share_pct
+FROM c"""
+
 RESULT_PAGE_SQL = "WITH " + SHOP_CTE + """
 SELECT keyword, page_rank, response_id, position, title, price, mall FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY keyword ORDER BY price, response_id, position) AS INTEGER)

@@ -255,3 +255,6 @@ FROM retained WHERE theme IS NOT NULL GROUP BY theme"""
 JOB_BALANCE_MEANS_SQL = "WITH " + SCORED_CTE + """
 SELECT job_type, avg(avg_balance) AS mean_balance FROM scored
 WHERE job_type IS NOT NULL GROUP BY job_type"""
+
+# The CSV export reads back exactly the scored table.
+EXPORT_SCORED_CUSTOMERS_CSV_SQL = SCORE_CUSTOMERS_SQL

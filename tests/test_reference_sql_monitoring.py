@@ -18,6 +18,7 @@ CASES = [
     ("shop_price_box_stats", monitoring.shop_price_box_stats, sql.SHOP_PRICE_BOX_STATS_SQL),
     ("shop_mean_price_by_keyword", monitoring.shop_mean_price_by_keyword, sql.SHOP_MEAN_PRICE_BY_KEYWORD_SQL),
     ("top_mall_share", monitoring.top_mall_share, sql.TOP_MALL_SHARE_SQL),
+    ("shop_brand_share", monitoring.shop_brand_share, sql.SHOP_BRAND_SHARE_SQL),
     ("result_page", monitoring.result_page, sql.RESULT_PAGE_SQL),
     ("source_summary", monitoring.source_summary, sql.SOURCE_SUMMARY_SQL),
     ("daily_mentions", monitoring.daily_mentions, sql.DAILY_MENTIONS_SQL),

@@ -34,6 +34,7 @@ CASES = [
     ("segment_filter_domains", retention.segment_filter_domains, sql.SEGMENT_FILTER_DOMAINS_SQL),
     ("theme_outflow_totals", retention.theme_outflow_totals, sql.THEME_OUTFLOW_TOTALS_SQL),
     ("job_balance_means", retention.job_balance_means, sql.JOB_BALANCE_MEANS_SQL),
+    ("export_scored_customers_csv", retention.export_scored_customers_csv, sql.EXPORT_SCORED_CUSTOMERS_CSV_SQL),
 ]
 
 
