@@ -42,18 +42,24 @@ def summary_stats(df: DataFrame, value: str, by: Sequence[str] = (), exact: bool
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str], exact: bool = True) -> DataFrame:
-    """Summary statistics plus whiskers and outlier count (1.5 IQR rule) per group."""
+    """Summary statistics plus whiskers and outlier count (1.5 IQR rule) per group.
+
+    Whiskers are found on (group, value, count) rows, so a group with many
+    repeated values is collapsed inside each task before it meets its fences.
+    """
     values = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     stats = summary_stats(values, "_v", by, exact)
     fences = stats.select(*by,
                           (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
                           (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
-    # One row per group on the fence side, so the join adds no rows.
-    whiskers = (values.join(fences, list(by), "inner")
+    counted = values.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    outside = (F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))
+    # One fence row per group, so the join adds no rows.
+    whiskers = (counted.join(fences, list(by), "inner")
                 .groupBy(*by)
                 .agg(F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("lower_whisker"),
                      F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("upper_whisker"),
-                     F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))).alias("outliers")))
+                     F.sum(F.when(outside, F.col("_n")).otherwise(0)).cast("long").alias("outliers")))
     return stats.join(whiskers, list(by), "inner")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sifter.functions.text import tokens
@@ -41,16 +41,16 @@ def tfidf_ranking(docs: DataFrame, text: str, vocab: int, top: int | None = None
     totals = cells.groupBy(*by, "term").agg(F.sum(F.col("_tf") * F.col("_mult")).alias("_total"),
                                             F.sum("_mult").alias("_df"))
     kept = top_n_per_group(totals, by, [F.col("_total").desc(), F.col("term").asc()], vocab, "_vrank")
-    idf_table = _with_idf(kept, n_docs, by)
-    weighted = cells.join(bounded_broadcast(idf_table.select(*by, "term", "_idf")), [*by, "term"], "inner")
-    weighted = weighted.withColumn("_w", F.col("_tf") * F.col("_idf"))
-    norms = weighted.groupBy(*by, "_doc").agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_norm"))
-    scored = (weighted.join(norms, [*by, "_doc"], "inner")
-              .groupBy(*by, "term")
-              .agg(F.sum(F.col("_mult") * F.col("_w") / F.col("_norm")).alias("score")))
-    # Every vocabulary term is reported, even if its score sums to zero.
-    scored = idf_table.select(*by, "term").join(scored, [*by, "term"], "left").select(
-        *by, "term", F.coalesce("score", F.lit(0.0)).alias("score"))
+    idf_table = _with_idf(kept, n_docs, by).select(*by, "term", "_idf")
+    # At most ``vocab`` rows per group by construction; ungrouped, that bound is proven.
+    idf_side = idf_table if by else F.broadcast(idf_table)
+    weighted = (cells.join(idf_side, [*by, "term"], "inner")
+                .withColumn("_w", F.col("_tf") * F.col("_idf")))
+    # Each document's terms are few, so its L2 norm is a window over that document only.
+    norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(*by, "_doc")))
+    # Every vocabulary term occurs in some document, so every kept term gets a score.
+    scored = (weighted.withColumn("_unit", F.col("_mult") * F.col("_w") / norm)
+              .groupBy(*by, "term").agg(F.sum("_unit").alias("score")))
     limit = top if top is not None else vocab
     # Scores are sums of floating-point terms; ranking on a rounded score keeps equal
     # scores tied (and broken by term) whatever order the sum was taken in.
@@ -60,7 +60,7 @@ def tfidf_ranking(docs: DataFrame, text: str, vocab: int, top: int | None = None
 
 def _with_idf(kept: DataFrame, n_docs: DataFrame, by: list[str]) -> DataFrame:
     if by:
-        joined = kept.join(bounded_broadcast(n_docs), by, "inner")
+        joined = kept.join(n_docs, by, "inner")
     else:
         n = n_docs.first()
         joined = kept.withColumn("_n", F.lit(n["_n"] if n else 0))

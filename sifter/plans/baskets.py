@@ -139,7 +139,7 @@ def interaction_rules(spark: SparkSession, root: str) -> DataFrame:
 def basket_safety_report(spark: SparkSession, root: str, vitamin_d_limit: float = 100.0,
                          calcium_limit: float = 2500.0) -> DataFrame:
     """Per user: current basket totals, limit and interaction warnings, overall verdict."""
-    items = _enriched(spark, root).persist()
+    items = _enriched(spark, root)
     totals = _totals_and_flags(items, vitamin_d_limit, calcium_limit)
     rules = read_table(spark, root, "rule_terms").where(F.col("rule_set") == "interaction")
     fired = fired_rules(items, rules).select("user_id", "warnings")

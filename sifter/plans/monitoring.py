@@ -37,7 +37,10 @@ def land_search_hits(spark: SparkSession, root: str, out: str | None = None) ->
     target = out or output_path(spark, "land_search_hits", root)
     responses = read_table(spark, root, "search_responses")
     rs.search_rejects(responses).write.mode("overwrite").parquet(f"{target}/quarantine")
+    # Rebalance on the partition columns: each (kind, day) is written by few tasks
+    # (few files), while adaptive execution splits a partition that is too large.
     (rs.search_hits(responses).withColumn("fetch_date", F.to_date("fetched_at"))
+     .hint("rebalance", "kind", "fetch_date")
      .write.mode("overwrite").option("maxRecordsPerFile", 1_000_000)
      .partitionBy("kind", "fetch_date").parquet(f"{target}/hits"))
     landed = spark.read.option("basePath", f"{target}/hits").parquet(f"{target}/hits")

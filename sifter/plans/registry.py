@@ -18,6 +18,7 @@ from sifter.operators.relational import bounded_broadcast, top_n, top_n_per_grou
 from sifter.operators.textstats import tfidf_ranking
 from sifter.session import output_path
 from sifter.sources import responses as rs
+from sifter.sources.files import write_json_lines
 from sifter.sources.tables import read_table
 
 FILING_FIELDS = tuple(alias for _, alias in rs.REGISTRY_FIELDS)
@@ -52,7 +53,7 @@ def land_registry_filings(spark: SparkSession, root: str, out: str | None = None
     """Flatten accepted pages into filings and persist them as UTF-8 JSON Lines."""
     target = out or output_path(spark, "land_registry_filings", root)
     filings = rs.registry_filings(_pages(spark, root))
-    filings.write.mode("overwrite").option("ignoreNullFields", "false").json(target)
+    write_json_lines(filings, target)
     return spark.read.schema(FILING_SCHEMA).json(target)
 
 
@@ -145,8 +146,10 @@ def registry_update_gap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def function_tfidf(clean: DataFrame, vocab: int = 1000, top: int = 30) -> DataFrame:
-    docs = (clean.select(F.lit("function_text").alias("field"), F.col("function_text").alias("text"))
-            .unionByName(clean.select(F.lit("materials").alias("field"), F.col("materials").alias("text"))))
+    # Both fields come from one pass over the filings.
+    docs = clean.select(F.inline(F.array(
+        F.struct(F.lit("function_text").alias("field"), F.col("function_text").alias("text")),
+        F.struct(F.lit("materials").alias("field"), F.col("materials").alias("text")))))
     return tfidf_ranking(docs, "text", vocab, top, by=["field"])
 
 
@@ -186,7 +189,11 @@ def registry_report(spark: SparkSession, root: str) -> DataFrame:
     (section, key, metric, value) layout: form, maker, year, month and shelf-life
     counts; year statistics of top forms; maker x form mix; update gap; and the
     two TF-IDF rankings."""
-    clean = _clean(spark, root).persist()
+    # The cleaned filings feed every section: publish them once and build the
+    # sections from that table, so the JSON pages are parsed a single time.
+    target = output_path(spark, "registry_report", root, "clean_filings")
+    _clean(spark, root).write.mode("overwrite").parquet(target)
+    clean = spark.read.parquet(target)
 
     def long(section: str, df: DataFrame, key) -> DataFrame:
         metrics = [c for c in df.columns if c not in key]
