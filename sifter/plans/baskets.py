@@ -33,6 +33,7 @@ def basket_table(events: DataFrame) -> DataFrame:
 
 
 def basket_state(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's current basket from the add/remove event log."""
     return basket_table(read_table(spark, root, "basket_events"))
 
 
@@ -51,6 +52,7 @@ def _enriched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_basket(spark: SparkSession, root: str) -> DataFrame:
+    """Present basket items resolved to their catalog food, amounts NULL-as-zero."""
     return _enriched(spark, root)
 
 
@@ -104,6 +106,7 @@ def intake_slot_table(items: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def intake_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Suggested time of day for each basket item, from the ordered intake rules."""
     rules = read_table(spark, root, "rule_terms").where(F.col("rule_set") == "intake")
     return intake_slot_table(_enriched(spark, root), rules)
 
@@ -131,6 +134,7 @@ def fired_rules(items: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def interaction_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: interaction warnings and tips that fire on the basket, and whether it is warning-free."""
     rules = read_table(spark, root, "rule_terms").where(F.col("rule_set") == "interaction")
     fired = fired_rules(_enriched(spark, root), rules)
     return fired.withColumn("safe", F.size("warnings") == 0)

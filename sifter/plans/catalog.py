@@ -42,6 +42,7 @@ def one_row_per_code(catalog: DataFrame) -> DataFrame:
 
 
 def dedup_catalog_by_code(spark: SparkSession, root: str) -> DataFrame:
+    """One catalog row per food code."""
     return one_row_per_code(_catalog(spark, root)).select(*DEDUP_COLUMNS)
 
 
@@ -55,18 +56,22 @@ def fill_catalog_missing(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- profiling
 
 def catalog_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog column: type, table row count, non-NULL and NULL counts."""
     return stats.column_profile(_catalog(spark, root))
 
 
 def describe_catalog_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Per numeric column: count, mean, sample deviation, extremes and quartiles."""
     return stats.describe_numeric(_catalog(spark, root))
 
 
 def describe_catalog_categorical(spark: SparkSession, root: str) -> DataFrame:
+    """Per text column: non-NULL count, distinct count, most frequent value and its count."""
     return stats.describe_categorical(_catalog(spark, root))
 
 
 def catalog_duplicate_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the raw catalog and how many repeat another row in every column."""
     return stats.duplicate_rows(_catalog(spark, root))
 
 
@@ -91,14 +96,17 @@ def nutrient_pair_correlation(spark: SparkSession, root: str,
 
 
 def energy_histogram(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
+    """Equal-width histogram of energy values, empty bins kept."""
     return stats.histogram(_catalog(spark, root), "energy_kcal", bins, count_col="foods")
 
 
 def energy_density_curve(spark: SparkSession, root: str, grid: int = 200, bins: int = 50) -> DataFrame:
+    """Gaussian kernel density of energy on a grid, also scaled to histogram-bin counts."""
     return stats.gaussian_density(_catalog(spark, root), "energy_kcal", grid, bins)
 
 
 def energy_box_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per food category: energy quartiles, whiskers, outliers and summary statistics."""
     df = _catalog(spark, root).where(F.col("category").isNotNull())
     return stats.box_stats(df, "energy_kcal", ["category"]).select(
         "category", "count", "mean", "std", "min", "q1", "median", "q3", "max",
@@ -135,6 +143,7 @@ def top_shares(df: DataFrame, fields: Sequence[tuple[str, int | None]]) -> DataF
 
 
 def catalog_top_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Top 30 categories, top 5 origins and the import split, with shares within the kept values."""
     return top_shares(_catalog(spark, root), TOP_SHARE_FIELDS)
 
 
@@ -180,6 +189,7 @@ def catalog_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stats_counts(df: DataFrame, column: str) -> DataFrame:
+    """Rows per non-NULL value of ``column``."""
     return df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -211,6 +221,7 @@ def product_scores(df: DataFrame, key: str = "code") -> DataFrame:
 
 
 def catalog_product_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Placeholder rating, reviews and price per food code, with popularity and value indices."""
     codes = _catalog(spark, root).select("code").distinct()
     return product_scores(codes).select("code", "rating", "reviews", "price", "popularity", "value_index")
 
@@ -232,6 +243,7 @@ def names_containing(foods: DataFrame, terms: DataFrame, case_sensitive: bool =
 
 
 def term_matches(catalog: DataFrame, goal_terms: DataFrame) -> DataFrame:
+    """Pairs of (goal term, food) where the food name contains the term, ignoring case."""
     foods = one_row_per_code(catalog).select("code", "name")
     terms = goal_terms.select(F.col("rule_key").alias("goal"), "position", "term")
     return names_containing(foods, terms).select("goal", "position", "term", "code", "name")
@@ -351,6 +363,7 @@ def _checkup_ingredients(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checkup_ingredients(spark: SparkSession, root: str) -> DataFrame:
+    """From each user's latest check-up: flagged readings and the ingredients they call for."""
     return _checkup_ingredients(spark, root)
 
 

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sifter.functions import text as tx
-from sifter.operators.relational import (bounded_broadcast, latest_per_key, top_n,
+from sifter.operators.relational import (latest_per_key, top_n,
                                          top_n_per_group, with_share)
 from sifter.operators.stats import box_stats
 from sifter.operators.textstats import token_counts
 from sifter.session import output_path
 from sifter.sources import responses as rs
-from sifter.sources.tables import read_table
+from sifter.sources.tables import read_responses, read_table
 
 LABELS = ("positive", "negative", "neutral")
 
@@ -29,13 +29,13 @@ LABELS = ("positive", "negative", "neutral")
 # ---------------------------------------------------------------- landing
 
 def _hits(spark: SparkSession, root: str) -> DataFrame:
-    return rs.search_hits(read_table(spark, root, "search_responses"))
+    return rs.search_hits(read_responses(spark, root, "search_responses"))
 
 
 def land_search_hits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate, quarantine and flatten search responses; publish hits by kind and fetch date."""
     target = out or output_path(spark, "land_search_hits", root)
-    responses = read_table(spark, root, "search_responses")
+    responses = read_responses(spark, root, "search_responses")
     rs.search_rejects(responses).write.mode("overwrite").parquet(f"{target}/quarantine")
     # Rebalance on the partition columns: each (kind, day) is written by few tasks
     # (few files), while adaptive execution splits a partition that is too large.
@@ -91,18 +91,22 @@ def news_hits(hits: DataFrame) -> DataFrame:
 
 
 def normalize_shop_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Shopping hits with tag-free titles, integer prices and defaulted mall, brand and maker."""
     return shop_hits(_hits(spark, root))
 
 
 def normalize_blog_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Blog hits with tags removed, post date parsed and author defaulted."""
     return blog_hits(_hits(spark, root))
 
 
 def normalize_cafe_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Forum (cafe) hits with tags removed and community name defaulted."""
     return cafe_hits(_hits(spark, root))
 
 
 def normalize_news_hits(spark: SparkSession, root: str) -> DataFrame:
+    """News hits with clean text, publication instant and day, and publisher domain."""
     return news_hits(_hits(spark, root))
 
 
@@ -128,6 +132,7 @@ def shop_price_box_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shop_mean_price_by_keyword(spark: SparkSession, root: str) -> DataFrame:
+    """Mean positive shopping price per keyword."""
     return _positive_prices(spark, root).groupBy("keyword").agg(F.avg("price").alias("mean_price"))
 
 
@@ -163,7 +168,7 @@ def result_page(spark: SparkSession, root: str, order: str = "price_asc", start:
     """
     shop = shop_hits(_hits(spark, root))
     if order == "date":
-        shop = shop.join(read_table(spark, root, "search_responses").select("response_id", "fetched_at"),
+        shop = shop.join(read_responses(spark, root, "search_responses").select("response_id", "fetched_at"),
                          "response_id")
     orders = {
         "price_asc": [F.col("price").asc()],
@@ -238,7 +243,7 @@ def mention_trend_index(spark: SparkSession, root: str, keywords: Sequence[str]
 # ---------------------------------------------------------------- annotations
 
 def _annotations(spark: SparkSession, root: str) -> DataFrame:
-    return rs.parse_annotation_bodies(read_table(spark, root, "annotation_responses"))
+    return rs.parse_annotation_bodies(read_responses(spark, root, "annotation_responses"))
 
 
 def parse_annotations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -280,6 +285,7 @@ def annotated_hits(hits: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def attach_annotations(spark: SparkSession, root: str) -> DataFrame:
+    """Blog and news hits with the label and summary of their latest readable model annotation."""
     return annotated_hits(_hits(spark, root), _annotations(spark, root))
 
 
@@ -298,6 +304,7 @@ def label_shares(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def sentiment_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Positive, negative and neutral shares of labelled hits per kind and keyword."""
     return label_shares(attach_annotations(spark, root), ["kind", "keyword"])
 
 
@@ -354,7 +361,7 @@ def keyword_weights(spark: SparkSession, root: str, top: int = 15) -> DataFrame:
 
 def stale_annotation_groups(spark: SparkSession, root: str) -> DataFrame:
     """Keyword groups whose newest search response is not the one carrying the latest annotation."""
-    responses = read_table(spark, root, "search_responses")
+    responses = read_responses(spark, root, "search_responses")
     parsed = rs._search_parsed(responses).where(F.col("reason").isNull() & F.col("kind").isin("blog", "news"))
     annotated = _annotations(spark, root).where("readable").select(
         F.col("search_response_id").alias("response_id")).distinct().withColumn("_ann", F.lit(True))
@@ -388,13 +395,13 @@ def keyword_monitoring_overview(spark: SparkSession, root: str, out: str | None
 # ---------------------------------------------------------------- trend series
 
 def _points(spark: SparkSession, root: str) -> DataFrame:
-    return rs.trend_points(read_table(spark, root, "trend_responses"))
+    return rs.trend_points(read_responses(spark, root, "trend_responses"))
 
 
 def flatten_trend_series(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Flatten trend responses into (response, series, period) rows; quarantine bad bodies."""
     target = out or output_path(spark, "flatten_trend_series", root)
-    responses = read_table(spark, root, "trend_responses")
+    responses = read_responses(spark, root, "trend_responses")
     rs.trend_rejects(responses).write.mode("overwrite").parquet(f"{target}/quarantine")
     rs.trend_points(responses).write.mode("overwrite").parquet(f"{target}/series")
     return spark.read.parquet(f"{target}/series")
@@ -417,6 +424,7 @@ def align_series(points: DataFrame) -> DataFrame:
 
 
 def align_trend_series(spark: SparkSession, root: str) -> DataFrame:
+    """Each trend response's series on the union of its periods, gaps left NULL."""
     return align_series(_points(spark, root))
 
 
@@ -432,7 +440,7 @@ def trend_series_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def split_keyword_params(spark: SparkSession, root: str) -> DataFrame:
     """Each typed keyword list as a clean ordered list and its canonical text."""
-    df = read_table(spark, root, "trend_responses")
+    df = read_responses(spark, root, "trend_responses")
     kws = tx.split_keywords("keywords_param")
     return df.select("response_id", kws.alias("keywords"),
                      F.coalesce(F.array_join(kws, ", "), F.lit("")).alias("joined"))

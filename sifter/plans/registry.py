@@ -19,7 +19,7 @@ from sifter.operators.textstats import tfidf_ranking
 from sifter.session import output_path
 from sifter.sources import responses as rs
 from sifter.sources.files import write_json_lines
-from sifter.sources.tables import read_table
+from sifter.sources.tables import read_responses, read_table
 
 FILING_FIELDS = tuple(alias for _, alias in rs.REGISTRY_FIELDS)
 # Labels written for blank ('' or NULL) values.
@@ -28,7 +28,7 @@ BLANK_LABELS = {"form": "other", "maker": "unknown", "function_text": "no info",
 
 
 def _pages(spark: SparkSession, root: str, service: str = "C003") -> DataFrame:
-    return rs.classify_registry_pages(read_table(spark, root, "registry_responses"), service)
+    return rs.classify_registry_pages(read_responses(spark, root, "registry_responses"), service)
 
 
 def validate_registry_responses(spark: SparkSession, root: str, service: str = "C003",
@@ -78,10 +78,12 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_registry_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Landed filings deduplicated, dated, with update gap and blank labels."""
     return _clean(spark, root)
 
 
 def calendar_counts(clean: DataFrame) -> DataFrame:
+    """Filings per approval year and per approval month (pooled over years)."""
     dated = clean.where(F.col("approved_date").isNotNull())
     years = dated.groupBy(F.lit("year").alias("part"), F.col("year").alias("value")).agg(
         F.count(F.lit(1)).alias("filings"))
@@ -91,6 +93,7 @@ def calendar_counts(clean: DataFrame) -> DataFrame:
 
 
 def registry_calendar_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Filings per approval year and per approval month."""
     return calendar_counts(_clean(spark, root))
 
 
@@ -100,6 +103,7 @@ def _top_labels(clean: DataFrame, column: str, n: int) -> DataFrame:
 
 
 def form_year_stats(clean: DataFrame, n: int = 5) -> DataFrame:
+    """Approval-year statistics for each of the ``n`` most common forms."""
     top = _top_labels(clean, "form", n).select("form")
     rows = clean.join(F.broadcast(top), "form", "left_semi")
     return stats.summary_stats(rows, "year", ["form"])
@@ -124,10 +128,12 @@ def maker_form_crosstab(clean: DataFrame, n: int = 5) -> DataFrame:
 
 
 def registry_maker_form_crosstab(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Form mix of the makers with most filings, zeros included."""
     return maker_form_crosstab(_clean(spark, root), n)
 
 
 def shelf_life_top(clean: DataFrame, shelf_n: int = 15, maker_n: int = 10) -> DataFrame:
+    """Top shelf-life labels and top makers by filings, ranked within each field."""
     parts = []
     for field, n in (("shelf_life", shelf_n), ("maker", maker_n)):
         ranked = _top_labels(clean, field, n)
@@ -137,6 +143,7 @@ def shelf_life_top(clean: DataFrame, shelf_n: int = 15, maker_n: int = 10) -> Da
 
 
 def registry_shelf_life_top(spark: SparkSession, root: str) -> DataFrame:
+    """Most common shelf-life texts as written, and the top makers."""
     return shelf_life_top(_clean(spark, root))
 
 
@@ -146,6 +153,7 @@ def registry_update_gap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def function_tfidf(clean: DataFrame, vocab: int = 1000, top: int = 30) -> DataFrame:
+    """Top TF-IDF terms of function claims and of raw-material lists, per field."""
     # Both fields come from one pass over the filings.
     docs = clean.select(F.inline(F.array(
         F.struct(F.lit("function_text").alias("field"), F.col("function_text").alias("text")),
@@ -181,6 +189,7 @@ def curation(clean: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def registry_curation(spark: SparkSession, root: str) -> DataFrame:
+    """First filings whose names fit each sport goal (with timing) or gift audience."""
     return curation(_clean(spark, root), read_table(spark, root, "rule_terms"))
 
 

@@ -53,6 +53,7 @@ def risk_level(score: Column, high: float = 60, medium: float = 40) -> Column:
 
 
 def balance_tier(balance: Column, tiers=BALANCE_TIERS, lowest: str = LOWEST_TIER) -> Column:
+    """Tier by average balance: royal, gold, top, ace from their minimums, else prime (NULL is prime)."""
     expr = None
     for name, cut in tiers:
         expr = F.when(balance >= cut, name) if expr is None else expr.when(balance >= cut, name)
@@ -298,6 +299,7 @@ def latest_action(actions: DataFrame) -> DataFrame:
 
 
 def latest_customer_action(spark: SparkSession, root: str) -> DataFrame:
+    """Each agent's most recent email, SMS or call action from the CRM log."""
     return latest_action(read_table(spark, root, "crm_actions"))
 
 
@@ -331,6 +333,7 @@ def segment_filter_domains(spark: SparkSession, root: str) -> DataFrame:
 
 
 def theme_outflow_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per dominant theme, after retention: customers, total outflow at risk and total balance."""
     df = _retained(spark, root).where(F.col("theme").isNotNull())
     return df.groupBy("theme").agg(F.count(F.lit(1)).alias("customers"),
                                    F.sum("outflow_at_risk").alias("total_outflow"),
@@ -338,6 +341,7 @@ def theme_outflow_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def job_balance_means(spark: SparkSession, root: str) -> DataFrame:
+    """Mean average balance per (normalised) job type, NULL balances skipped."""
     df = _scored(spark, root).where(F.col("job_type").isNotNull())
     return df.groupBy("job_type").agg(F.avg("avg_balance").alias("mean_balance"))
 
@@ -394,6 +398,7 @@ def yield_table(scored: DataFrame, **rates) -> DataFrame:
 
 
 def yield_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer with a balance and ratio: yearly interest now and with the offer, gain and tax saving."""
     return yield_table(_scored(spark, root))
 
 
