@@ -96,3 +96,37 @@ def stack_columns(df: DataFrame, columns: Sequence[str], name_col: str, value_co
                   ids: Sequence[str] = ()) -> DataFrame:
     """Wide to long: one row per input row and listed column, NULL cells kept."""
     return df.unpivot(list(ids), list(columns), name_col, value_col)
+
+
+def group_fingerprints(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group: row count and the sum of 64-bit row hashes over ``columns``.
+
+    Include a position column in ``columns`` to make the fingerprint sensitive
+    to row order. The sum is taken as a decimal, so it never overflows, and it
+    is a partial aggregate: no group is ever gathered in one place.
+    """
+    # Each value is hashed next to its NULL flag, so a NULL cannot move between
+    # columns unnoticed (the hash itself skips NULL values).
+    parts = [x for c in columns for x in (F.col(c).isNull(), F.col(c))]
+    h = F.xxhash64(*parts).cast("decimal(38,0)")
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.sum(h).alias("fingerprint"))
+
+
+def changed_groups(current: DataFrame, previous: DataFrame, by: Sequence[str],
+                   columns: Sequence[str]) -> DataFrame:
+    """Compare two snapshots group by group: 'unchanged', 'changed', 'added' or 'removed'.
+
+    Groups are compared by row count and fingerprint (see ``group_fingerprints``),
+    with a full outer join on the group keys.
+    """
+    cur = group_fingerprints(current, by, columns).withColumnRenamed("rows", "rows_now").withColumnRenamed(
+        "fingerprint", "_fc")
+    prev = group_fingerprints(previous, by, columns).withColumnRenamed("rows", "rows_before").withColumnRenamed(
+        "fingerprint", "_fp")
+    joined = cur.join(prev, list(by), "full_outer")
+    status = (F.when(F.col("_fp").isNull(), "added").when(F.col("_fc").isNull(), "removed")
+               .when((F.col("rows_now") == F.col("rows_before")) & (F.col("_fc") == F.col("_fp")), "unchanged")
+               .otherwise("changed"))
+    return joined.select(*by, F.coalesce("rows_now", F.lit(0).cast("long")).alias("rows_now"),
+                         F.coalesce("rows_before", F.lit(0).cast("long")).alias("rows_before"),
+                         status.alias("status"))

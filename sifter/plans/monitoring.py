@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sifter.functions import text as tx
-from sifter.operators.relational import (latest_per_key, top_n,
+from sifter.operators.relational import (changed_groups, latest_per_key, top_n,
                                          top_n_per_group, with_share)
 from sifter.operators.stats import box_stats
 from sifter.operators.textstats import token_counts
@@ -374,6 +374,35 @@ def stale_annotation_groups(spark: SparkSession, root: str) -> DataFrame:
                           | (F.col("annotated_response_id") != F.col("latest_response_id")))
 
 
+def hit_changes_between_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Per kind and keyword: did the newest search result differ from the one before it?
+
+    The two most recent good responses of each group (by fetch time, then id)
+    are compared item by item, position included, so a re-ordering counts as a
+    change. A group fetched only once reports 'added'. This tells which
+    keyword groups need their annotations refreshed.
+    """
+    good = (rs._search_parsed(read_responses(spark, root, "search_responses")).where(F.col("reason").isNull())
+            .select("response_id", "kind", "keyword", "fetched_at"))
+    ranked = top_n_per_group(good, ["kind", "keyword"],
+                             [F.col("fetched_at").desc(), F.col("response_id").desc()], 2, "_age")
+    hits = _hits(spark, root).select("response_id", "position", "title", "link", "description", "lprice")
+    items = hits.join(ranked.select("response_id", "kind", "keyword", "_age"), "response_id")
+    cols = ["position", "title", "link", "description", "lprice"]
+    newest = items.where(F.col("_age") == 1)
+    before = items.where(F.col("_age") == 2)
+    changes = changed_groups(newest, before, ["kind", "keyword"], cols)
+    # Groups whose responses had no items still appear, from the response list.
+    groups = ranked.groupBy("kind", "keyword").agg(F.count(F.lit(1)).alias("fetches"))
+    return groups.join(changes, ["kind", "keyword"], "left").select(
+        "kind", "keyword", "fetches",
+        F.coalesce("rows_now", F.lit(0).cast("long")).alias("items_now"),
+        F.coalesce("rows_before", F.lit(0).cast("long")).alias("items_before"),
+        F.when(F.col("fetches") == 1, F.lit("added"))
+         .when(F.col("status").isin("added", "removed"), F.lit("changed"))
+         .otherwise(F.coalesce(F.col("status"), F.lit("unchanged"))).alias("status"))
+
+
 def keyword_monitoring_overview(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per kind and keyword of blog and news hits: volume, sources, active days, date span
     and label shares. Published as a table."""

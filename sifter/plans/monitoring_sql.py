@@ -264,6 +264,28 @@ SELECT kind, keyword,
                 <> arg_max(response_id, struct_pack(f := fetched_at, r := response_id)), true) AS stale
 FROM g GROUP BY kind, keyword"""
 
+HIT_CHANGES_BETWEEN_FETCHES_SQL = "WITH " + HITS_CTE + """,
+ranked AS (
+  SELECT response_id, kind, keyword,
+         row_number() OVER (PARTITION BY kind, keyword ORDER BY fetched_at DESC, response_id DESC) AS age
+  FROM good
+),
+lists AS (
+  SELECT r.kind, r.keyword, r.age, count(h.position) AS n,
+         list(struct_pack(p := h.position, t := h.title, l := h.link, d := h.description, pr := h.lprice)
+              ORDER BY h.position) FILTER (WHERE h.position IS NOT NULL) AS items
+  FROM ranked r LEFT JOIN hits h ON h.response_id = r.response_id
+  WHERE r.age <= 2 GROUP BY r.kind, r.keyword, r.age
+)
+SELECT kind, keyword, count(*) AS fetches,
+       coalesce(max(n) FILTER (WHERE age = 1), 0) AS items_now,
+       coalesce(max(n) FILTER (WHERE age = 2), 0) AS items_before,
+       CASE WHEN count(*) = 1 THEN 'added'
+            WHEN coalesce(max(n) FILTER (WHERE age = 1), 0) = coalesce(max(n) FILTER (WHERE age = 2), 0)
+             AND (any_value(items) FILTER (WHERE age = 1)) IS NOT DISTINCT FROM (any_value(items) FILTER (WHERE age = 2))
+            THEN 'unchanged' ELSE 'changed' END AS status
+FROM lists GROUP BY kind, keyword"""
+
 KEYWORD_MONITORING_OVERVIEW_SQL = "WITH " + SOURCES_CTE + "," + LABELS_CTE + """,
 rows AS (
   SELECT s.*, CASE WHEN l.annotation_id IS NULL THEN NULL

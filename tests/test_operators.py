@@ -192,3 +192,15 @@ def test_one_decimal_rounds_from_exact_value(spark):
     rows = df.select(fmt.one_decimal(F.col("v")), fmt.won(F.col("v").cast("long"))).collect()
     assert [r[0] for r in rows] == ["0.2", "0.3", "1234.6", "-84311656.0"]
     assert rows[3][1] == "-84,311,656 원"
+
+
+def test_changed_groups_statuses(spark):
+    schema = "g string, pos int, v string"
+    before = spark.createDataFrame([("same", 1, "a"), ("same", 2, None), ("moved", 1, "a"), ("moved", 2, "b"),
+                                    ("nullshift", 1, None), ("gone", 1, "x")], schema)
+    now = spark.createDataFrame([("same", 1, "a"), ("same", 2, None), ("moved", 1, "b"), ("moved", 2, "a"),
+                                 ("nullshift", 1, ""), ("new", 1, "y")], schema)
+    from sifter.operators.relational import changed_groups
+    got = {r["g"]: r["status"] for r in changed_groups(now, before, ["g"], ["pos", "v"]).collect()}
+    assert got == {"same": "unchanged", "moved": "changed", "nullshift": "changed", "gone": "removed",
+                   "new": "added"}
