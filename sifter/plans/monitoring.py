@@ -309,11 +309,16 @@ def sentiment_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _doc_text(hits: DataFrame) -> DataFrame:
-    """Blog and news hits with their lower-cased 'title description' text, tags removed."""
-    docs = hits.where(F.col("kind").isin("blog", "news"))
-    text = F.concat_ws(" ", F.coalesce(tx.strip_tags("title"), F.lit("")),
-                       F.coalesce(tx.strip_tags("description"), F.lit("")))
-    return docs.select("response_id", "position", "kind", "keyword", F.lower(text).alias("text"))
+    """Blog and news hits with their lower-cased 'title description' text.
+
+    The text is taken from the normalised hits: tags removed for both kinds,
+    and for news also HTML entities decoded.
+    """
+    def text_of(df: DataFrame, kind: str) -> DataFrame:
+        text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("description", F.lit("")))
+        return df.select("response_id", "position", F.lit(kind).alias("kind"), "keyword",
+                         F.lower(text).alias("text"))
+    return text_of(blog_hits(hits), "blog").unionByName(text_of(news_hits(hits), "news"))
 
 
 # Largest lexicon inlined into the plan as a map literal.

@@ -296,33 +296,3 @@ rows AS (
 SELECT kind, keyword, count(*) AS hits, count(DISTINCT source) AS sources, count(DISTINCT day) AS active_days,
        min(day) AS first_day, max(day) AS last_day, """ + _SHARES + """
 FROM rows GROUP BY kind, keyword"""
-
-_DOC_TEXT = HITS_CTE + """,
-docs AS (
-  SELECT response_id, position, kind, keyword,
-         lower(coalesce(""" + _STRIP.format(c="title") + """, '') || ' ' || coalesce(""" \
-    + _STRIP.format(c="description") + """, '')) AS text
-  FROM hits WHERE kind IN ('blog', 'news')
-),
-toks AS (
-  SELECT response_id, position, kind, keyword, unnest(regexp_extract_all(text, '[\\pL\\pN_]{2,}')) AS word
-  FROM docs
-)"""
-
-KEYWORD_WEIGHTS_SQL = "WITH " + _DOC_TEXT + """,
-stop AS (SELECT DISTINCT lower(term) AS word FROM rule_terms WHERE rule_set = 'stopword'),
-c AS (SELECT keyword, word, count(*) AS weight FROM toks WHERE word NOT IN (SELECT word FROM stop)
-      GROUP BY keyword, word)
-SELECT keyword, rank, word, weight FROM (
-  SELECT *, CAST(row_number() OVER (PARTITION BY keyword ORDER BY weight DESC, word) AS INTEGER) AS rank FROM c)
-WHERE rank <= 15"""
-
-LEXICON_SENTIMENT_SQL = "WITH " + _DOC_TEXT + """,
-lex AS (SELECT lower(term) AS word, sum(CAST(label AS INTEGER)) AS p FROM rule_terms
-        WHERE rule_set = 'lexicon' GROUP BY 1),
-s AS (SELECT response_id, position, CAST(sum(p) AS INTEGER) AS score FROM toks JOIN lex USING (word)
-      GROUP BY 1, 2)
-SELECT d.response_id, d.position, d.kind, d.keyword, coalesce(s.score, 0) AS score,
-       CASE WHEN coalesce(s.score, 0) > 0 THEN 'positive' WHEN coalesce(s.score, 0) < 0 THEN 'negative'
-            ELSE 'neutral' END AS sentiment
-FROM docs d LEFT JOIN s ON s.response_id = d.response_id AND s.position = d.position"""

@@ -10,6 +10,7 @@ import math
 import re
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from sifter.plans import catalog, monitoring, registry, retention
@@ -148,3 +149,55 @@ def test_registry_report_sections_agree_with_jobs(spark):
     assert gap["count"] == want["count"] and gap["median"] == pytest.approx(want["median"])
     tfidf = report.where("section = 'tfidf' AND metric = 'score'").count()
     assert tfidf == registry.registry_function_tfidf(spark, root).count()
+
+
+def _brute_force_docs(spark, root):
+    """Blog and news documents as the jobs define them, computed in plain Python."""
+    strip = re.compile(r"<[^>\n]*>")
+    docs = []
+    for r in rs.search_hits(read_table(spark, root, "search_responses")).where(
+            "kind in ('blog', 'news')").collect():
+        parts = []
+        for col in ("title", "description"):
+            v = r[col]
+            if v is not None:
+                v = strip.sub("", v)
+                if r["kind"] == "news":
+                    v = html.unescape(v)
+            parts.append(v or "")
+        docs.append((r["response_id"], r["position"], r["kind"], r["keyword"], " ".join(parts).lower()))
+    return docs
+
+
+TOKEN = regex.compile(r"[\p{L}\p{N}_]{2,}")
+
+
+@pytest.mark.parametrize("root", ROOTS)
+def test_keyword_weights_brute_force(spark, root):
+    stop = {r["term"].lower() for r in read_table(spark, root, "rule_terms").where("rule_set = 'stopword'").collect()}
+    counts = {}
+    for _, _, _, keyword, text in _brute_force_docs(spark, root):
+        for tok in TOKEN.findall(text):
+            if tok not in stop:
+                counts.setdefault(keyword, {}).setdefault(tok, 0)
+                counts[keyword][tok] += 1
+    want = []
+    for keyword, words in counts.items():
+        ranked = sorted(words.items(), key=lambda kv: (-kv[1], kv[0]))[:15]
+        want += [(keyword, i + 1, w, n) for i, (w, n) in enumerate(ranked)]
+    got = [tuple(r) for r in monitoring.keyword_weights(spark, root).collect()]
+    assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("root", ROOTS)
+def test_lexicon_sentiment_brute_force(spark, root):
+    polarity = {}
+    for r in read_table(spark, root, "rule_terms").where("rule_set = 'lexicon'").collect():
+        polarity[r["term"].lower()] = polarity.get(r["term"].lower(), 0) + int(r["label"])
+    want = []
+    for rid, pos, kind, keyword, text in _brute_force_docs(spark, root):
+        score = sum(polarity.get(t, 0) for t in TOKEN.findall(text))
+        label = "positive" if score > 0 else "negative" if score < 0 else "neutral"
+        want.append((rid, pos, kind, keyword, score, label))
+    got = [tuple(r) for r in monitoring.lexicon_sentiment(spark, root).collect()]
+    assert sorted(got) == sorted(want)

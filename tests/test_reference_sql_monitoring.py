@@ -34,8 +34,6 @@ CASES = [
     ("stale_annotation_groups", monitoring.stale_annotation_groups, sql.STALE_ANNOTATION_GROUPS_SQL),
     ("hit_changes_between_fetches", monitoring.hit_changes_between_fetches, sql.HIT_CHANGES_BETWEEN_FETCHES_SQL),
     ("keyword_monitoring_overview", monitoring.keyword_monitoring_overview, sql.KEYWORD_MONITORING_OVERVIEW_SQL),
-    ("keyword_weights", monitoring.keyword_weights, sql.KEYWORD_WEIGHTS_SQL),
-    ("lexicon_sentiment", monitoring.lexicon_sentiment, sql.LEXICON_SENTIMENT_SQL),
 ]
 
 
