@@ -66,6 +66,22 @@ def search_hits(responses: DataFrame) -> DataFrame:
         *[F.col("_item")[name].alias(alias) for name, alias in SEARCH_ITEM_FIELDS])
 
 
+def read_landed_hits(spark, path: str, kinds=None, since=None, until=None) -> DataFrame:
+    """Read hits published by the landing job (partitioned by kind and fetch date).
+
+    Filters on ``kinds`` and the fetch-date range are partition filters, so only
+    the matching folders are listed and scanned.
+    """
+    hits = spark.read.option("basePath", path).parquet(path)
+    if kinds:
+        hits = hits.where(F.col("kind").isin(*kinds))
+    if since:
+        hits = hits.where(F.col("fetch_date") >= F.lit(since).cast("date"))
+    if until:
+        hits = hits.where(F.col("fetch_date") <= F.lit(until).cast("date"))
+    return hits.select(*[F.col(c) for c in HIT_COLUMNS])
+
+
 # ---------------------------------------------------------------- registry pages
 
 REGISTRY_FIELDS = (
