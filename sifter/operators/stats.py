@@ -93,12 +93,15 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = (),
     spark = df.sparkSession
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     if by:
-        bounds = vals.groupBy(*by).agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"))
+        # Equal values are counted together first (a partial aggregate), so a hot
+        # group reaches the join with one row per distinct value, not per input row.
+        counted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
+        bounds = counted.groupBy(*by).agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"))
         lo, hi = _widened(F.col("_lo0"), F.col("_hi0"))
         bounds = bounds.select(*by, lo.alias("_lo"), hi.alias("_hi"))
-        binned = vals.join(bounds, list(by), "inner")
+        binned = counted.join(bounds, list(by), "inner")
         counts = (binned.groupBy(*by, bin_index(F.col("_v"), F.col("_lo"), F.col("_hi"), bins).alias("bin"))
-                  .agg(F.count(F.lit(1)).alias(count_col)))
+                  .agg(F.sum("_n").cast("long").alias(count_col)))
         domain = bounds.select(*by, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
         lo_c, hi_c = F.col("_lo"), F.col("_hi")
     else:

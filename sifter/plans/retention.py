@@ -266,7 +266,9 @@ def sector_score_histogram(spark: SparkSession, root: str, bins: int = 25) -> Da
     df = _retained(spark, root)
     long = df.select("risk_level", *THEME_COLUMNS).unpivot(
         ["risk_level"], list(THEME_COLUMNS), "sector", "score")
-    values = long.where(F.col("score").isNotNull())
+    # Equal (sector, level, score) rows are counted together before anything else.
+    values = (long.where(F.col("score").isNotNull())
+              .groupBy("sector", "risk_level", "score").agg(F.count(F.lit(1)).alias("_n")))
     # Shared bins per sector; the level split is applied inside those bins.
     bounds = values.groupBy("sector").agg(F.min("score").cast("double").alias("_lo0"),
                                           F.max("score").cast("double").alias("_hi0"))
@@ -274,10 +276,11 @@ def sector_score_histogram(spark: SparkSession, root: str, bins: int = 25) -> Da
     bounds = bounds.select("sector",
                            F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
                            F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"))
-    counts = (values.join(bounds, "sector")
+    # One bounds row per sector column: five rows, broadcast.
+    counts = (values.join(F.broadcast(bounds), "sector")
               .groupBy("sector", "risk_level",
                        bin_index(F.col("score").cast("double"), F.col("_lo"), F.col("_hi"), bins).alias("bin"))
-              .agg(F.count(F.lit(1)).alias("customers")))
+              .agg(F.sum("_n").cast("long").alias("customers")))
     width = (F.col("_hi") - F.col("_lo")) / bins
     domain = bounds.select(
         "sector", "_lo", "_hi",
