@@ -1,8 +1,8 @@
 """Statistics as Spark aggregates: histograms, quartiles, box plots, profiles, correlation.
 
 Every statistic is an aggregate with a map-side partial step, so each task
-reduces its own rows before anything is shuffled. Quartiles use Spark's exact
-``percentile``, whose buffer holds counts per distinct value rather than rows.
+reduces its own rows before anything is shuffled. Exact quartiles are found
+without gathering any group into one task (``exact_quantiles``).
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -24,43 +24,144 @@ def _quartile_cols(value: Column, exact: bool = True) -> list[Column]:
     return [q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3")]
 
 
-def summary_stats(df: DataFrame, value: str, by: Sequence[str] = (), exact: bool = True) -> DataFrame:
+def value_counts_of(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """(group, value, count) rows: equal values counted together, NULL kept as its own row.
+
+    Every statistic below is computed from this table, so the input is read
+    and shuffled once, and a group with many repeated values shrinks to one
+    row per distinct value before any per-group step.
+    """
+    return (df.groupBy(*by, F.col(value).cast("double").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_c")))
+
+
+def exact_quantiles(df: DataFrame, value: str, by: Sequence[str] = (),
+                    probs: Sequence[float] = QUARTILES, names: Sequence[str] = ("q1", "median", "q3"),
+                    partitions: int | None = None) -> DataFrame:
+    """Exact quantiles by linear interpolation at position p*(n-1), fully distributed."""
+    counted = value_counts_of(df, value, by).where(F.col("_v").isNotNull())
+    return quantiles_of_counts(counted, by, probs, names, partitions)
+
+
+def quantiles_of_counts(counted: DataFrame, by: Sequence[str], probs: Sequence[float] = QUARTILES,
+                        names: Sequence[str] = ("q1", "median", "q3"),
+                        partitions: int | None = None) -> DataFrame:
+    """Exact quantiles from (group, value ``_v``, count ``_c``) rows, without gathering any
+    group into one task, however large or skewed:
+
+    1. the counts are range-partitioned on (group, value), so a large group is
+       split over many partitions, and each partition keeps a running count;
+    2. partition totals (one row per partition and group) give each
+       partition's offset, so every value knows its rank span [start, end);
+    3. only the values at the two ranks around each p*(n-1) are kept and
+       interpolated, exactly as Spark's ``percentile`` does.
+    """
+    by = list(by)
+    parts = partitions or int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (counted.repartitionByRange(parts, *[F.col(c) for c in by], F.col("_v"))
+              .withColumn("_pid", F.spark_partition_id()))
+    local = ranged.withColumn("_cum", F.sum("_c").over(
+        Window.partitionBy("_pid", *by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    totals = ranged.groupBy("_pid", *by).agg(F.sum("_c").alias("_t"))
+    # One row per (partition, group): never more rows per group than partitions.
+    w = Window.partitionBy(*by).orderBy("_pid")
+    offsets = totals.select(
+        "_pid", *by,
+        F.coalesce(F.sum("_t").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_t").over(Window.partitionBy(*by)).alias("_n"))
+    spans = local.join(offsets, ["_pid", *by]).select(
+        *by, "_v", "_n", (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_start"),
+        (F.col("_off") + F.col("_cum")).alias("_end"))
+    picks, cols = [], []
+    for p, name in zip(probs, names):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        at_lo = (F.col("_start") <= lo) & (lo < F.col("_end"))
+        at_hi = (F.col("_start") <= hi) & (hi < F.col("_end"))
+        picks += [at_lo, at_hi]
+        v_lo = F.max(F.when(at_lo, F.col("_v")))
+        v_hi = F.max(F.when(at_hi, F.col("_v")))
+        p_pos = F.lit(float(p)) * (F.first("_n") - 1)
+        lower, higher = F.floor(p_pos), F.ceil(p_pos)
+        cols.append(F.when(lower == higher, v_lo)
+                     .otherwise((higher - p_pos) * v_lo + (p_pos - lower) * v_hi).alias(name))
+    needed = picks[0]
+    for c in picks[1:]:
+        needed = needed | c
+    return spans.where(needed).groupBy(*by).agg(*cols)
+
+
+SUMMARY_COLUMNS = ["count", "mean", "std", "min", "q1", "median", "q3", "max"]
+
+
+def summary_of_counts(counted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """count, mean, sample std, min, exact quartiles, max from (group, ``_v``, ``_c``) rows.
+
+    The deviation is a second exact pass around each group's mean, which is
+    numerically stable. Groups whose values are all NULL keep a row with
+    count 0 and NULL statistics.
+    """
+    by = list(by)
+    present = F.col("_v").isNotNull()
+    first = counted.groupBy(*by).agg(
+        F.coalesce(F.sum(F.when(present, F.col("_c"))), F.lit(0)).cast("long").alias("count"),
+        F.sum(F.col("_v") * F.col("_c")).alias("_s"), F.min("_v").alias("min"), F.max("_v").alias("max"))
+    first = first.withColumn("mean", F.col("_s") / F.col("count"))
+    values = counted.where(present)
+    # One mean row per group, so this join keeps the value rows as they are.
+    spread_ = (values.join(first.select(*by, "mean"), by)
+               .groupBy(*by).agg(F.sum(F.col("_c") * F.pow(F.col("_v") - F.col("mean"), 2)).alias("_ss")))
+    quarts = quantiles_of_counts(values, by)
+    out = first.join(spread_, by, "left").join(quarts, by, "left")
+    std = F.when(F.col("count") > 1, F.sqrt(F.col("_ss") / (F.col("count") - 1)))
+    return out.withColumn("std", std).select(*by, *SUMMARY_COLUMNS)
+
+
+def summary_stats(df: DataFrame, value: str, by: Sequence[str] = (), quantiles: str = "exact") -> DataFrame:
     """count, mean, sample std, min, q1, median, q3, max of ``value`` per ``by`` group.
 
     Quartiles interpolate linearly at position p*(count-1) of the sorted values.
-    NULL values are skipped; statistics of an empty group are NULL.
+    ``quantiles``: 'exact' (distributed, safe for any group size; see
+    ``quantiles_of_counts``), 'percentile' (Spark's exact aggregate, where one
+    task holds each group's distinct values: fine for small groups) or 'approx'
+    (``percentile_approx``). NULL values are skipped; an all-NULL group has
+    count 0 and NULL statistics.
     """
-    v = F.col(value).cast("double")
-    return df.groupBy(*by).agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        *_quartile_cols(v, exact),
-        F.max(v).alias("max"),
-    )
-
-
-def box_stats(df: DataFrame, value: str, by: Sequence[str], exact: bool = True) -> DataFrame:
+    if quantiles != "exact":
+        v = F.col(value).cast("double")
+        return df.groupBy(*by).agg(
+            F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+            F.min(v).alias("min"), *_quartile_cols(v, quantiles == "percentile"),
+            F.max(v).alias("max")).select(*by, *SUMMARY_COLUMNS)
+    keys = list(by) or ["_all"]
+    base = df if by else df.withColumn("_all", F.lit(0))
+    return summary_of_counts(value_counts_of(base, value, keys), keys).select(*by, *SUMMARY_COLUMNS)
+
+
+def box_stats(df: DataFrame, value: str, by: Sequence[str], quantiles: str = "exact") -> DataFrame:
     """Summary statistics plus whiskers and outlier count (1.5 IQR rule) per group.
 
-    Whiskers are found on (group, value, count) rows, so a group with many
-    repeated values is collapsed inside each task before it meets its fences.
+    Everything is computed from one (group, value, count) table, so the input
+    is read once and a group with many repeated values is collapsed inside
+    each task before it meets its fences.
     """
-    values = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    stats = summary_stats(values, "_v", by, exact)
+    by = list(by)
+    counted = value_counts_of(df.where(F.col(value).isNotNull()), value, by)
+    if quantiles == "exact":
+        stats = summary_of_counts(counted, by)
+    else:
+        stats = summary_stats(df.where(F.col(value).isNotNull()), value, by, quantiles)
     fences = stats.select(*by,
                           (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
                           (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
-    counted = values.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
     outside = (F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))
     # One fence row per group, so the join adds no rows.
-    whiskers = (counted.join(fences, list(by), "inner")
+    whiskers = (counted.join(fences, by, "inner")
                 .groupBy(*by)
                 .agg(F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("lower_whisker"),
                      F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("upper_whisker"),
-                     F.sum(F.when(outside, F.col("_n")).otherwise(0)).cast("long").alias("outliers")))
-    return stats.join(whiskers, list(by), "inner")
+                     F.sum(F.when(outside, F.col("_c")).otherwise(0)).cast("long").alias("outliers")))
+    return stats.join(whiskers, by, "inner")
 
 
 def bin_index(v: Column, lo: Column, hi: Column, bins: int) -> Column:
@@ -194,14 +295,14 @@ def column_profile(df: DataFrame) -> DataFrame:
                        (F.col("_rows") - F.col("non_null")).alias("nulls"))
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
+def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, quantiles: str = "exact") -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each numeric column."""
     if columns is None:
         columns = [f.name for f in df.schema.fields
                    if f.dataType.typeName() in ("long", "integer", "double", "float", "short")]
     long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         [], list(columns), "column_name", "_v")
-    return summary_stats(long, "_v", ["column_name"], exact).select(
+    return summary_stats(long, "_v", ["column_name"], quantiles).select(
         "column_name", "count", "mean", "std", "min", "q1", "median", "q3", "max")
 
 

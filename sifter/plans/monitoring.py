@@ -128,7 +128,7 @@ def shop_price_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per keyword: exact quartiles, whiskers and outliers of positive prices."""
     stats = box_stats(_positive_prices(spark, root), "price", ["keyword"])
     return stats.select("keyword", F.col("count").alias("n"), "q1", "median", "q3",
-                        "lower_whisker", "upper_whisker", "outliers")
+                        F.col("lower_whisker").cast("long"), F.col("upper_whisker").cast("long"), "outliers")
 
 
 def shop_mean_price_by_keyword(spark: SparkSession, root: str) -> DataFrame:

@@ -204,3 +204,20 @@ def test_changed_groups_statuses(spark):
     got = {r["g"]: r["status"] for r in changed_groups(now, before, ["g"], ["pos", "v"]).collect()}
     assert got == {"same": "unchanged", "moved": "changed", "nullshift": "changed", "gone": "removed",
                    "new": "added"}
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_exact_quantiles_match_percentile(spark, parts):
+    import random
+    rnd = random.Random(parts)
+    # One hot group with many repeated values, small groups, a single value and NULLs.
+    rows = [("hot", float(rnd.randint(0, 300))) for _ in range(3000)]
+    rows += [("a", 1.0), ("a", 2.0), ("a", 10.0), ("b", 3.0), ("c", None)]
+    rows += [("d", rnd.random()) for _ in range(101)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["q1"], r["median"], r["q3"]) for r in
+           stats.exact_quantiles(df, "v", ["g"], partitions=parts).collect()}
+    want = {r["g"]: (r["q1"], r["median"], r["q3"]) for r in
+            stats.summary_stats(df, "v", ["g"], quantiles="percentile").collect() if r["count"] > 0}
+    assert got == want
+    assert got["a"] == (1.5, 2.0, 6.0)
