@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sifter.functions.text import parse_compact_date
+from sifter.functions.text import parse_compact_date, tokens
 from sifter.operators import stats
 from sifter.operators.relational import bounded_broadcast, top_n, top_n_per_group
 from sifter.operators.textstats import tfidf_ranking
@@ -166,6 +166,24 @@ def registry_function_tfidf(spark: SparkSession, root: str) -> DataFrame:
     return function_tfidf(_clean(spark, root))
 
 
+def function_terms_by_year(clean: DataFrame, top: int = 30) -> DataFrame:
+    """Per approval year and top function-claim term: filings whose claims contain the term."""
+    terms = function_tfidf(clean, top=top).where(F.col("field") == "function_text").select("rank", "term")
+    docs = (clean.where(F.col("year").isNotNull())
+            .select("row_no", "report_no", "year", F.explode(F.array_distinct(tokens(F.col("function_text"))))
+                    .alias("term")))
+    # At most ``top`` terms: a proven bound, so the term list is broadcast.
+    hits = docs.join(F.broadcast(terms), "term")
+    return hits.groupBy("year", "rank", "term").agg(F.count(F.lit(1)).alias("filings")).select(
+        "year", F.col("rank").alias("term_rank"), "term", "filings")
+
+
+def registry_function_by_year(spark: SparkSession, root: str, top: int = 30) -> DataFrame:
+    """Filings per approval year mentioning each of the top TF-IDF function-claim terms,
+    to see which claimed functions rise or fall over time."""
+    return function_terms_by_year(_clean(spark, root), top)
+
+
 CURATION_SETS = (("registry_sport", 5, False), ("registry_audience", 2, True))
 
 

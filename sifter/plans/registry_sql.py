@@ -133,3 +133,12 @@ SELECT * FROM (
   SELECT 'registry_audience' AS rule_set, goal,
          CAST(row_number() OVER (PARTITION BY goal ORDER BY row_no, report_no) AS INTEGER) AS rank,
          report_no, name, NULL AS timing FROM audience) WHERE rank <= 2"""
+
+REGISTRY_FUNCTION_BY_YEAR_SQL = "WITH tfidf AS (" + REGISTRY_FUNCTION_TFIDF_SQL + "), " + CLEAN_CTE + """,
+terms AS (SELECT rank, term FROM tfidf WHERE field = 'function_text'),
+docs AS (
+  SELECT DISTINCT row_no, report_no, year, unnest(regexp_extract_all(lower(function_text), '[\\pL\\pN_]{2,}')) AS term
+  FROM clean WHERE year IS NOT NULL
+)
+SELECT year, rank AS term_rank, term, count(*) AS filings
+FROM docs JOIN terms USING (term) GROUP BY year, rank, term"""

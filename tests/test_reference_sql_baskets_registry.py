@@ -28,6 +28,7 @@ CASES = [
     ("registry_update_gap", registry.registry_update_gap, rsql.REGISTRY_UPDATE_GAP_SQL),
     ("registry_function_tfidf", registry.registry_function_tfidf, rsql.REGISTRY_FUNCTION_TFIDF_SQL),
     ("registry_curation", registry.registry_curation, rsql.REGISTRY_CURATION_SQL),
+    ("registry_function_by_year", registry.registry_function_by_year, rsql.REGISTRY_FUNCTION_BY_YEAR_SQL),
 ]
 
 
