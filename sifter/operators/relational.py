@@ -55,7 +55,9 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     shuffle, so at most ``n`` rows per group leave each task even when one
     group holds most of the data.
     """
-    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+    if not keys:
+        return top_n(df, order, n, rank_col)
+    w = Window.partitionBy(*keys).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w))
               .where(F.col(rank_col) <= n))
 

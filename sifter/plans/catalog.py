@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sifter.functions.text import normalize_label
@@ -133,7 +133,9 @@ def top_shares(df: DataFrame, fields: Sequence[tuple[str, int | None]]) -> DataF
         counts = df.where(F.col(field).isNotNull()).groupBy(F.col(field).alias("value")).agg(
             F.count(F.lit(1)).alias("rows"))
         order = [F.col("rows").desc(), F.col("value").asc()]
-        ranked = top_n(counts, order, n) if n else top_n_per_group(counts, [], order, 2 ** 31 - 1)
+        # A field kept whole (n is None) is a small categorical domain, ranked in one window.
+        ranked = (top_n(counts, order, n) if n
+                  else counts.withColumn("rank", F.row_number().over(Window.orderBy(*order))))
         parts.append(with_share(ranked, "rows").select(
             F.lit(field).alias("field"), F.col("rank").cast("int"), "value", "rows", "share_pct"))
     out = parts[0]
