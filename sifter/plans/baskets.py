@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sifter.functions.text import normalize_label
+from sifter.operators.matching import contains_join
 from sifter.operators.relational import bounded_broadcast, earliest_per_key, latest_per_key
 from sifter.sources.tables import read_table
 
@@ -91,11 +92,22 @@ def _rule_key_order(key):
     return (0, int(key), key) if str(key).isdigit() else (1, 0, key)
 
 
-def intake_slot_table(items: DataFrame, rules: DataFrame) -> DataFrame:
-    """Suggested time of day per item: the first rule with a term inside the ingredient."""
-    rows = rules.limit(10_001).collect()
-    if len(rows) > 10_000:
-        raise ValueError("intake rules too large to inline")
+# Most intake rules written into the plan as one CASE expression.
+INLINE_RULE_LIMIT = 10_000
+
+
+def intake_slot_table(items: DataFrame, rules: DataFrame, max_inline_rules: int = INLINE_RULE_LIMIT) -> DataFrame:
+    """Suggested time of day per item: the first rule with a term inside the ingredient.
+
+    Rules are ordered by key (numeric keys by value, before other keys) and then
+    by position. A rule table up to ``max_inline_rules`` rows becomes one CASE
+    expression (no join at all); a larger one is matched by ``contains_join``
+    on the distinct ingredients, and the first matching rule is kept per
+    ingredient with a partial ``min_by`` aggregate.
+    """
+    rows = rules.limit(max_inline_rules + 1).collect()
+    if len(rows) > max_inline_rules:
+        return _intake_slots_by_join(items, rules)
     ordered = sorted(rows, key=lambda r: (_rule_key_order(r["rule_key"]), r["position"]))
     slot = None
     for r in ordered:
@@ -105,6 +117,19 @@ def intake_slot_table(items: DataFrame, rules: DataFrame) -> DataFrame:
     return items.select("user_id", "name", "ingredient", slot.alias("slot"))
 
 
+def _intake_slots_by_join(items: DataFrame, rules: DataFrame) -> DataFrame:
+    numeric = F.col("rule_key").rlike("^[0-9]+$")
+    order = F.struct(F.when(numeric, 0).otherwise(1).alias("a"),
+                     F.when(numeric, F.col("rule_key").cast("decimal(38,0)")).alias("b"),
+                     F.col("rule_key").alias("c"), F.col("position").alias("d"))
+    ingredients = items.select("ingredient").where(F.col("ingredient").isNotNull()).distinct()
+    matched = contains_join(ingredients, "ingredient", rules.select("rule_key", "position", "term", "label"),
+                            "term", case_sensitive=True)
+    first = matched.groupBy("ingredient").agg(F.min_by("label", order).alias("_slot"))
+    return (items.join(first, "ingredient", "left")
+            .select("user_id", "name", "ingredient", F.coalesce("_slot", F.lit(DEFAULT_SLOT)).alias("slot")))
+
+
 def intake_slots(spark: SparkSession, root: str) -> DataFrame:
     """Suggested time of day for each basket item, from the ordered intake rules."""
     rules = read_table(spark, root, "rule_terms").where(F.col("rule_set") == "intake")

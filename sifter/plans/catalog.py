@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sifter.functions.text import normalize_label
 from sifter.operators import stats
+from sifter.operators.matching import contains_join
 from sifter.operators.relational import (bounded_broadcast, latest_per_key, top_n,
                                          top_n_per_group, with_share)
 from sifter.operators.textstats import tfidf_ranking
@@ -233,15 +234,10 @@ def catalog_product_scores(spark: SparkSession, root: str) -> DataFrame:
 def names_containing(foods: DataFrame, terms: DataFrame, case_sensitive: bool = False) -> DataFrame:
     """Pairs of food rows and term rows where the food's name contains the term literally.
 
-    The terms side is a small rule table, broadcast after a size check; each
-    food row is tested against every term in one pass.
+    A rule-sized terms table is broadcast and tested against each name in one
+    pass; a larger one is matched by substring equi-join (``contains_join``).
     """
-    t = bounded_broadcast(terms)
-    if case_sensitive:
-        cond = foods["name"].contains(t["term"])
-    else:
-        cond = F.lower(foods["name"]).contains(F.lower(t["term"]))
-    return foods.join(t, cond & foods["name"].isNotNull() & t["term"].isNotNull(), "inner")
+    return contains_join(foods, "name", terms, "term", case_sensitive)
 
 
 def term_matches(catalog: DataFrame, goal_terms: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from sifter.functions.text import parse_compact_date, tokens
 from sifter.operators import stats
-from sifter.operators.relational import bounded_broadcast, top_n, top_n_per_group
+from sifter.operators.matching import contains_join
+from sifter.operators.relational import top_n, top_n_per_group
 from sifter.operators.textstats import tfidf_ranking
 from sifter.session import output_path
 from sifter.sources import responses as rs
@@ -193,10 +194,7 @@ def curation(clean: DataFrame, rules: DataFrame) -> DataFrame:
     for rule_set, n, case_sensitive in CURATION_SETS:
         terms = rules.where(F.col("rule_set") == rule_set).select(
             F.col("rule_key").alias("goal"), "term", F.col("label").alias("timing"))
-        t = bounded_broadcast(terms)
-        name = clean["name"] if case_sensitive else F.lower(clean["name"])
-        term = t["term"] if case_sensitive else F.lower(t["term"])
-        matched = clean.join(t, name.contains(term) & clean["name"].isNotNull(), "inner")
+        matched = contains_join(clean, "name", terms, "term", case_sensitive)
         per_goal = matched.groupBy("goal", "row_no", "report_no", "name").agg(
             F.first("timing", ignorenulls=True).alias("timing"))
         ranked = top_n_per_group(per_goal, ["goal"], [F.col("row_no").asc(), F.col("report_no").asc()], n)
