@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sifter.session import shared_root
+
 # Largest row count a lookup table may have and still be shipped whole to
 # every task. Larger tables fall back to a shuffle join chosen by Spark.
 BROADCAST_ROW_LIMIT = 100_000
@@ -23,6 +25,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for the several branches of a plan that read it.
+
+    Written as a reliable checkpoint under the session's checkpoint folder
+    (``spark.checkpoint.dir``, shared storage on a cluster), so the input
+    behind it is scanned and parsed once, and a lost executor re-reads the
+    checkpoint instead of recomputing the upstream stages. Meant for small
+    intermediate tables such as per-value counts.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(df.sparkSession) + "/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    columns: Sequence[str]) -> DataFrame:
     """One row per key: the values of ``columns`` on the row with the largest ``order``.

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sifter.operators.relational import materialize
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -97,6 +99,9 @@ SUMMARY_COLUMNS = ["count", "mean", "std", "min", "q1", "median", "q3", "max"]
 def summary_of_counts(counted: DataFrame, by: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, exact quartiles, max from (group, ``_v``, ``_c``) rows.
 
+    ``counted`` is read by several branches; pass it through ``materialize``
+    first when it comes from an expensive input.
+
     The deviation is a second exact pass around each group's mean, which is
     numerically stable. Groups whose values are all NULL keep a row with
     count 0 and NULL statistics.
@@ -135,7 +140,8 @@ def summary_stats(df: DataFrame, value: str, by: Sequence[str] = (), quantiles:
             F.max(v).alias("max")).select(*by, *SUMMARY_COLUMNS)
     keys = list(by) or ["_all"]
     base = df if by else df.withColumn("_all", F.lit(0))
-    return summary_of_counts(value_counts_of(base, value, keys), keys).select(*by, *SUMMARY_COLUMNS)
+    counted = materialize(value_counts_of(base, value, keys))
+    return summary_of_counts(counted, keys).select(*by, *SUMMARY_COLUMNS)
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str], quantiles: str = "exact") -> DataFrame:
@@ -148,6 +154,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], quantiles: str = "ex
     by = list(by)
     counted = value_counts_of(df.where(F.col(value).isNotNull()), value, by)
     if quantiles == "exact":
+        counted = materialize(counted)
         stats = summary_of_counts(counted, by)
     else:
         stats = summary_stats(df.where(F.col(value).isNotNull()), value, by, quantiles)

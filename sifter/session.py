@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove a checkpoint's files once the DataFrame built on it is gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
