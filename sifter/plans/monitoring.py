@@ -367,7 +367,7 @@ def keyword_weights(spark: SparkSession, root: str, top: int = 15) -> DataFrame:
 def stale_annotation_groups(spark: SparkSession, root: str) -> DataFrame:
     """Keyword groups whose newest search response is not the one carrying the latest annotation."""
     responses = read_responses(spark, root, "search_responses")
-    parsed = rs._search_parsed(responses).where(F.col("reason").isNull() & F.col("kind").isin("blog", "news"))
+    parsed = rs.good_search_responses(responses.where(F.col("kind").isin("blog", "news")))
     annotated = _annotations(spark, root).where("readable").select(
         F.col("search_response_id").alias("response_id")).distinct().withColumn("_ann", F.lit(True))
     groups = parsed.select("kind", "keyword", "response_id", "fetched_at").join(annotated, "response_id", "left")
@@ -387,7 +387,7 @@ def hit_changes_between_fetches(spark: SparkSession, root: str) -> DataFrame:
     change. A group fetched only once reports 'added'. This tells which
     keyword groups need their annotations refreshed.
     """
-    good = (rs._search_parsed(read_responses(spark, root, "search_responses")).where(F.col("reason").isNull())
+    good = (rs.good_search_responses(read_responses(spark, root, "search_responses"))
             .select("response_id", "kind", "keyword", "fetched_at"))
     ranked = top_n_per_group(good, ["kind", "keyword"],
                              [F.col("fetched_at").desc(), F.col("response_id").desc()], 2, "_age")

@@ -37,18 +37,38 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
-def _search_parsed(responses: DataFrame) -> DataFrame:
-    parsed = F.from_json(F.col("body"), SEARCH_BODY_SCHEMA)
+def _search_items(body: Column) -> Column:
+    return F.from_json(body, SEARCH_BODY_SCHEMA)["items"]
+
+
+def _search_usable() -> Column:
+    """The checks that need no parsing: the request succeeded and the kind is known."""
+    return F.col("error").isNull() & F.col("kind").isin(*SEARCH_KINDS)
+
+
+def search_with_reason(responses: DataFrame) -> DataFrame:
+    """Every response with ``reason`` NULL when it is usable, else why it is not.
+
+    A parsed ``items`` array implies the body was a JSON object, so the object
+    check (a second parse) runs only for bodies without usable items.
+    """
+    items = _search_items(F.col("body"))
     reason = (F.when(F.col("error").isNotNull(), F.lit("request failed"))
                .when(F.col("kind").isNull() | ~F.col("kind").isin(*SEARCH_KINDS), F.lit("unsupported kind"))
+               .when(items.isNotNull(), F.lit(None).cast("string"))
                .when(F.col("body").isNull() | ~is_json_object(F.col("body")), F.lit("body is not a JSON object"))
-               .when(parsed["items"].isNull(), F.lit("items missing or not an array")))
-    return responses.withColumn("_items", parsed["items"]).withColumn("reason", reason)
+               .otherwise(F.lit("items missing or not an array")))
+    return responses.withColumn("reason", reason)
+
+
+def good_search_responses(responses: DataFrame) -> DataFrame:
+    """The usable responses (including those with an empty item list), body parsed once."""
+    return responses.where(_search_usable() & _search_items(F.col("body")).isNotNull())
 
 
 def search_rejects(responses: DataFrame) -> DataFrame:
     """Responses that cannot be landed, with the reason."""
-    return (_search_parsed(responses).where(F.col("reason").isNotNull())
+    return (search_with_reason(responses).where(F.col("reason").isNotNull())
             .select("response_id", "fetched_at", "kind", "keyword", "error", "body", "reason"))
 
 
@@ -56,11 +76,12 @@ def search_hits(responses: DataFrame) -> DataFrame:
     """One row per item of every good shop, blog, cafe or news response.
 
     ``position`` is the item's 1-based place (the API's rank); the item's
-    string fields are copied as they are.
+    string fields are copied as they are. Each body is parsed once, inside the
+    explode: a body without an items array explodes to no rows.
     """
-    good = _search_parsed(responses).where(F.col("reason").isNull())
-    items = good.select("response_id", "kind", "keyword", "fetched_at",
-                        F.posexplode("_items").alias("_pos", "_item"))
+    items = responses.where(_search_usable()).select(
+        "response_id", "kind", "keyword", "fetched_at",
+        F.posexplode(_search_items(F.col("body"))).alias("_pos", "_item"))
     return items.select(
         "response_id", (F.col("_pos") + 1).cast("int").alias("position"), "kind", "keyword", "fetched_at",
         *[F.col("_item")[name].alias(alias) for name, alias in SEARCH_ITEM_FIELDS])
@@ -122,13 +143,17 @@ def classify_registry_pages(responses: DataFrame, service: str = "C003") -> Data
         status.alias("status"), code.alias("code"),
         F.when(~malformed, parsed["RESULT"]["MSG"]).alias("message"),
         F.when(status == "ok", F.coalesce(F.size(parsed["row"]), F.lit(0))).cast("int").alias("rows"),
-        F.when(status == "ok", parsed["row"]).alias("_rows"))
+        # The success code can only come from a parsed object holding the service member,
+        # so the filings need no second parse for the object check.
+        F.when(parsed["RESULT"]["CODE"] == REGISTRY_OK_CODE, parsed["row"]).alias("_rows"))
 
 
 def registry_filings(pages: DataFrame) -> DataFrame:
     """Flatten the filings of pages with status ok into string rows with English names."""
-    ok = pages.where(F.col("status") == "ok")
-    rows = ok.select("response_id", "start_row", F.posexplode("_rows").alias("_pos", "_r"))
+    # Pages that are not ok carry NULL filings; the outer explode with a position
+    # check drops them without a filter that would parse the body again.
+    rows = (pages.select("response_id", "start_row", F.posexplode_outer("_rows").alias("_pos", "_r"))
+            .where(F.col("_pos").isNotNull()))
     return rows.select(
         "response_id", (F.col("_pos") + 1).cast("int").alias("position"),
         (F.col("start_row") + F.col("_pos")).alias("row_no"),
@@ -149,23 +174,31 @@ TREND_BODY_SCHEMA = T.StructType([
 ])
 
 
-def _trend_parsed(responses: DataFrame) -> DataFrame:
-    parsed = F.from_json(F.col("body"), TREND_BODY_SCHEMA)
-    reason = (F.when(F.col("body").isNull() | ~is_json_object(F.col("body")), F.lit("body is not a JSON object"))
-               .when(parsed["results"].isNull(), F.lit("results missing or not an array")))
-    return responses.withColumn("_results", parsed["results"]).withColumn("reason", reason)
+def _trend_results(body: Column) -> Column:
+    return F.from_json(body, TREND_BODY_SCHEMA)["results"]
 
 
 def trend_rejects(responses: DataFrame) -> DataFrame:
-    return (_trend_parsed(responses).where(F.col("reason").isNotNull())
+    """Trend responses that cannot be used, with the reason.
+
+    A parsed ``results`` array implies a JSON object, so the object check (a
+    second parse) runs only for bodies without usable results.
+    """
+    reason = (F.when(_trend_results(F.col("body")).isNotNull(), F.lit(None).cast("string"))
+               .when(F.col("body").isNull() | ~is_json_object(F.col("body")), F.lit("body is not a JSON object"))
+               .otherwise(F.lit("results missing or not an array")))
+    return (responses.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("response_id", "fetched_at", "kind", "body", "reason"))
 
 
 def trend_points(responses: DataFrame) -> DataFrame:
-    """One row per data point of every series; an empty series adds nothing."""
-    good = _trend_parsed(responses).where(F.col("reason").isNull())
-    series = good.select("response_id", "kind", "category", "time_unit",
-                         F.posexplode("_results").alias("_s", "_r"))
+    """One row per data point of every series; an empty series adds nothing.
+
+    Each body is parsed once, inside the explode: a body without a results
+    array explodes to no rows.
+    """
+    series = responses.select("response_id", "kind", "category", "time_unit",
+                              F.posexplode(_trend_results(F.col("body"))).alias("_s", "_r"))
     points = series.select("response_id", "kind", "category", "time_unit",
                            (F.col("_s") + 1).cast("int").alias("series"),
                            F.col("_r")["title"].alias("title"),
