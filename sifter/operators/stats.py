@@ -2,7 +2,8 @@
 
 Every statistic is an aggregate with a map-side partial step, so each task
 reduces its own rows before anything is shuffled. Exact quartiles are found
-without gathering any group into one task (``exact_quantiles``).
+without gathering any group into one task once the per-value count table
+outgrows a checked bound (``quantiles_of_counts``).
 """
 
 from __future__ import annotations
@@ -17,6 +18,12 @@ from sifter.operators.relational import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+# Largest (group, value, count) table whose quantiles are taken by Spark's
+# ``percentile`` aggregate, whose final step holds each group's distinct values
+# in one task. At this bound that is at most a few tens of MB per task; larger
+# tables use the range-partitioned path, which never gathers a group.
+GATHER_LIMIT = 1_000_000
+
 
 def _quartile_cols(value: Column, exact: bool = True) -> list[Column]:
     if exact:
@@ -39,17 +46,21 @@ def value_counts_of(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 def exact_quantiles(df: DataFrame, value: str, by: Sequence[str] = (),
                     probs: Sequence[float] = QUARTILES, names: Sequence[str] = ("q1", "median", "q3"),
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, gather_limit: int = GATHER_LIMIT) -> DataFrame:
     """Exact quantiles by linear interpolation at position p*(n-1), fully distributed."""
     counted = value_counts_of(df, value, by).where(F.col("_v").isNotNull())
-    return quantiles_of_counts(counted, by, probs, names, partitions)
+    return quantiles_of_counts(counted, by, probs, names, partitions, gather_limit)
 
 
 def quantiles_of_counts(counted: DataFrame, by: Sequence[str], probs: Sequence[float] = QUARTILES,
                         names: Sequence[str] = ("q1", "median", "q3"),
-                        partitions: int | None = None) -> DataFrame:
-    """Exact quantiles from (group, value ``_v``, count ``_c``) rows, without gathering any
-    group into one task, however large or skewed:
+                        partitions: int | None = None, gather_limit: int = GATHER_LIMIT) -> DataFrame:
+    """Exact quantiles from (group, value ``_v``, count ``_c``) rows.
+
+    When ``counted`` has at most ``gather_limit`` rows (checked by reading at
+    most that many plus one), Spark's ``percentile`` with ``_c`` as frequency
+    gives the answer in one aggregate. Otherwise no group is gathered into one
+    task, however large or skewed:
 
     1. the counts are range-partitioned on (group, value), so a large group is
        split over many partitions, and each partition keeps a running count;
@@ -57,8 +68,14 @@ def quantiles_of_counts(counted: DataFrame, by: Sequence[str], probs: Sequence[f
        partition's offset, so every value knows its rank span [start, end);
     3. only the values at the two ranks around each p*(n-1) are kept and
        interpolated, exactly as Spark's ``percentile`` does.
+
+    Both ways give the same values.
     """
     by = list(by)
+    if gather_limit > 0 and counted.limit(gather_limit + 1).count() <= gather_limit:
+        q = F.percentile(F.col("_v"), F.array(*[F.lit(float(p)) for p in probs]), F.col("_c"))
+        return counted.groupBy(*by).agg(q.alias("_q")).select(
+            *by, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
     parts = partitions or int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (counted.repartitionByRange(parts, *[F.col(c) for c in by], F.col("_v"))
               .withColumn("_pid", F.spark_partition_id()))

@@ -206,8 +206,8 @@ def test_changed_groups_statuses(spark):
                    "new": "added"}
 
 
-@pytest.mark.parametrize("parts", [1, 3, 16])
-def test_exact_quantiles_match_percentile(spark, parts):
+@pytest.mark.parametrize("parts,gather_limit", [(1, 0), (3, 0), (16, 0), (None, stats.GATHER_LIMIT)])
+def test_exact_quantiles_match_percentile(spark, parts, gather_limit):
     import random
     rnd = random.Random(parts)
     # One hot group with many repeated values, small groups, a single value and NULLs.
@@ -216,7 +216,7 @@ def test_exact_quantiles_match_percentile(spark, parts):
     rows += [("d", rnd.random()) for _ in range(101)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r["g"]: (r["q1"], r["median"], r["q3"]) for r in
-           stats.exact_quantiles(df, "v", ["g"], partitions=parts).collect()}
+           stats.exact_quantiles(df, "v", ["g"], partitions=parts, gather_limit=gather_limit).collect()}
     want = {r["g"]: (r["q1"], r["median"], r["q3"]) for r in
             stats.summary_stats(df, "v", ["g"], quantiles="percentile").collect() if r["count"] > 0}
     assert got == want
