@@ -316,15 +316,17 @@ def first_distinct_names(spark: SparkSession, root: str, pattern: str = "calcium
 READING_ORDER = ("sbp", "glucose", "alt")
 
 
-def _rule_lists(rules: DataFrame) -> dict[str, dict]:
-    """Rule table rows as {rule_key: {"terms": [...], "label": ...}} (terms by position).
+# Largest rule table inlined into the plan as literals; larger ones are joined.
+RULE_INLINE_LIMIT = 10_000
 
-    Rule tables are small, fixed lookup tables; they are checked for size
-    before being read into the plan as literals.
-    """
-    rows = rules.limit(10_001).collect()
-    if len(rows) > 10_000:
-        raise ValueError("rule table too large to inline")
+
+def _rule_lists(rules: DataFrame, limit: int = RULE_INLINE_LIMIT) -> dict[str, dict] | None:
+    """Rule table rows as {rule_key: {"terms": [...], "label": ...}} (terms by position),
+    or ``None`` when the table has more than ``limit`` rows (checked by reading at
+    most ``limit + 1`` of them)."""
+    rows = rules.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
     out: dict[str, dict] = {}
     for r in sorted(rows, key=lambda r: (r["rule_key"], r["position"])):
         entry = out.setdefault(r["rule_key"], {"terms": [], "label": r["label"]})
@@ -332,12 +334,30 @@ def _rule_lists(rules: DataFrame) -> dict[str, dict]:
     return out
 
 
-def checkup_ingredient_table(checkups: DataFrame, reading_rules: DataFrame, sport_rules: DataFrame) -> DataFrame:
-    """Per user, the latest check-up's flagged readings and the ingredients they call for."""
+def _rule_arrays(rules: DataFrame) -> DataFrame:
+    """One row per rule key: the label of its first term and its terms in position order."""
+    return rules.groupBy("rule_key").agg(
+        F.min_by("label", "position").alias("label"),
+        F.sort_array(F.collect_list(F.struct("position", "term"))).alias("_t")).select(
+        "rule_key", "label", F.col("_t.term").alias("terms"))
+
+
+def checkup_ingredient_table(checkups: DataFrame, reading_rules: DataFrame, sport_rules: DataFrame,
+                             inline_limit: int = RULE_INLINE_LIMIT) -> DataFrame:
+    """Per user, the latest check-up's flagged readings and the ingredients they call for.
+
+    A reading is flagged when it reaches its rule's threshold (the rule label);
+    ingredients are the flagged readings' terms in reading order, then the
+    sport's terms, without repeats. Rule tables up to ``inline_limit`` rows
+    become literals in one projection; larger ones are joined.
+    """
     latest = latest_per_key(checkups, ["user_id"], ["taken_at", "checkup_id"],
                             ["checkup_id", "sbp", "glucose", "alt", "sport"])
-    readings = _rule_lists(reading_rules)
-    sports = _rule_lists(sport_rules)
+    reading_rules = reading_rules.where(F.col("rule_key").isin(*READING_ORDER))
+    readings = _rule_lists(reading_rules, inline_limit)
+    sports = _rule_lists(sport_rules, inline_limit)
+    if readings is None or sports is None:
+        return _joined_checkup_ingredients(latest, reading_rules, sport_rules)
     empty = F.array().cast("array<string>")
     flags, parts = [], []
     for key in READING_ORDER:
@@ -355,6 +375,26 @@ def checkup_ingredient_table(checkups: DataFrame, reading_rules: DataFrame, spor
                          F.array_distinct(F.concat(*parts)).alias("ingredients"))
 
 
+def _joined_checkup_ingredients(latest: DataFrame, reading_rules: DataFrame, sport_rules: DataFrame) -> DataFrame:
+    """``checkup_ingredient_table`` for rule tables too large to inline, as joins."""
+    empty = F.array().cast("array<string>")
+    # At most one row per reading key (three rows), so this side is broadcast.
+    reading = F.broadcast(_rule_arrays(reading_rules).select(
+        F.col("rule_key").alias("_key"), F.col("label").cast("int").alias("_th"), F.col("terms").alias("_terms")))
+    long = latest.select("user_id", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_ord"), F.lit(k).alias("_key"), F.col(k).alias("_val"))
+        for i, k in enumerate(READING_ORDER)])))
+    # At most three flagged readings per user, so each group is small.
+    flagged = (long.join(reading, "_key").where(F.col("_val") >= F.col("_th"))
+               .groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("_ord", "_key", "_terms"))).alias("_f")))
+    sport = _rule_arrays(sport_rules).select(F.col("rule_key").alias("_sport"), F.col("terms").alias("_sterms"))
+    out = (latest.withColumn("_sport", normalize_label("sport"))
+           .join(flagged, "user_id", "left").join(sport, "_sport", "left"))
+    reading_terms = F.flatten(F.coalesce(F.col("_f._terms"), F.array().cast("array<array<string>>")))
+    return out.select("user_id", "checkup_id", F.coalesce(F.col("_f._key"), empty).alias("flags"),
+                      F.array_distinct(F.concat(reading_terms, F.coalesce("_sterms", empty))).alias("ingredients"))
+
+
 def _checkup_ingredients(spark: SparkSession, root: str) -> DataFrame:
     return checkup_ingredient_table(read_table(spark, root, "health_checkups"),
                                     _rules(spark, root, "checkup_reading"), _rules(spark, root, "checkup_sport"))
