@@ -9,7 +9,7 @@ many, post the single shingles and scan the lists of sets behind them. The size
 which one becomes dearer than the other is worked out from a sample of the input.
 
 Equal sets are one node throughout, so copies never multiply. A long list is first
-tied to its smallest member; only members that are then still in different
+tied to its most central member; only members that are then still in different
 components are compared with each other, so a large group of near copies costs
 about as much as it has members, and no link between two components is missed.
 """
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sifter.llm.common import as_batch, read_corpus, settle
@@ -34,7 +34,8 @@ LONG_LIST = 16             # lists beyond this length are first tied to one memb
 BROADCAST_ROWS = 1_000_000  # of one number each; a longer list is joined by shuffle
 
 _SET = pa.schema([("doc_id", pa.int64()), ("text_code", pa.int64()), ("node", pa.int64()), ("n_shingles", pa.int64()),
-                  ("keys", pa.list_(pa.int64())), ("frequent_from", pa.int32())])
+                  ("keys", pa.list_(pa.int64())), ("singles_from", pa.int32()), ("frequent_from", pa.int32()),
+                  ("sketch", pa.binary())])
 _FULL = pa.schema([("node", pa.int64()), ("shingles", pa.binary())])
 
 
@@ -51,13 +52,30 @@ def _node(codes: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
+def sketch(codes: np.ndarray) -> bytes:
+    """A set's parity bitmap, of two bits or more per shingle."""
+    bits = 1 << max(9, (2 * len(codes) - 1).bit_length())
+    return np.packbits((np.bincount(codes % np.uint64(bits), minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def sketch_difference(left: bytes, right: bytes) -> int:
+    """In how many bits two bitmaps differ: in no more than their sets differ in shingles. A longer one is folded first."""
+    if len(left) > len(right):
+        left, right = right, left
+    short, long, bits = int.from_bytes(left), int.from_bytes(right), 8 * len(right)
+    while bits > 8 * len(left):
+        bits //= 2
+        long = (long >> bits) ^ (long & ((1 << bits) - 1))
+    return (short ^ long).bit_count()
+
+
 def least_overlap(size: int, percent: int) -> int:
     """Shingles that a set of ``size`` shares with any set it links to, at least."""
     return -(-size * percent // 100)
 
 
-def set_keys(codes: np.ndarray, rank: np.ndarray, percent: int, small: int) -> tuple[np.ndarray, int]:
-    """Keys under which a set is listed, and from which of them on they are frequent shingles.
+def set_keys(codes: np.ndarray, rank: np.ndarray, percent: int, small: int) -> tuple[np.ndarray, int, int]:
+    """Keys under which a set is listed; from which of them on they are single shingles, and frequent ones.
 
     ``rank``: how frequent each shingle is (0: not known to be); ``small``: largest size of a small set.
     """
@@ -67,13 +85,13 @@ def set_keys(codes: np.ndarray, rank: np.ndarray, percent: int, small: int) -> t
     single = codes[order[:prefix]]
     common = prefix - int(np.count_nonzero(rank[order[:prefix]]))
     if size > small:
-        return single, common
+        return single, 0, common
     first, second = np.triu_indices(min(prefix + 1, size), 1)
     longer = codes[order[:prefix + 1]]
     pairs = mix(longer[first] ^ mix(longer[second]))
     if 100 * size < percent * small:
-        return pairs, len(pairs)
-    return np.concatenate([pairs, single]), len(pairs) + common  # large sets may link with it
+        return pairs, len(pairs), len(pairs)
+    return np.concatenate([pairs, single]), len(pairs), len(pairs) + common  # large sets may link with it
 
 
 def _frequencies(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, float]:
@@ -119,14 +137,16 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for batch in batches:
-            nodes, sizes, keys, starts = [], [], [], []
+            nodes, sizes, keys, singles, starts, sketches = [], [], [], [], [], []
             for _, own in _sets(batch.column("text"), width):
                 node = _node(own) if len(own) else None
                 nodes.append(node)
                 sizes.append(len(own))
                 if node is None or node in met:
                     keys.append(None)
+                    singles.append(0)
                     starts.append(0)
+                    sketches.append(None)
                     continue
                 if len(met) > 1_000_000:
                     met.clear()  # sets met again are then listed again, which later steps undo
@@ -135,19 +155,39 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
                     rank = np.where(frequent[at] == own, count[at], 0)
-                key, start = set_keys(own, rank, percent, small)
+                key, single, start = set_keys(own, rank, percent, small)
                 keys.append(key.view(np.int64))
+                singles.append(single)
                 starts.append(start)
+                sketches.append(sketch(own))
             yield as_batch({"doc_id": batch.column("doc_id"), "text_code": batch.column("text_code"), "node": nodes,
-                            "n_shingles": sizes, "keys": keys, "frequent_from": starts}, _SET)
+                            "n_shingles": sizes, "keys": keys, "singles_from": singles, "frequent_from": starts,
+                            "sketch": sketches}, _SET)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_code"),
                        F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(listed, "doc_id long, text_code long, node long, n_shingles long, keys array<long>, frequent_from int")
+    return rows.mapInArrow(listed, "doc_id long, text_code long, node long, n_shingles long, keys array<long>, "
+                           "singles_from int, frequent_from int, sketch binary")
+
+
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Leave out pairs (a, b: nodes) whose bitmaps show that their sets share too little."""
+    own = sets.where("sketch is not null").select("node", "n_shingles", "sketch")
+    both = (pairs.join(own.toDF("a", "size_a", "sketch_a"), "a").join(own.toDF("b", "size_b", "sketch_b"), "b"))
+
+    def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = np.array([sketch_difference(*own) for own in zip(*(batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b")))],
+                              dtype=np.int64)
+            total = np.asarray(batch.column("size_a")) + np.asarray(batch.column("size_b"))
+            yield batch.select(["a", "b"]).filter(pa.array((total - differ) * (100 + percent) >= 2 * percent * total))
+
+    return both.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(plausible, "a long, b long").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b: nodes) whose sets are similar enough, compared shingle by shingle."""
+    pairs = settle(_plausible(pairs, sets, percent))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = settle(sets.join(needed, "node", "left_semi").groupBy("node").agg(F.min("text_code").alias("text_code"))
                    .select("text_code"))
@@ -183,36 +223,34 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
 
 def similar_sets(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between nodes, enough to hold every component together: ``a``, ``b``."""
-    listed = (sets.where("keys is not null").select("node", "n_shingles", "frequent_from", F.posexplode("keys").alias("at", "key"))
-              .withColumn("frequent", F.col("at") >= F.col("frequent_from"))
-              .withColumn("part", F.when(F.col("frequent"), F.pmod("node", F.lit(LIST_PARTS))).otherwise(0)))
-    from pyspark.sql import Window
-    shared = F.count("*").over(Window.partitionBy("key", "part"))
-    members = settle(listed.withColumn("length", shared).where("frequent or length > 1")
-                     .select("key", "node", "n_shingles").distinct())
-    fits = F.expr(f"100 * least(n_shingles, other_size) >= {percent} * greatest(n_shingles, other_size)")
-
-    lists = members.groupBy("key").agg(F.count("*").alias("length"), F.min(F.struct("n_shingles", "node")).alias("hub"))
-    stars = (members.join(lists.where(F.col("length") > LONG_LIST), "key")
-             .withColumn("other", F.col("hub.node")).withColumn("other_size", F.col("hub.n_shingles"))
-             .where(fits & (F.col("node") != F.col("other")))
+    posted = (sets.where("keys is not null")
+              .select("node", "n_shingles", "singles_from", "frequent_from", F.posexplode("keys").alias("order", "key"))
+              .select("key", "node", "n_shingles", F.greatest(F.col("order") - F.col("singles_from"), F.lit(0)).alias("place"),
+                      F.when(F.col("order") >= F.col("frequent_from"), F.pmod("node", F.lit(LIST_PARTS)) + 1).otherwise(0).alias("part")))
+    length = F.count("*").over(Window.partitionBy("key", "part"))
+    members = settle(posted.withColumn("length", length).where("part > 0 or length > 1")
+                     .select("key", "node", "n_shingles", "place").distinct())
+    # Two sets that link share so many shingles that the first common one stands early enough in both.
+    wanted = f"ceil((n_shingles + other_size) * {percent} / {100 + percent})"
+    possible = F.expr(f"100 * least(n_shingles, other_size) >= {percent} * greatest(n_shingles, other_size) "
+                      f"and n_shingles - place >= {wanted} and other_size - other_place >= {wanted}")
+
+    # The fewer rarer shingles a set has before the key, the more of it do the others on the list share.
+    hubs = (members.groupBy("key").agg(F.count("*").alias("length"), F.min(F.struct("place", "n_shingles", "node")).alias("hub"))
+            .where(F.col("length") > LONG_LIST)
+            .select("key", F.col("hub.node").alias("other"), F.col("hub.n_shingles").alias("other_size"), F.col("hub.place").alias("other_place")))
+    stars = (members.join(hubs, "key").where(possible & (F.col("node") != F.col("other")))
              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    links = _verified(settle(stars), sets, docs, width, percent)
+    links = _verified(stars, sets, docs, width, percent)
 
-    root = F.coalesce("root", "node")
-    placed = settle(members.join(components(links), "node", "left").withColumn("root", root))
+    placed = settle(members.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")))
     split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     open_lists = placed.join(split.select("key"), "key", "left_semi")
     other = open_lists.select("key", F.col("node").alias("other"), F.col("n_shingles").alias("other_size"),
-                              F.col("root").alias("other_root"))
-    # What two sets share beyond the keys they meet under lies behind their prefixes: an upper bound of their overlap.
-    behind = F.expr(f"ceil(greatest(n_shingles, other_size) * {percent} / 100) - 1")
-    wanted = F.expr(f"ceil((n_shingles + other_size) * {percent} / {100 + percent})")
-    pairs = (open_lists.join(other, "key").where(fits & (F.col("node") < F.col("other")) & (F.col("root") != F.col("other_root")))
-             .groupBy("node", "other", "n_shingles", "other_size").agg(F.count("*").alias("met"))
-             .where(F.col("met") + behind >= wanted)
-             .select(F.col("node").alias("a"), F.col("other").alias("b")))
-    return links.union(_verified(settle(pairs), sets, docs, width, percent))
+                              F.col("place").alias("other_place"), F.col("root").alias("other_root"))
+    pairs = (open_lists.join(other, "key").where(possible & (F.col("node") < F.col("other")) & (F.col("root") != F.col("other_root")))
+             .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct())
+    return links.union(_verified(pairs, sets, docs, width, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
