@@ -27,8 +27,8 @@ from sifter.llm.common import as_batch, read_corpus, settle
 from sifter.llm.components import components
 from sifter.llm.words import SPACED, mix, shingles, words_of
 
-SAMPLE_DOCUMENTS = 4_000   # read to learn which shingles are frequent and what lists cost
-FREQUENT_SHINGLES = 100_000  # so many are told apart from the rest; only the order depends on them
+SAMPLE_DOCUMENTS = 20_000   # read to learn which shingles are frequent and what lists cost
+FREQUENT_SHINGLES = 400_000  # so many are told apart from the rest; only the order depends on them
 LIST_PARTS = 32            # a frequent shingle's list is counted in so many parts
 LONG_LIST = 16             # lists beyond this length are first tied to one member
 BROADCAST_ROWS = 1_000_000  # of one number each; a longer list is joined by shuffle

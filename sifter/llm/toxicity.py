@@ -115,7 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, in_training: Column) -> ToxicityMo
         F.count_if("positive").alias("p"), F.count_if("drawn").alias("u"))
     # A word that only toxic documents hold is, in text at large, as much rarer as those are; the commonest first.
     expected = prior * F.col("p") / max(sizes["p"], 1) * sizes["u"]
-    told = (held.where((F.col("p") >= max(2, sizes["p"] / 100)) & (F.col("u") <= 2 * expected + 1))
+    told = (held.where((F.col("p") >= max(3, sizes["p"] / 100)) & (F.col("u") <= 2 * expected + 1))
             .orderBy(F.desc("p"), "code").limit(FEATURES).toPandas())
     vocabulary = np.sort(told["code"].to_numpy(dtype=np.int64).view(np.uint64))
 
