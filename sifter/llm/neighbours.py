@@ -108,34 +108,41 @@ class _Geometry:
         return vector * scale @ self.directions[:-1], scale
 
 
-def _search(geometry: _Geometry, vectors: np.ndarray, projected: np.ndarray, weights: np.ndarray, vector: np.ndarray, wanted: int,
+def _leaf_boxes(projected: np.ndarray) -> np.ndarray:
+    """Lowest and highest corner of every leaf of a block."""
+    starts = np.arange(0, len(projected), LEAF_VECTORS)
+    return np.stack([np.minimum.reduceat(projected, starts), np.maximum.reduceat(projected, starts)], axis=1)
+
+
+def _search(geometry: _Geometry, vectors: np.ndarray, boxes: np.ndarray, weights: np.ndarray, vector: np.ndarray, wanted: int,
             known: float) -> list[tuple[float, int]]:
     """The best vectors of a block for a query, as (score, place), leaf by leaf until the stopping test holds.
 
     ``weights``: ids that share each vector; ``known``: a score of which the query has enough already.
     """
     point, scale = geometry.query(vector)
-    starts = np.arange(0, len(vectors), LEAF_VECTORS)
-    boxes = np.stack([np.minimum.reduceat(projected, starts), np.maximum.reduceat(projected, starts)], axis=1)
     near = _distance_to(boxes, point)
     order = np.argsort(near, kind="stable")
     scores, places, at, step, bound = np.zeros(0), np.zeros(0, np.int64), 0, 2, known
+    slack = 1e-12 * geometry.longest ** 2  # for rounding
     while at < len(order):
         if bound > -np.inf:
             distance = max(2 * geometry.longest ** 2 - 2 * scale * bound, 1e-12)
             if chance_passed(near[order[at]] / distance) >= CONFIDENCE:
                 break
-        fresh = (starts[order[at:at + step], None] + np.arange(LEAF_VECTORS)).ravel()
+        fresh = (LEAF_VECTORS * order[at:at + step, None] + np.arange(LEAF_VECTORS)).ravel()
         fresh = fresh[fresh < len(vectors)]
-        scores, places = np.concatenate([scores, (vectors[fresh] * vector).sum(axis=1)]), np.concatenate([places, fresh])
+        found = vectors[fresh] @ vector
+        better = found >= bound - slack  # the query has enough of the others
+        scores, places = np.concatenate([scores, found[better]]), np.concatenate([places, fresh[better]])
         best = np.argsort(-scores, kind="stable")
         enough = np.searchsorted(np.cumsum(weights[places[best]]), wanted) + 1
         if enough <= len(best):
             bound = max(known, scores[best[enough - 1]])
-            tied = scores >= scores[best[enough - 1]]
+            tied = scores >= scores[best[enough - 1]] - slack
             scores, places = scores[tied], places[tied]
         at, step = at + step, step * 2
-    return list(zip(scores.tolist(), places.tolist()))
+    return list(zip((vectors[places] * vector).sum(axis=1).tolist(), places.tolist()))  # summed alike wherever a vector stands
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20) -> DataFrame:
@@ -204,10 +211,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20) ->
         for batch in batches:
             for row in batch.to_pylist():
                 own, projected = (np.frombuffer(row[name]).reshape(len(row["ids"]), -1) for name in ("vectors", "projected"))
-                weights = np.array([len(ids) for ids in row["ids"]])
+                weights, leaves = np.array([len(ids) for ids in row["ids"]]), _leaf_boxes(projected)
                 found = [(query, score, row["ids"][place]) for query, vector, known in
                          zip(row["queries"], np.frombuffer(row["asked"]).reshape(len(row["queries"]), -1), row["known"])
-                         for score, place in _search(geometry, own, projected, weights, vector, count + 1, known)]
+                         for score, place in _search(geometry, own, leaves, weights, vector, count + 1, known)]
                 if found:
                     yield as_batch(dict(zip(_FOUND.names, map(list, zip(*found)))), _FOUND)
 
