@@ -2,8 +2,7 @@
 
 Every statistic is an aggregate with a map-side partial step, so each task
 reduces its own rows before anything is shuffled. Exact quartiles are found
-without gathering any group into one task once the per-value count table
-outgrows a checked bound (``quantiles_of_counts``).
+without gathering any group into one task (``quantiles_of_counts``).
 """
 
 from __future__ import annotations
@@ -18,13 +17,6 @@ from sifter.operators.relational import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# Largest (group, value, count) table whose quantiles are taken by Spark's
-# ``percentile`` aggregate, whose final step holds each group's distinct values
-# in one task. At this bound that is at most a few tens of MB per task; larger
-# tables use the range-partitioned path, which never gathers a group.
-GATHER_LIMIT = 1_000_000
-
-
 def _quartile_cols(value: Column, exact: bool = True) -> list[Column]:
     if exact:
         q = F.percentile(value, F.array(*[F.lit(p) for p in QUARTILES]))
@@ -33,62 +25,52 @@ def _quartile_cols(value: Column, exact: bool = True) -> list[Column]:
     return [q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3")]
 
 
-def value_counts_of(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """(group, value, count) rows: equal values counted together, NULL kept as its own row.
+def value_counts_of(df: DataFrame, value: str, by: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """(group, value ``_v``, count ``_c``, ``_part``) rows: equal values counted together, NULL kept as its own row.
 
-    Every statistic below is computed from this table, so the input is read
-    and shuffled once, and a group with many repeated values shrinks to one
-    row per distinct value before any per-group step.
+    Every statistic below is computed from this table, so the input is read and
+    shuffled once. The rows are range-partitioned on (group, value), which splits a
+    large group over many partitions, and stored with the number of their partition:
+    all branches then see the same partitions, whatever is recomputed.
     """
-    return (df.groupBy(*by, F.col(value).cast("double").alias("_v"))
-              .agg(F.count(F.lit(1)).alias("_c")))
+    counts = (df.groupBy(*by, F.col(value).cast("double").alias("_v"))
+                .agg(F.count(F.lit(1)).alias("_c")))
+    order = [*[F.col(c) for c in by], F.col("_v")]
+    ranged = counts.repartitionByRange(partitions, *order) if partitions else counts.repartitionByRange(*order)
+    return materialize(ranged.withColumn("_part", F.spark_partition_id()))
 
 
 def exact_quantiles(df: DataFrame, value: str, by: Sequence[str] = (),
                     probs: Sequence[float] = QUARTILES, names: Sequence[str] = ("q1", "median", "q3"),
-                    partitions: int | None = None, gather_limit: int = GATHER_LIMIT) -> DataFrame:
+                    partitions: int | None = None) -> DataFrame:
     """Exact quantiles by linear interpolation at position p*(n-1), fully distributed."""
-    counted = value_counts_of(df, value, by).where(F.col("_v").isNotNull())
-    return quantiles_of_counts(counted, by, probs, names, partitions, gather_limit)
+    counted = value_counts_of(df, value, by, partitions).where(F.col("_v").isNotNull())
+    return quantiles_of_counts(counted, by, probs, names)
 
 
 def quantiles_of_counts(counted: DataFrame, by: Sequence[str], probs: Sequence[float] = QUARTILES,
-                        names: Sequence[str] = ("q1", "median", "q3"),
-                        partitions: int | None = None, gather_limit: int = GATHER_LIMIT) -> DataFrame:
-    """Exact quantiles from (group, value ``_v``, count ``_c``) rows.
+                        names: Sequence[str] = ("q1", "median", "q3")) -> DataFrame:
+    """Exact quantiles from the non-NULL rows of ``value_counts_of``.
 
-    When ``counted`` has at most ``gather_limit`` rows (checked by reading at
-    most that many plus one), Spark's ``percentile`` with ``_c`` as frequency
-    gives the answer in one aggregate. Otherwise no group is gathered into one
-    task, however large or skewed:
+    No group is gathered into one task, however large or skewed:
 
-    1. the counts are range-partitioned on (group, value), so a large group is
-       split over many partitions, and each partition keeps a running count;
+    1. each partition keeps a running count of its values in order;
     2. partition totals (one row per partition and group) give each
        partition's offset, so every value knows its rank span [start, end);
     3. only the values at the two ranks around each p*(n-1) are kept and
        interpolated, exactly as Spark's ``percentile`` does.
-
-    Both ways give the same values.
     """
     by = list(by)
-    if gather_limit > 0 and counted.limit(gather_limit + 1).count() <= gather_limit:
-        q = F.percentile(F.col("_v"), F.array(*[F.lit(float(p)) for p in probs]), F.col("_c"))
-        return counted.groupBy(*by).agg(q.alias("_q")).select(
-            *by, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
-    parts = partitions or int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (counted.repartitionByRange(parts, *[F.col(c) for c in by], F.col("_v"))
-              .withColumn("_pid", F.spark_partition_id()))
-    local = ranged.withColumn("_cum", F.sum("_c").over(
-        Window.partitionBy("_pid", *by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    totals = ranged.groupBy("_pid", *by).agg(F.sum("_c").alias("_t"))
+    local = counted.withColumn("_cum", F.sum("_c").over(
+        Window.partitionBy("_part", *by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    totals = counted.groupBy("_part", *by).agg(F.sum("_c").alias("_t"))
     # One row per (partition, group): never more rows per group than partitions.
-    w = Window.partitionBy(*by).orderBy("_pid")
+    w = Window.partitionBy(*by).orderBy("_part")
     offsets = totals.select(
-        "_pid", *by,
+        "_part", *by,
         F.coalesce(F.sum("_t").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
         F.sum("_t").over(Window.partitionBy(*by)).alias("_n"))
-    spans = local.join(offsets, ["_pid", *by]).select(
+    spans = local.join(offsets, ["_part", *by]).select(
         *by, "_v", "_n", (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_start"),
         (F.col("_off") + F.col("_cum")).alias("_end"))
     picks, cols = [], []
@@ -114,10 +96,7 @@ SUMMARY_COLUMNS = ["count", "mean", "std", "min", "q1", "median", "q3", "max"]
 
 
 def summary_of_counts(counted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles, max from (group, ``_v``, ``_c``) rows.
-
-    ``counted`` is read by several branches; pass it through ``materialize``
-    first when it comes from an expensive input.
+    """count, mean, sample std, min, exact quartiles, max from the rows of ``value_counts_of``.
 
     The deviation is a second exact pass around each group's mean, which is
     numerically stable. Groups whose values are all NULL keep a row with
@@ -147,7 +126,7 @@ def summary_stats(df: DataFrame, value: str, by: Sequence[str] = (), quantiles:
     ``quantiles_of_counts``), 'percentile' (Spark's exact aggregate, where one
     task holds each group's distinct values: fine for small groups) or 'approx'
     (``percentile_approx``). NULL values are skipped; an all-NULL group has
-    count 0 and NULL statistics.
+    count 0 and NULL statistics, and so has the one row of an empty ungrouped table.
     """
     if quantiles != "exact":
         v = F.col(value).cast("double")
@@ -157,8 +136,11 @@ def summary_stats(df: DataFrame, value: str, by: Sequence[str] = (), quantiles:
             F.max(v).alias("max")).select(*by, *SUMMARY_COLUMNS)
     keys = list(by) or ["_all"]
     base = df if by else df.withColumn("_all", F.lit(0))
-    counted = materialize(value_counts_of(base, value, keys))
-    return summary_of_counts(counted, keys).select(*by, *SUMMARY_COLUMNS)
+    summary = summary_of_counts(value_counts_of(base, value, keys), keys)
+    if not by:
+        one = df.sparkSession.range(1).select(F.lit(0).alias("_all"))
+        summary = one.join(summary, "_all", "left").withColumn("count", F.coalesce("count", F.lit(0).cast("long")))
+    return summary.select(*by, *SUMMARY_COLUMNS)
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str], quantiles: str = "exact") -> DataFrame:
@@ -171,7 +153,6 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], quantiles: str = "ex
     by = list(by)
     counted = value_counts_of(df.where(F.col(value).isNotNull()), value, by)
     if quantiles == "exact":
-        counted = materialize(counted)
         stats = summary_of_counts(counted, by)
     else:
         stats = summary_stats(df.where(F.col(value).isNotNull()), value, by, quantiles)

@@ -11,17 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sifter.functions import text as tx
-from sifter.operators.relational import (changed_groups, latest_per_key, top_n,
+from sifter.operators.relational import (group_fingerprints, latest_per_key, top_n,
                                          top_n_per_group, with_share)
 from sifter.operators.stats import box_stats
 from sifter.operators.textstats import token_counts
 from sifter.session import output_path
 from sifter.sources import responses as rs
-from sifter.sources.tables import read_responses, read_table
+from sifter.sources.tables import read_table
 
 LABELS = ("positive", "negative", "neutral")
 
@@ -29,13 +29,13 @@ LABELS = ("positive", "negative", "neutral")
 # ---------------------------------------------------------------- landing
 
 def _hits(spark: SparkSession, root: str) -> DataFrame:
-    return rs.search_hits(read_responses(spark, root, "search_responses"))
+    return rs.search_hits(read_table(spark, root, "search_responses"))
 
 
 def land_search_hits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate, quarantine and flatten search responses; publish hits by kind and fetch date."""
     target = out or output_path(spark, "land_search_hits", root)
-    responses = read_responses(spark, root, "search_responses")
+    responses = read_table(spark, root, "search_responses")
     rs.search_rejects(responses).write.mode("overwrite").parquet(f"{target}/quarantine")
     # Rebalance on the partition columns: each (kind, day) is written by few tasks
     # (few files), while adaptive execution splits a partition that is too large.
@@ -168,7 +168,7 @@ def result_page(spark: SparkSession, root: str, order: str = "price_asc", start:
     """
     shop = shop_hits(_hits(spark, root))
     if order == "date":
-        shop = shop.join(read_responses(spark, root, "search_responses").select("response_id", "fetched_at"),
+        shop = shop.join(read_table(spark, root, "search_responses").select("response_id", "fetched_at"),
                          "response_id")
     orders = {
         "price_asc": [F.col("price").asc()],
@@ -185,15 +185,15 @@ def result_page(spark: SparkSession, root: str, order: str = "price_asc", start:
 # ---------------------------------------------------------------- sources and mentions
 
 def source_hits(hits: DataFrame) -> DataFrame:
-    """(kind, keyword, response_id, position, source, day) for blog, cafe and news hits."""
-    blog = blog_hits(hits).select(F.lit("blog").alias("kind"), "keyword", "response_id", "position",
-                                  F.col("author").alias("source"), F.col("post_date").alias("day"))
-    cafe = cafe_hits(hits).select(F.lit("cafe").alias("kind"), "keyword", "response_id", "position",
-                                  F.col("community").alias("source"), F.lit(None).cast("date").alias("day"))
-    news = hits.where(F.col("kind") == "news").select(
-        F.lit("news").alias("kind"), "keyword", "response_id", "position",
-        tx.url_domain("originallink").alias("source"), tx.parse_rfc2822_local_day("pub_date").alias("day"))
-    return blog.unionByName(cafe).unionByName(news)
+    """(kind, keyword, response_id, position, source, day) for blog, cafe and news hits, in one scan."""
+    kind = F.col("kind")
+    source = (F.when(kind == "blog", F.coalesce("bloggername", F.lit("unknown")))
+               .when(kind == "cafe", F.coalesce("cafename", F.lit("unknown")))
+               .otherwise(tx.url_domain("originallink")))
+    day = (F.when(kind == "blog", tx.parse_compact_date("postdate", allow_iso=True))
+            .when(kind == "news", tx.parse_rfc2822_local_day("pub_date")))
+    return hits.where(kind.isin("blog", "cafe", "news")).select(
+        "kind", "keyword", "response_id", "position", source.alias("source"), day.alias("day"))
 
 
 def source_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -243,7 +243,7 @@ def mention_trend_index(spark: SparkSession, root: str, keywords: Sequence[str]
 # ---------------------------------------------------------------- annotations
 
 def _annotations(spark: SparkSession, root: str) -> DataFrame:
-    return rs.parse_annotation_bodies(read_responses(spark, root, "annotation_responses"))
+    return rs.parse_annotation_bodies(read_table(spark, root, "annotation_responses"))
 
 
 def parse_annotations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -311,40 +311,29 @@ def sentiment_ratio(spark: SparkSession, root: str) -> DataFrame:
 def _doc_text(hits: DataFrame) -> DataFrame:
     """Blog and news hits with their lower-cased 'title description' text.
 
-    The text is taken from the normalised hits: tags removed for both kinds,
-    and for news also HTML entities decoded.
+    Tags are removed for both kinds; for news HTML entities are decoded too.
     """
-    def text_of(df: DataFrame, kind: str) -> DataFrame:
-        text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("description", F.lit("")))
-        return df.select("response_id", "position", F.lit(kind).alias("kind"), "keyword",
-                         F.lower(text).alias("text"))
-    return text_of(blog_hits(hits), "blog").unionByName(text_of(news_hits(hits), "news"))
-
-
-# Largest lexicon inlined into the plan as a map literal.
-LEXICON_MAP_LIMIT = 50_000
+    def clean(column: str) -> Column:
+        plain = tx.strip_tags(column)
+        return F.coalesce(tx.decode_entities(F.when(F.col("kind") == "news", plain)), plain, F.lit(""))
+    return hits.where(F.col("kind").isin("blog", "news")).select(
+        "response_id", "position", "kind", "keyword",
+        F.lower(F.concat_ws(" ", clean("title"), clean("description"))).alias("text"))
 
 
 def lexicon_scores(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Sum of word polarities over every token of each document.
+    """Each document, its text replaced by ``score``: the sum of word polarities over all its tokens.
 
-    A lexicon up to ``LEXICON_MAP_LIMIT`` words is inlined as a map, so scoring
-    is a projection with no shuffle; a larger one is joined instead.
+    Tokens are joined to the lexicon, so the cost hardly depends on how many words it has.
     """
-    polarity = (lexicon.select(F.lower("term").alias("word"), F.col("label").cast("int").alias("p"))
-                .groupBy("word").agg(F.sum("p").cast("int").alias("p")))
-    size = polarity.limit(LEXICON_MAP_LIMIT + 1).count()
-    toks = tx.tokens(F.col("text"))
-    if size <= LEXICON_MAP_LIMIT:
-        entries = polarity.collect()
-        mapping = F.create_map(*[x for r in entries for x in (F.lit(r["word"]), F.lit(r["p"]))]) if entries \
-            else F.create_map().cast("map<string,int>")
-        score = F.aggregate(toks, F.lit(0), lambda acc, t: acc + F.coalesce(F.element_at(mapping, t), F.lit(0)))
-        return docs.withColumn("score", F.coalesce(score, F.lit(0)).cast("int"))
-    exploded = docs.select("response_id", "position", F.explode(toks).alias("word"))
-    sums = exploded.join(polarity, "word").groupBy("response_id", "position").agg(F.sum("p").alias("_s"))
-    return docs.join(sums, ["response_id", "position"], "left").withColumn(
-        "score", F.coalesce("_s", F.lit(0)).cast("int")).drop("_s")
+    polarity = (lexicon.select(F.lower("term").alias("_word"), F.col("label").cast("int").alias("_p"))
+                .groupBy("_word").agg(F.sum("_p").alias("_p")))
+    others = [c for c in docs.columns if c != "text"]
+    # The row number keeps repeated documents apart.
+    words = docs.withColumn("_doc", F.monotonically_increasing_id()).select(
+        "_doc", *others, F.explode_outer(tx.tokens(F.col("text"))).alias("_word"))
+    return (words.join(polarity, "_word", "left").groupBy("_doc", *others)
+            .agg(F.coalesce(F.sum("_p"), F.lit(0)).cast("int").alias("score")).drop("_doc"))
 
 
 def lexicon_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -366,7 +355,7 @@ def keyword_weights(spark: SparkSession, root: str, top: int = 15) -> DataFrame:
 
 def stale_annotation_groups(spark: SparkSession, root: str) -> DataFrame:
     """Keyword groups whose newest search response is not the one carrying the latest annotation."""
-    responses = read_responses(spark, root, "search_responses")
+    responses = read_table(spark, root, "search_responses")
     parsed = rs.good_search_responses(responses.where(F.col("kind").isin("blog", "news")))
     annotated = _annotations(spark, root).where("readable").select(
         F.col("search_response_id").alias("response_id")).distinct().withColumn("_ann", F.lit(True))
@@ -380,62 +369,57 @@ def stale_annotation_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hit_changes_between_fetches(spark: SparkSession, root: str) -> DataFrame:
-    """Per kind and keyword: did the newest search result differ from the one before it?
+    """Per search (kind, keyword, sort order and start): did its newest result differ from the one before?
 
-    The two most recent good responses of each group (by fetch time, then id)
-    are compared item by item, position included, so a re-ordering counts as a
-    change. A group fetched only once reports 'added'. This tells which
-    keyword groups need their annotations refreshed.
+    The two most recent good responses of each search (by fetch time, then id)
+    are compared item by item in every field, position included, so a re-ordering
+    counts as a change. A search fetched only once reports 'added'. This tells which
+    keywords need their annotations refreshed.
     """
-    good = (rs.good_search_responses(read_responses(spark, root, "search_responses"))
-            .select("response_id", "kind", "keyword", "fetched_at"))
-    ranked = top_n_per_group(good, ["kind", "keyword"],
-                             [F.col("fetched_at").desc(), F.col("response_id").desc()], 2, "_age")
-    hits = _hits(spark, root).select("response_id", "position", "title", "link", "description", "lprice")
-    items = hits.join(ranked.select("response_id", "kind", "keyword", "_age"), "response_id")
-    cols = ["position", "title", "link", "description", "lprice"]
-    newest = items.where(F.col("_age") == 1)
-    before = items.where(F.col("_age") == 2)
-    changes = changed_groups(newest, before, ["kind", "keyword"], cols)
-    # Groups whose responses had no items still appear, from the response list.
-    groups = ranked.groupBy("kind", "keyword").agg(F.count(F.lit(1)).alias("fetches"))
-    return groups.join(changes, ["kind", "keyword"], "left").select(
-        "kind", "keyword", "fetches",
-        F.coalesce("rows_now", F.lit(0).cast("long")).alias("items_now"),
-        F.coalesce("rows_before", F.lit(0).cast("long")).alias("items_before"),
-        F.when(F.col("fetches") == 1, F.lit("added"))
-         .when(F.col("status").isin("added", "removed"), F.lit("changed"))
-         .otherwise(F.coalesce(F.col("status"), F.lit("unchanged"))).alias("status"))
+    search = ["kind", "keyword", "sort", "start"]
+    responses = read_table(spark, root, "search_responses")
+    good = rs.good_search_responses(responses).select("response_id", "fetched_at", *search)
+    fetches = top_n_per_group(good, search, [F.col("fetched_at").desc(), F.col("response_id").desc()], 2, "_age")
+    fields = ["position", *[alias for _, alias in rs.SEARCH_ITEM_FIELDS]]
+    prints = group_fingerprints(rs.search_hits(responses), ["response_id"], fields)
+    newest, before = F.col("_age") == 1, F.col("_age") == 2
+    compared = fetches.join(prints, "response_id", "left").groupBy(*search).agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.coalesce(F.max(F.when(newest, F.col("rows"))), F.lit(0)).alias("items_now"),
+        F.coalesce(F.max(F.when(before, F.col("rows"))), F.lit(0)).alias("items_before"),
+        F.max(F.when(newest, F.col("fingerprint"))).alias("_now"),
+        F.max(F.when(before, F.col("fingerprint"))).alias("_before"))
+    same = (F.col("items_now") == F.col("items_before")) & F.col("_now").eqNullSafe(F.col("_before"))
+    return compared.withColumn("status", F.when(F.col("fetches") == 1, "added").when(same, "unchanged")
+                               .otherwise("changed")).drop("_now", "_before")
 
 
 def keyword_monitoring_overview(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per kind and keyword of blog and news hits: volume, sources, active days, date span
-    and label shares. Published as a table."""
-    hits = _hits(spark, root)
-    src = source_hits(hits).where(F.col("kind").isin("blog", "news"))
+    and label shares. Lands the hits first and works on those; published as a table."""
+    target = out or output_path(spark, "keyword_monitoring_overview", root)
+    hits = land_search_hits(spark, root, f"{target}/landed").where(F.col("kind").isin("blog", "news"))
     labelled = annotated_hits(hits, _annotations(spark, root)).select("response_id", "position", "sentiment")
-    rows = src.join(labelled, ["response_id", "position"], "left")
+    rows = source_hits(hits).join(labelled, ["response_id", "position"], "left")
     volume = rows.groupBy("kind", "keyword").agg(
         F.count(F.lit(1)).alias("hits"), F.count_distinct("source").alias("sources"),
         F.count_distinct("day").alias("active_days"), F.min("day").alias("first_day"),
         F.max("day").alias("last_day"))
-    shares = label_shares(rows, ["kind", "keyword"])
-    overview = volume.join(shares, ["kind", "keyword"], "inner")
-    target = out or output_path(spark, "keyword_monitoring_overview", root)
-    overview.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    overview = volume.join(label_shares(rows, ["kind", "keyword"]), ["kind", "keyword"], "inner")
+    overview.write.mode("overwrite").parquet(f"{target}/overview")
+    return spark.read.parquet(f"{target}/overview")
 
 
 # ---------------------------------------------------------------- trend series
 
 def _points(spark: SparkSession, root: str) -> DataFrame:
-    return rs.trend_points(read_responses(spark, root, "trend_responses"))
+    return rs.trend_points(read_table(spark, root, "trend_responses"))
 
 
 def flatten_trend_series(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Flatten trend responses into (response, series, period) rows; quarantine bad bodies."""
     target = out or output_path(spark, "flatten_trend_series", root)
-    responses = read_responses(spark, root, "trend_responses")
+    responses = read_table(spark, root, "trend_responses")
     rs.trend_rejects(responses).write.mode("overwrite").parquet(f"{target}/quarantine")
     rs.trend_points(responses).write.mode("overwrite").parquet(f"{target}/series")
     return spark.read.parquet(f"{target}/series")
@@ -474,7 +458,7 @@ def trend_series_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def split_keyword_params(spark: SparkSession, root: str) -> DataFrame:
     """Each typed keyword list as a clean ordered list and its canonical text."""
-    df = read_responses(spark, root, "trend_responses")
+    df = read_table(spark, root, "trend_responses")
     kws = tx.split_keywords("keywords_param")
     return df.select("response_id", kws.alias("keywords"),
                      F.coalesce(F.array_join(kws, ", "), F.lit("")).alias("joined"))

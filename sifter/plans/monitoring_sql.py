@@ -11,7 +11,7 @@ _ITEM_FIELDS = (
 # One row per item of every good search response.
 HITS_CTE = """
 good AS (
-  SELECT response_id, kind, keyword, fetched_at, json_extract(body, '$.items') AS items
+  SELECT response_id, kind, keyword, fetched_at, sort, start, json_extract(body, '$.items') AS items
   FROM search_responses
   WHERE error IS NULL AND kind IN ('shop', 'blog', 'cafe', 'news')
     AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT'
@@ -266,25 +266,25 @@ FROM g GROUP BY kind, keyword"""
 
 HIT_CHANGES_BETWEEN_FETCHES_SQL = "WITH " + HITS_CTE + """,
 ranked AS (
-  SELECT response_id, kind, keyword,
-         row_number() OVER (PARTITION BY kind, keyword ORDER BY fetched_at DESC, response_id DESC) AS age
+  SELECT response_id, kind, keyword, sort, start,
+         row_number() OVER (PARTITION BY kind, keyword, sort, start
+                            ORDER BY fetched_at DESC, response_id DESC) AS age
   FROM good
 ),
 lists AS (
-  SELECT r.kind, r.keyword, r.age, count(h.position) AS n,
-         list(struct_pack(p := h.position, t := h.title, l := h.link, d := h.description, pr := h.lprice)
+  SELECT r.kind, r.keyword, r.sort, r.start, r.age, count(h.position) AS n,
+         list(struct_pack(position := h.position, """ + ", ".join(f"{a} := h.{a}" for _, a in _ITEM_FIELDS) + """)
               ORDER BY h.position) FILTER (WHERE h.position IS NOT NULL) AS items
   FROM ranked r LEFT JOIN hits h ON h.response_id = r.response_id
-  WHERE r.age <= 2 GROUP BY r.kind, r.keyword, r.age
+  WHERE r.age <= 2 GROUP BY r.kind, r.keyword, r.sort, r.start, r.age
 )
-SELECT kind, keyword, count(*) AS fetches,
+SELECT kind, keyword, sort, start, count(*) AS fetches,
        coalesce(max(n) FILTER (WHERE age = 1), 0) AS items_now,
        coalesce(max(n) FILTER (WHERE age = 2), 0) AS items_before,
        CASE WHEN count(*) = 1 THEN 'added'
-            WHEN coalesce(max(n) FILTER (WHERE age = 1), 0) = coalesce(max(n) FILTER (WHERE age = 2), 0)
-             AND (any_value(items) FILTER (WHERE age = 1)) IS NOT DISTINCT FROM (any_value(items) FILTER (WHERE age = 2))
+            WHEN (any_value(items) FILTER (WHERE age = 1)) IS NOT DISTINCT FROM (any_value(items) FILTER (WHERE age = 2))
             THEN 'unchanged' ELSE 'changed' END AS status
-FROM lists GROUP BY kind, keyword"""
+FROM lists GROUP BY kind, keyword, sort, start"""
 
 KEYWORD_MONITORING_OVERVIEW_SQL = "WITH " + SOURCES_CTE + "," + LABELS_CTE + """,
 rows AS (

@@ -24,21 +24,40 @@ SEARCH_ITEM_FIELDS = (
     ("cafeurl", "cafeurl"), ("pubDate", "pub_date"),
 )
 
-SEARCH_BODY_SCHEMA = T.StructType([
-    T.StructField("items", T.ArrayType(T.StructType(
-        [T.StructField(name, T.StringType()) for name, _ in SEARCH_ITEM_FIELDS])))])
+SEARCH_ITEM_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name, _ in SEARCH_ITEM_FIELDS])
+
+# Items stay JSON text at first, so that one odd item cannot spoil the others.
+SEARCH_BODY_SCHEMA = T.StructType([T.StructField("items", T.ArrayType(T.StringType()))])
 
 HIT_COLUMNS = ("response_id", "position", "kind", "keyword", "fetched_at",
                *[alias for _, alias in SEARCH_ITEM_FIELDS])
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as a JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when ``text`` is one JSON object and nothing else.
+
+    The parser stops after the first value it reads. Followed by another member, the
+    text only parses when nothing stands behind its closing brace.
+    """
+    alone = F.json_object_keys(F.concat(F.lit('{"text":'), text, F.lit(',"end":0}'))) == F.array(F.lit("text"), F.lit("end"))
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
+
+
+def _parse_whole(body: Column, schema: T.StructType) -> Column:
+    """``body`` parsed by ``schema``, NULL when text follows the object.
+
+    The body is parsed as the first of two array elements; the second is only
+    reached when the body ends where its object does.
+    """
+    marked = T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.IntegerType())]))
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(',{"_end":1}]')), marked)
+    whole = F.filter(F.array(both), lambda pair: (F.size(pair) == 2) & (F.get(pair, F.lit(1))["_end"] == 1))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def _search_items(body: Column) -> Column:
-    return F.from_json(body, SEARCH_BODY_SCHEMA)["items"]
+    """The items of a search body as JSON texts, NULL when it has no items array."""
+    return _parse_whole(body, SEARCH_BODY_SCHEMA)["items"]
 
 
 def _search_usable() -> Column:
@@ -76,12 +95,14 @@ def search_hits(responses: DataFrame) -> DataFrame:
     """One row per item of every good shop, blog, cafe or news response.
 
     ``position`` is the item's 1-based place (the API's rank); the item's
-    string fields are copied as they are. Each body is parsed once, inside the
-    explode: a body without an items array explodes to no rows.
+    string fields are copied as they are. An item that is not an object keeps its
+    place, with NULL fields. Each body is parsed once, inside the explode: a body
+    without an items array explodes to no rows.
     """
     items = responses.where(_search_usable()).select(
         "response_id", "kind", "keyword", "fetched_at",
-        F.posexplode(_search_items(F.col("body"))).alias("_pos", "_item"))
+        F.posexplode(F.transform(_search_items(F.col("body")), lambda item: F.from_json(item, SEARCH_ITEM_SCHEMA)))
+        .alias("_pos", "_item"))
     return items.select(
         "response_id", (F.col("_pos") + 1).cast("int").alias("position"), "kind", "keyword", "fetched_at",
         *[F.col("_item")[name].alias(alias) for name, alias in SEARCH_ITEM_FIELDS])
@@ -116,11 +137,13 @@ REGISTRY_FIELDS = (
 REGISTRY_OK_CODE = "INFO-000"
 
 
+REGISTRY_ROW_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name, _ in REGISTRY_FIELDS])
+
+
 def _registry_schema(service: str) -> T.StructType:
-    row = T.StructType([T.StructField(name, T.StringType()) for name, _ in REGISTRY_FIELDS])
     return T.StructType([T.StructField(service, T.StructType([
         T.StructField("total_count", T.StringType()),
-        T.StructField("row", T.ArrayType(row)),
+        T.StructField("row", T.ArrayType(T.StringType())),
         T.StructField("RESULT", T.StructType([T.StructField("CODE", T.StringType()),
                                               T.StructField("MSG", T.StringType())])),
     ]))])
@@ -142,10 +165,11 @@ def classify_registry_pages(responses: DataFrame, service: str = "C003") -> Data
         "response_id", "fetched_at", "start_row", "body",
         status.alias("status"), code.alias("code"),
         F.when(~malformed, parsed["RESULT"]["MSG"]).alias("message"),
-        F.when(status == "ok", F.coalesce(F.size(parsed["row"]), F.lit(0))).cast("int").alias("rows"),
+        F.when(status == "ok", F.coalesce(F.array_size(parsed["row"]), F.lit(0))).cast("int").alias("rows"),
         # The success code can only come from a parsed object holding the service member,
         # so the filings need no second parse for the object check.
-        F.when(parsed["RESULT"]["CODE"] == REGISTRY_OK_CODE, parsed["row"]).alias("_rows"))
+        F.when(parsed["RESULT"]["CODE"] == REGISTRY_OK_CODE,
+               F.transform(parsed["row"], lambda row: F.from_json(row, REGISTRY_ROW_SCHEMA))).alias("_rows"))
 
 
 def registry_filings(pages: DataFrame) -> DataFrame:
@@ -252,8 +276,8 @@ def annotation_batches(parsed: DataFrame) -> DataFrame:
         F.when(has, F.coalesce(ratio["positive"], F.lit(0.0))).otherwise(F.lit(0.0)).alias("positive"),
         F.when(has, F.coalesce(ratio["negative"], F.lit(0.0))).otherwise(F.lit(0.0)).alias("negative"),
         F.when(has, F.coalesce(ratio["neutral"], F.lit(0.0))).otherwise(F.lit(100.0)).alias("neutral"),
-        F.coalesce(F.size(F.col("_a")["keywords"]), F.lit(0)).cast("int").alias("keywords"),
-        F.coalesce(F.size(F.col("_a")["document_analyses"]), F.lit(0)).cast("int").alias("documents"))
+        F.coalesce(F.array_size(F.col("_a")["keywords"]), F.lit(0)).cast("int").alias("keywords"),
+        F.coalesce(F.array_size(F.col("_a")["document_analyses"]), F.lit(0)).cast("int").alias("documents"))
 
 
 def annotation_keywords(parsed: DataFrame) -> DataFrame:

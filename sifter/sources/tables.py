@@ -65,33 +65,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores before CPU-heavy work such as JSON parsing.
-
-    Only a scan with fewer splits than the default parallelism is shuffled, and
-    such a scan is small (each split is at most one file block), so the cost is
-    bounded; a large input already has enough splits and is left as read.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_responses(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table of landed API responses (JSON bodies), spread for parsing."""
-    return spread(read_table(spark, root, name))
-
-
-def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read raw table ``name`` as a stream of newly arriving Parquet files.
+def stream_table(spark: SparkSession, root: str, name: str, max_files: int = 1000) -> DataFrame:
+    """Read raw table ``name`` as a stream of newly arriving Parquet files, ``max_files`` a batch.
 
     The table may be a single file or a folder of part files. The location is
     given as an exact-match glob (last letter as a one-letter class), which
     lets the file source treat both forms alike.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
     path = table_path(root, name)
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -40,15 +40,30 @@ def _changes(spark: SparkSession, target: str, schema: str) -> DataFrame:
         raise
 
 
-def _latest(changes: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Current value per key: the row from the newest batch that updated it."""
-    return latest_per_key(changes, keys, ["batch_id"], columns)
+def _fold(spark: SparkSession, target: str, schema: str, keys: list[str], columns: list[str]) -> DataFrame:
+    """Fold the batches written since the last run into the stored current table, and read that.
+
+    Two copies take turns, so the previous one is whole until the new one is written.
+    A row keeps the ``batch_id`` that last changed it; the largest tells how far a copy
+    has come, and batches up to there are never read again.
+    """
+    copies = [f"{target}/current/{side}" for side in ("even", "odd")]
+    tables = [_changes(spark, path, schema) for path in copies]
+    reached = [t.agg(F.max("batch_id")).first()[0] for t in tables]
+    reached = [-1 if r is None else r for r in reached]
+    newest = int(reached[1] > reached[0])
+    news = _changes(spark, f"{target}/changes", schema).where(F.col("batch_id") > reached[newest])
+    if news.isEmpty():
+        return tables[newest].select(*keys, *columns)
+    merged = latest_per_key(tables[newest].unionByName(news), keys, ["batch_id"], [*columns, "batch_id"])
+    merged.write.mode("overwrite").parquet(copies[1 - newest])
+    return spark.read.parquet(copies[1 - newest]).select(*keys, *columns)
 
 
 # ---------------------------------------------------------------- basket state
 
 def stream_basket_state(spark: SparkSession, root: str, out: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int = 1000) -> DataFrame:
     """Keep every user's basket current from the basket event stream.
 
     State per (user, item) is the latest counted event by (ts, event_id), so
@@ -62,14 +77,14 @@ def stream_basket_state(spark: SparkSession, root: str, out: str | None = None,
              .select("user_id", "name", (F.col("_last.op") == "add").alias("present"),
                      F.col("_last.ts").alias("last_ts")))
     _run(state, _batch_writer(f"{target}/changes"), f"{target}/checkpoint", "update")
-    changes = _changes(spark, f"{target}/changes", "user_id bigint, name string, present boolean, last_ts timestamp")
-    return _latest(changes, ["user_id", "name"], ["present", "last_ts"])
+    return _fold(spark, target, "user_id bigint, name string, present boolean, last_ts timestamp",
+                 ["user_id", "name"], ["present", "last_ts"])
 
 
 # ---------------------------------------------------------------- campaign KPIs
 
 def stream_campaign_kpis(spark: SparkSession, root: str, out: str | None = None,
-                         max_files: int | None = None) -> DataFrame:
+                         max_files: int = 1000) -> DataFrame:
     """Per-agent campaign indicators kept current from the CRM action stream.
 
     Events are de-duplicated by (agent, event) in state, so a redelivered
@@ -80,38 +95,43 @@ def stream_campaign_kpis(spark: SparkSession, root: str, out: str | None = None,
     counts = (actions.dropDuplicates(["agent_id", "event_id"])
               .groupBy("agent_id").agg(F.count(F.lit(1)).alias("actions")))
     _run(counts, _batch_writer(f"{target}/changes"), f"{target}/checkpoint", "update")
-    changes = _changes(spark, f"{target}/changes", "agent_id bigint, actions bigint")
-    return campaign_figures(_latest(changes, ["agent_id"], ["actions"]))
+    current = _fold(spark, target, "agent_id bigint, actions bigint", ["agent_id"], ["actions"])
+    campaign_figures(current).write.mode("overwrite").parquet(f"{target}/indicators")
+    return spark.read.parquet(f"{target}/indicators")
 
 
 # ---------------------------------------------------------------- retained customers
 
 def stream_retained_customers(spark: SparkSession, root: str, out: str | None = None,
-                              max_files: int | None = None) -> DataFrame:
+                              max_files: int = 1000) -> DataFrame:
     """The grow-only set of retained customers, with first mark time and mark count."""
     target = out or output_path(spark, "stream_retained_customers", root)
     marks = stream_table(spark, root, "retention_marks", max_files)
     retained = marks.groupBy("customer_id").agg(F.min("marked_at").alias("first_marked_at"),
                                                 F.count(F.lit(1)).alias("marks"))
     _run(retained, _batch_writer(f"{target}/changes"), f"{target}/checkpoint", "update")
-    changes = _changes(spark, f"{target}/changes",
-                       "customer_id string, first_marked_at timestamp, marks bigint")
-    return _latest(changes, ["customer_id"], ["first_marked_at", "marks"])
+    return _fold(spark, target, "customer_id string, first_marked_at timestamp, marks bigint",
+                 ["customer_id"], ["first_marked_at", "marks"])
 
 
 # ---------------------------------------------------------------- search landing
 
 def stream_search_landing(spark: SparkSession, root: str, out: str | None = None,
-                          max_files: int | None = None) -> DataFrame:
-    """Land search responses continuously: hits and quarantine, as in the batch landing."""
+                          max_files: int = 1000) -> DataFrame:
+    """Land search responses continuously: hits and quarantine, as in the batch landing.
+
+    A response that arrives again, in whatever file or batch, is landed once.
+    """
     target = out or output_path(spark, "stream_search_landing", root)
-    responses = stream_table(spark, root, "search_responses", max_files)
+    responses = stream_table(spark, root, "search_responses", max_files).dropDuplicates(["response_id"])
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        rs.search_hits(batch).write.mode("overwrite").parquet(f"{target}/hits/batch_id={batch_id}")
-        rs.search_rejects(batch).write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}")
-        batch.unpersist()
+        # Stored first, so that the two writes below don't repeat the stateful step.
+        arrived = f"{target}/responses/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(arrived)
+        stored = spark.read.schema(batch.schema).parquet(arrived)
+        rs.search_hits(stored).write.mode("overwrite").parquet(f"{target}/hits/batch_id={batch_id}")
+        rs.search_rejects(stored).write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}")
 
     _run(responses, land, f"{target}/checkpoint", "append")
     hits = _changes(spark, f"{target}/hits",

@@ -206,9 +206,11 @@ def test_changed_groups_statuses(spark):
                    "new": "added"}
 
 
-@pytest.mark.parametrize("parts,gather_limit", [(1, 0), (3, 0), (16, 0), (None, stats.GATHER_LIMIT)])
-def test_exact_quantiles_match_percentile(spark, parts, gather_limit):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+@pytest.mark.parametrize("parts", [1, 3, 16, None])
+def test_exact_quantiles_match_percentile(spark, parts, reuse):
     import random
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
     rnd = random.Random(parts)
     # One hot group with many repeated values, small groups, a single value and NULLs.
     rows = [("hot", float(rnd.randint(0, 300))) for _ in range(3000)]
@@ -216,8 +218,14 @@ def test_exact_quantiles_match_percentile(spark, parts, gather_limit):
     rows += [("d", rnd.random()) for _ in range(101)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r["g"]: (r["q1"], r["median"], r["q3"]) for r in
-           stats.exact_quantiles(df, "v", ["g"], partitions=parts, gather_limit=gather_limit).collect()}
+           stats.exact_quantiles(df, "v", ["g"], partitions=parts).collect()}
     want = {r["g"]: (r["q1"], r["median"], r["q3"]) for r in
             stats.summary_stats(df, "v", ["g"], quantiles="percentile").collect() if r["count"] > 0}
+    spark.conf.set("spark.sql.exchange.reuse", "true")
     assert got == want
     assert got["a"] == (1.5, 2.0, 6.0)
+
+
+def test_summary_of_an_empty_table_is_one_row(spark):
+    assert [tuple(r) for r in stats.summary_stats(spark.createDataFrame([], "v double"), "v").collect()] == [
+        (0, None, None, None, None, None, None, None)]

@@ -44,10 +44,28 @@ def test_search_hits_and_good_responses(spark):
     assert good == {1, 2, 11}
 
 
+def test_odd_items_and_stray_text(spark):
+    bodies = ['{"items":[1,{"title":"a"},null,"text"]}', '{"items":[{"title":"b"}]} stray', '{"items":[{"title":"b"}]}}',
+              '{"items":[{"title":"c"}]} ', '{"items":[{"title":"b"}]},{"items":[]}']
+    df = spark.createDataFrame([(i, TS, "shop", "omega", None, b) for i, b in enumerate(bodies)], SEARCH_SCHEMA)
+    assert sorted((r["response_id"], r["position"], r["title"] or "") for r in rs.search_hits(df).collect()) == [
+        (0, 1, ""), (0, 2, "a"), (0, 3, ""), (0, 4, ""), (3, 1, "c")]
+    assert {r["response_id"]: r["reason"] for r in rs.search_rejects(df).collect()} == dict.fromkeys(
+        (1, 2, 4), "body is not a JSON object")
+
+
+def test_registry_page_keeps_filings_beside_an_odd_one(spark):
+    body = '{"C003":{"RESULT":{"CODE":"INFO-000"},"row":[7,{"PRDLST_NM":"omega"}]}}'
+    pages = rs.classify_registry_pages(spark.createDataFrame(
+        [(1, TS, 1, body)], "response_id long, fetched_at timestamp, start_row long, body string"))
+    assert pages.first()["rows"] == 2
+    assert sorted((r["position"], r["name"] or "") for r in rs.registry_filings(pages).collect()) == [(1, ""), (2, "omega")]
+
+
 def test_search_hits_parse_each_body_once(spark):
     df = spark.createDataFrame(SEARCH_ROWS, SEARCH_SCHEMA)
     plan = rs.search_hits(df)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json") == 2  # the body, and each item once
     assert "json_object_keys" not in plan.lower() and "jsonobjectkeys" not in plan.lower()
 
 

@@ -77,6 +77,18 @@ def test_replayed_batch_adds_nothing(spark):
     assert rejected.groupBy("response_id").count().where("count > 1").count() == 0
 
 
+def test_response_arriving_again_in_a_new_file_is_landed_once(spark):
+    files = _split_table(spark, "search_responses", 2)
+    root = tempfile.mkdtemp(prefix="sifter-stream-src-")
+    out = tempfile.mkdtemp(prefix="sifter-stream-out-")
+    _feed(files, root, "search_responses")
+    before = jobs.stream_search_landing(spark, root, out=out).count()
+    rejected = jobs.landed_quarantine(spark, out).count()
+    shutil.copy(files[0], os.path.join(table_path(root, "search_responses"), "again.parquet"))
+    assert jobs.stream_search_landing(spark, root, out=out).count() == before
+    assert jobs.landed_quarantine(spark, out).count() == rejected
+
+
 def test_retained_customers_keep_earliest_mark(spark):
     files = _split_table(spark, "retention_marks", 3)
     root = tempfile.mkdtemp(prefix="sifter-stream-src-")
