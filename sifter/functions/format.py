@@ -26,6 +26,11 @@ def percent_text(c: Column) -> Column:
     return F.concat(one_decimal(c), F.lit("%"))
 
 
+def shortened(c: Column | str, length: int) -> Column:
+    """The first ``length`` characters followed by '...', which shorter text gets too."""
+    return F.concat(F.substring(c, 1, length), F.lit("..."))
+
+
 def labelled(name: Column, key: Column) -> Column:
     """'name (key)' label."""
     return F.concat(name, F.lit(" ("), key, F.lit(")"))

@@ -89,6 +89,21 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank"
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
+def numbered(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """All rows with their 1-based place in ascending ``order`` as ``name``.
+
+    Rows are range-partitioned and stored; each partition numbers its own and adds
+    the rows of the partitions before it, so no task sees the whole table.
+    """
+    ranged = materialize(df.repartitionByRange(*[F.col(c) for c in order]).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    offsets = (ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return (ranged.withColumn("_place", place).join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_before") + F.col("_place")).drop("_part", "_place", "_before"))
+
+
 def value_counts(df: DataFrame, column: str, out: str = "rows") -> DataFrame:
     """Count per non-NULL value of ``column``."""
     return df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(out))

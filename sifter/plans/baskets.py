@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sifter.functions.text import normalize_label
 from sifter.operators.matching import contains_join
 from sifter.operators.relational import bounded_broadcast, earliest_per_key, latest_per_key
+from sifter.session import output_path
 from sifter.sources.tables import read_table
 
 BASKET_OPS = ("add", "remove")
@@ -166,13 +167,18 @@ def interaction_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def basket_safety_report(spark: SparkSession, root: str, vitamin_d_limit: float = 100.0,
-                         calcium_limit: float = 2500.0) -> DataFrame:
-    """Per user: current basket totals, limit and interaction warnings, overall verdict."""
-    items = _enriched(spark, root)
+                         calcium_limit: float = 2500.0, out: str | None = None) -> DataFrame:
+    """Per user: current basket totals, limit and interaction warnings, overall verdict.
+    Published as a table, beside the enriched basket that it is worked out from."""
+    target = out or output_path(spark, "basket_safety_report", root)
+    _enriched(spark, root).write.mode("overwrite").parquet(f"{target}/items")
+    items = spark.read.parquet(f"{target}/items")
     totals = _totals_and_flags(items, vitamin_d_limit, calcium_limit)
     rules = read_table(spark, root, "rule_terms").where(F.col("rule_set") == "interaction")
     fired = fired_rules(items, rules).select("user_id", "warnings")
-    out = totals.join(fired, "user_id", "inner")
+    report = totals.join(fired, "user_id", "inner")
     safe = ~F.col("vitamin_d_excess") & ~F.col("calcium_excess") & ~F.col("conflict") & (F.size("warnings") == 0)
-    return out.select("user_id", "items", "vitamin_d_total", "calcium_total", "vitamin_c_total",
-                      "vitamin_d_excess", "calcium_excess", "conflict", "warnings", safe.alias("safe"))
+    (report.select("user_id", "items", "vitamin_d_total", "calcium_total", "vitamin_c_total",
+                   "vitamin_d_excess", "calcium_excess", "conflict", "warnings", safe.alias("safe"))
+     .write.mode("overwrite").parquet(f"{target}/report"))
+    return spark.read.parquet(f"{target}/report")

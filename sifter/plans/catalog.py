@@ -179,9 +179,9 @@ def catalog_report(spark: SparkSession, root: str) -> DataFrame:
         _long("pair_correlation", nutrient_pair_correlation(spark, root).withColumn(
             "key", F.concat_ws(":", "x", "y")).drop("x", "y"), "key"),
         _long("describe_numeric", stats.describe_numeric(df), "column_name"),
-        _long("category_by_import", df.where(F.col("category").isNotNull() & F.col("imported").isNotNull())
-              .groupBy(F.concat_ws(":", "category", "imported").alias("key"))
-              .agg(F.count(F.lit(1)).alias("rows")), "key"),
+        _long("category_by_import", _category_by_import(df), "key"),
+        _long("duplicates", stats.duplicate_rows(df).withColumn("key", F.lit("all")), "key"),
+        _long("describe_text", stats.describe_categorical(df).drop("top"), "column_name"),
         _long("profile", stats.column_profile(df).drop("data_type"), "column_name"),
         _long("name_tfidf", tfidf_ranking(df, "name", 30).drop("rank"), "term"),
     ]
@@ -191,6 +191,17 @@ def catalog_report(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _category_by_import(df: DataFrame) -> DataFrame:
+    """Foods per category and import label, 0 for pairs that no food has."""
+    known = df.where(F.col("category").isNotNull() & F.col("imported").isNotNull())
+    labels = known.select("imported").distinct()
+    # Both sides hold one row per label; the import labels are a handful.
+    pairs = known.select("category").distinct().join(labels.agg(F.collect_list("imported").alias("_all")))
+    counts = known.groupBy("category", "imported").agg(F.count(F.lit(1)).alias("rows"))
+    return (pairs.select("category", F.explode("_all").alias("imported")).join(counts, ["category", "imported"], "left")
+            .select(F.concat_ws(":", "category", "imported").alias("key"), F.coalesce("rows", F.lit(0)).alias("rows")))
+
+
 def stats_counts(df: DataFrame, column: str) -> DataFrame:
     """Rows per non-NULL value of ``column``."""
     return df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sifter.functions.format import shortened
 from sifter.functions.text import parse_compact_date, tokens
 from sifter.operators import stats
 from sifter.operators.matching import contains_join
-from sifter.operators.relational import top_n, top_n_per_group
+from sifter.operators.relational import numbered, top_n, top_n_per_group
 from sifter.operators.textstats import tfidf_ranking
 from sifter.session import output_path
 from sifter.sources import responses as rs
@@ -58,12 +59,13 @@ def land_registry_filings(spark: SparkSession, root: str, out: str | None = None
     return spark.read.schema(FILING_SCHEMA).json(target)
 
 
-def clean_filings(filings: DataFrame) -> DataFrame:
+def clean_filings(filings: DataFrame, timed_updates: bool = False) -> DataFrame:
     """Collapse repeated filings (smallest row_no kept), parse dates, derive year, month
-    and update gap, and label blank values."""
+    and update gap, and label blank values. ``timed_updates`` also reads update dates
+    that a time of day follows."""
     unique = filings.groupBy(*FILING_FIELDS).agg(F.min("row_no").alias("row_no"))
     approved = parse_compact_date("approved")
-    updated = parse_compact_date("updated")
+    updated = parse_compact_date(F.substring("updated", 1, 8) if timed_updates else "updated")
     cleaned = unique.select(
         "row_no", *FILING_FIELDS, approved.alias("approved_date"), updated.alias("updated_date"))
     labels = {c: F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit(v)).alias(c) for c, v in BLANK_LABELS.items()}
@@ -153,6 +155,40 @@ def registry_update_gap(spark: SparkSession, root: str) -> DataFrame:
     return stats.summary_stats(_clean(spark, root), "update_gap_days")
 
 
+def registry_search(spark: SparkSession, root: str, text: str = "bifidus", page_size: int = 5) -> DataFrame:
+    """Filings whose product name contains ``text`` in any case, each with its place and result page."""
+    found = _clean(spark, root).where(F.lower("name").contains(F.lower(F.lit(text)))).select(
+        "row_no", "report_no", "name", "maker", "shelf_life", shortened("function_text", 150).alias("function_short"),
+        shortened("materials", 100).alias("materials_short"))
+    page = F.floor((F.col("place") - 1) / page_size) + 1
+    return numbered(found, ["row_no", "report_no", *found.columns[2:]], "place").select(
+        "place", page.alias("page"), *found.columns[1:])
+
+
+# What the report assumes where a filing has no usable date.
+MISSING_DATES = {"year": 2004, "month": 3, "update_gap_days": 0}
+STATISTICS_LABELS = ("form", "maker", "shelf_life")
+
+
+def filing_statistics(clean: DataFrame) -> DataFrame:
+    """Descriptive statistics of dates and labels, one row per column even without filings."""
+    filled = clean.fillna(MISSING_DATES)
+    numbers = stats.describe_numeric(filled, list(MISSING_DATES))
+    labels = stats.describe_categorical(filled, STATISTICS_LABELS)
+    names = clean.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in (*MISSING_DATES, *STATISTICS_LABELS)])).alias("column_name"))
+    none = F.lit(0).cast("long")
+    return names.join(numbers.unionByName(labels, allowMissingColumns=True), "column_name", "left").select(
+        "column_name", F.coalesce("count", none).alias("count"), *stats.SUMMARY_COLUMNS[1:],
+        F.when(F.col("column_name").isin(*STATISTICS_LABELS), F.coalesce("n_distinct", none)).alias("n_distinct"),
+        "top", "freq")
+
+
+def registry_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Descriptive statistics of the filings, missing dates replaced by the report's defaults."""
+    return filing_statistics(clean_filings(rs.registry_filings(_pages(spark, root)), timed_updates=True))
+
+
 def function_tfidf(clean: DataFrame, vocab: int = 1000, top: int = 30) -> DataFrame:
     """Top TF-IDF terms of function claims and of raw-material lists, per field."""
     # Both fields come from one pass over the filings.
@@ -239,6 +275,7 @@ def registry_report(spark: SparkSession, root: str) -> DataFrame:
         long("form_year_stats", form_year_stats(clean), ["form"]),
         long("maker_form", maker_form_crosstab(clean), ["maker", "form"]),
         long("update_gap", stats.summary_stats(clean, "update_gap_days").withColumn("k", F.lit("all")), ["k"]),
+        long("statistics", filing_statistics(clean).drop("top"), ["column_name"]),
         long("tfidf", function_tfidf(clean).drop("rank"), ["field", "term"]),
     ]
     out = sections[0]

@@ -142,3 +142,21 @@ docs AS (
 )
 SELECT year, rank AS term_rank, term, count(*) AS filings
 FROM docs JOIN terms USING (term) GROUP BY year, rank, term"""
+
+REGISTRY_SEARCH_SQL = "WITH " + CLEAN_CTE + """,
+found AS (SELECT *, row_number() OVER (ORDER BY row_no, report_no) AS place
+          FROM clean WHERE contains(lower(name), 'bifidus'))
+SELECT place, CAST((place - 1) // 5 + 1 AS BIGINT) AS page, report_no, name, maker, shelf_life,
+       left(function_text, 150) || '...' AS function_short, left(materials, 100) || '...' AS materials_short
+FROM found"""
+
+REGISTRY_STATISTICS_SQL = "WITH " + CLEAN_CTE.replace(_DATE.format(c="updated"), _DATE.format(c="left(updated, 8)")) + """,
+filled AS (SELECT coalesce(year, 2004) AS year, coalesce(month, 3) AS month, coalesce(update_gap_days, 0) AS update_gap_days,
+                  form, maker, shelf_life FROM clean)
+""" + " UNION ALL ".join(
+    [f"SELECT '{c}' AS column_name, {_STATS.format(v=c)}, NULL::BIGINT AS n_distinct, NULL::VARCHAR AS top, "
+     "NULL::BIGINT AS freq FROM filled\n" for c in ("year", "month", "update_gap_days")]
+    + [f"SELECT '{c}', count(*), NULL, NULL, NULL, NULL, NULL, NULL, NULL, count(DISTINCT {c}), "
+       f"(SELECT {c} FROM filled GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1), "
+       f"(SELECT count(*) FROM filled GROUP BY {c} ORDER BY count(*) DESC LIMIT 1) FROM filled\n"
+       for c in ("form", "maker", "shelf_life")])

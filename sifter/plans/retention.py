@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from sifter.functions import format as fmt
 from sifter.functions.text import normalize_label
-from sifter.operators.relational import bounded_broadcast, latest_per_key, top_n
+from sifter.operators.relational import bounded_broadcast, latest_per_key, top_n, top_n_per_group
 from sifter.operators.stats import bin_index, histogram
 from sifter.session import output_path
 from sifter.sources.files import read_csv_table, write_csv_table
@@ -223,6 +223,15 @@ def sector_summary(spark: SparkSession, root: str, cut: int = 60) -> DataFrame:
                        F.coalesce(F.col("_b"), F.lit(0).cast("long")).alias("theme_balance"))
 
 
+def sector_top_customers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Contact list per interest sector: the ``n`` customers who score highest in it."""
+    details = ["customer_id", "name", "job_type", "avg_balance", "transfer_ratio"]
+    scores = (_retained(spark, root).select(*details, "risk_level", *THEME_COLUMNS)
+              .unpivot([*details, "risk_level"], list(THEME_COLUMNS), "sector", "score").where("score IS NOT NULL"))
+    top = top_n_per_group(scores, ["sector"], [F.col("score").desc(), F.col("customer_id").asc()], n)
+    return top.select("sector", F.col("rank").cast("int"), *details, "score", "risk_level")
+
+
 def age_band_risk(spark: SparkSession, root: str, width: int = 5) -> DataFrame:
     """Customers and mean risk score per ``width``-year age band."""
     df = _scored(spark, root).where(F.col("age").isNotNull())

@@ -258,3 +258,9 @@ WHERE job_type IS NOT NULL GROUP BY job_type"""
 
 # The CSV export reads back exactly the scored table.
 EXPORT_SCORED_CUSTOMERS_CSV_SQL = SCORE_CUSTOMERS_SQL
+
+SECTOR_TOP_CUSTOMERS_SQL = "WITH " + RETAINED_CTE + """,
+scores AS (UNPIVOT retained ON semiconductor, defense, battery, reit, finance INTO NAME sector VALUE score)
+SELECT sector, CAST(row_number() OVER (PARTITION BY sector ORDER BY score DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, name, job_type, avg_balance, transfer_ratio, score, risk_level
+FROM scores QUALIFY rank <= 5"""

@@ -134,7 +134,7 @@ def test_catalog_report_sections_agree_with_jobs(spark):
     root = data_root("sf0.01")
     report = catalog.catalog_report(spark, root)
     sections = {r["section"] for r in report.select("section").distinct().collect()}
-    assert len(sections) == 11
+    assert len(sections) == 13
     corr = {r["key"]: r["value"] for r in report.where("section = 'nutrient_correlation'").collect()}
     for r in catalog.nutrient_correlation_matrix(spark, root).collect():
         want, got = r["r"], corr[f"{r['x']}:{r['y']}"]

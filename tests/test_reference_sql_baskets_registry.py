@@ -27,6 +27,8 @@ CASES = [
     ("registry_shelf_life_top", registry.registry_shelf_life_top, rsql.REGISTRY_SHELF_LIFE_TOP_SQL),
     ("registry_update_gap", registry.registry_update_gap, rsql.REGISTRY_UPDATE_GAP_SQL),
     ("registry_function_tfidf", registry.registry_function_tfidf, rsql.REGISTRY_FUNCTION_TFIDF_SQL),
+    ("registry_search", registry.registry_search, rsql.REGISTRY_SEARCH_SQL),
+    ("registry_statistics", registry.registry_statistics, rsql.REGISTRY_STATISTICS_SQL),
     ("registry_curation", registry.registry_curation, rsql.REGISTRY_CURATION_SQL),
     ("registry_function_by_year", registry.registry_function_by_year, rsql.REGISTRY_FUNCTION_BY_YEAR_SQL),
 ]

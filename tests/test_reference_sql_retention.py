@@ -22,6 +22,7 @@ CASES = [
     ("personalized_messages", retention.personalized_messages, sql.PERSONALIZED_MESSAGES_SQL),
     ("customer_theme_offers", retention.customer_theme_offers, sql.CUSTOMER_THEME_OFFERS_SQL),
     ("customer_theme_scores_long", retention.customer_theme_scores_long, sql.CUSTOMER_THEME_SCORES_LONG_SQL),
+    ("sector_top_customers", retention.sector_top_customers, sql.SECTOR_TOP_CUSTOMERS_SQL),
     ("sector_summary", retention.sector_summary, sql.SECTOR_SUMMARY_SQL),
     ("age_band_risk", retention.age_band_risk, sql.AGE_BAND_RISK_SQL),
     ("theme_interest_means", retention.theme_interest_means, sql.THEME_INTEREST_MEANS_SQL),
