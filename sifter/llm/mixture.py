@@ -20,6 +20,8 @@ from sifter.llm.common import read_corpus, settle
 
 SLICES = 1024  # intervals into which a search step cuts the ranks
 _STEPS = 3     # 1024 ** 3 intervals: finer than one document in a billion
+SOURCE_BYTES = 16 << 20  # a table of sources up to this size is sent to every task; documents are then not shuffled
+_PARTS = 64    # a source's documents are dealt to so many keys where its figures must be joined by shuffle
 
 
 def word_count(text: Column | str) -> Column:
@@ -67,11 +69,13 @@ def pareto_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: flo
     targets = source_targets(per_source.select("source", "source_size"), weights, share, most)
     rates = settle(targets.join(per_source.select(F.col("source").alias("name"), "liked_size"),
                                 F.col("source").eqNullSafe(F.col("name"))).drop("name"))
+    row_bytes = F.coalesce(F.octet_length(F.col("source").cast("string")), F.lit(0)) + 64
+    few = (rates.agg(F.sum(row_bytes)).first()[0] or 0) <= SOURCE_BYTES
 
     expected = F.least(F.lit(float(most)), F.col("liked") * F.col("target") / F.col("liked_size"))
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_code"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     odds = lambda p: p / (1 - p)
-    ranked = (_with(sized, rates).withColumn("expected", F.when(F.col("size") > 0, expected).otherwise(0.0))
+    ranked = (_with(sized, rates, few).withColumn("expected", F.when(F.col("size") > 0, expected).otherwise(0.0))
               .withColumn("certain", F.floor(F.col("expected") + 1e-9))
               .withColumn("chance", F.greatest(F.col("expected") - F.col("certain"), F.lit(0.0)))
               .withColumn("odds", F.when(F.col("chance") > 1e-9, odds(uniform) / odds(F.col("chance"))))
@@ -85,34 +89,39 @@ def pareto_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: flo
     width = 1.0
     for _ in range(_STEPS):
         width /= SLICES
-        inside = (_with(ranked.where("rank is not null").select("source", "size", "rank"), cut)
+        inside = (_with(ranked.where("rank is not null").select("source", "size", "rank"), cut, few)
                   .withColumn("slice", F.floor((F.col("rank") - F.col("low")) / width)).where(F.col("slice").between(0, SLICES - 1)))
         sums = inside.groupBy("source", "slice").agg(F.sum("size").alias("words"))
         running = sums.withColumn("before", F.sum("words").over(Window.partitionBy("source").orderBy("slice")) - F.col("words"))
-        reached = (_with(running, cut).where(F.col("before") <= F.greatest("left", F.lit(0.0))).groupBy("source")
+        reached = (_with(running, cut, few).where(F.col("before") <= F.greatest("left", F.lit(0.0))).groupBy("source")
                    .agg(F.max(F.struct("slice", "before")).alias("at")).select(F.col("source").alias("name"), "at"))
         cut = settle(cut.join(reached, F.col("source").eqNullSafe(F.col("name")), "left").select(
             "source", (F.col("low") + F.coalesce("at.slice", F.lit(0)) * width).alias("low"),
             (F.col("left") - F.coalesce("at.before", F.lit(0))).alias("left")))
     # The document at the cut is taken if that brings the source nearer to its target.
-    last = (_with(ranked.where("rank is not null").select("source", "size", "rank"), cut)
+    last = (_with(ranked.where("rank is not null").select("source", "size", "rank"), cut, few)
             .where((F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("low") + width))
             .groupBy("source").agg(F.sum("size").alias("words")).select(F.col("source").alias("name"), "words"))
     cut = cut.join(last, F.col("source").eqNullSafe(F.col("name")), "left").select(
         "source", F.when(F.coalesce("words", F.lit(0)) <= 2 * F.col("left"), F.col("low") + width).otherwise(F.col("low")).alias("cut"))
     extra = F.when(F.col("rank") < F.col("cut"), 1).otherwise(0)
-    return _with(ranked, rates.join(cut.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")).select(
+    return _with(ranked, rates.join(cut.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name"), few).select(
         "doc_id", "text_code", "source", "size", "source_size", "target", (F.col("certain") + extra).cast("long").alias("copies"))
 
 
-def _with(rows: DataFrame, per_source: DataFrame) -> DataFrame:
+def _with(rows: DataFrame, per_source: DataFrame, few: bool) -> DataFrame:
     """``rows`` with the columns that ``per_source`` holds for their source, null included.
 
-    Sources are few beside documents; Spark broadcasts them if they measure small and else splits the rows of
-    a large source over several tasks.
+    ``few``: whether the sources fit in every task. If not, each source is joined in parts, so that a large
+    one is spread over many tasks.
     """
     named = per_source.withColumnRenamed("source", "_source")
-    return rows.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    if few:
+        return rows.join(F.broadcast(named), same).drop("_source")
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(_PARTS)))
+    copied = named.withColumn("_other_part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+    return dealt.join(copied, same & (F.col("_part") == F.col("_other_part"))).drop("_source", "_part", "_other_part")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

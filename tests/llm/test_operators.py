@@ -129,6 +129,13 @@ def test_mixture_meets_its_targets(spark):
     assert mixture.pareto_mix(documents(spark, [])).count() == 0
 
 
+def test_mixture_is_the_same_when_sources_are_joined_by_shuffle(spark, monkeypatch):
+    docs = documents(spark, [(i, "word " * (i % 7), None if i % 5 == 0 else "abc"[i % 3]) for i in range(300)])
+    sent = sorted(mixture.pareto_mix(docs).collect(), key=lambda row: row["doc_id"])
+    monkeypatch.setattr(mixture, "SOURCE_BYTES", 0)
+    assert sorted(mixture.pareto_mix(docs).collect(), key=lambda row: row["doc_id"]) == sent
+
+
 def test_toxicity_is_learnt_from_positives_and_unlabelled_text(spark):
     toxic = lambda i: i % 8 == 0
     rows = [(i, made_up_text(i, 60) + (" zounds zoundly " * 2 if toxic(i) else ""), "s") for i in range(480)] + [(900, None, "s"), (901, "", "s")]
