@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sifter.functions.text import normalize_label
 from sifter.operators.matching import contains_join
-from sifter.operators.relational import bounded_broadcast, earliest_per_key, latest_per_key
+from sifter.operators.relational import bounded_broadcast, earliest_per_key, latest_per_key, materialize
 from sifter.session import output_path
 from sifter.sources.tables import read_table
 
@@ -89,36 +89,13 @@ def basket_flags(spark: SparkSession, root: str, vitamin_d_limit: float = 100.0,
                     (~F.col("conflict") & ~F.col("vitamin_d_excess") & ~F.col("calcium_excess")).alias("safe"))
 
 
-def _rule_key_order(key):
-    return (0, int(key), key) if str(key).isdigit() else (1, 0, key)
-
-
-# Most intake rules written into the plan as one CASE expression.
-INLINE_RULE_LIMIT = 10_000
-
-
-def intake_slot_table(items: DataFrame, rules: DataFrame, max_inline_rules: int = INLINE_RULE_LIMIT) -> DataFrame:
+def intake_slot_table(items: DataFrame, rules: DataFrame) -> DataFrame:
     """Suggested time of day per item: the first rule with a term inside the ingredient.
 
     Rules are ordered by key (numeric keys by value, before other keys) and then
-    by position. A rule table up to ``max_inline_rules`` rows becomes one CASE
-    expression (no join at all); a larger one is matched by ``contains_join``
-    on the distinct ingredients, and the first matching rule is kept per
-    ingredient with a partial ``min_by`` aggregate.
+    by position. Each distinct ingredient is matched once, and its slot is then
+    looked up for the items, of which many share an ingredient.
     """
-    rows = rules.limit(max_inline_rules + 1).collect()
-    if len(rows) > max_inline_rules:
-        return _intake_slots_by_join(items, rules)
-    ordered = sorted(rows, key=lambda r: (_rule_key_order(r["rule_key"]), r["position"]))
-    slot = None
-    for r in ordered:
-        cond = F.coalesce(F.col("ingredient").contains(r["term"]), F.lit(False))
-        slot = F.when(cond, F.lit(r["label"])) if slot is None else slot.when(cond, F.lit(r["label"]))
-    slot = F.lit(DEFAULT_SLOT) if slot is None else slot.otherwise(F.lit(DEFAULT_SLOT))
-    return items.select("user_id", "name", "ingredient", slot.alias("slot"))
-
-
-def _intake_slots_by_join(items: DataFrame, rules: DataFrame) -> DataFrame:
     numeric = F.col("rule_key").rlike("^[0-9]+$")
     order = F.struct(F.when(numeric, 0).otherwise(1).alias("a"),
                      F.when(numeric, F.col("rule_key").cast("decimal(38,0)")).alias("b"),
@@ -126,8 +103,8 @@ def _intake_slots_by_join(items: DataFrame, rules: DataFrame) -> DataFrame:
     ingredients = items.select("ingredient").where(F.col("ingredient").isNotNull()).distinct()
     matched = contains_join(ingredients, "ingredient", rules.select("rule_key", "position", "term", "label"),
                             "term", case_sensitive=True)
-    first = matched.groupBy("ingredient").agg(F.min_by("label", order).alias("_slot"))
-    return (items.join(first, "ingredient", "left")
+    first = materialize(matched.groupBy("ingredient").agg(F.min_by("label", order).alias("_slot")))
+    return (items.join(bounded_broadcast(first), "ingredient", "left")
             .select("user_id", "name", "ingredient", F.coalesce("_slot", F.lit(DEFAULT_SLOT)).alias("slot")))
 
 

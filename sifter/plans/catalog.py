@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sifter.functions.text import normalize_label
 from sifter.operators import stats
 from sifter.operators.matching import contains_join
-from sifter.operators.relational import (bounded_broadcast, latest_per_key, top_n,
+from sifter.operators.relational import (bounded_broadcast, latest_per_key, materialize, top_n,
                                          top_n_per_group, with_share)
 from sifter.operators.textstats import tfidf_ranking
 from sifter.sources.tables import read_table
@@ -327,24 +327,6 @@ def first_distinct_names(spark: SparkSession, root: str, pattern: str = "calcium
 READING_ORDER = ("sbp", "glucose", "alt")
 
 
-# Largest rule table inlined into the plan as literals; larger ones are joined.
-RULE_INLINE_LIMIT = 10_000
-
-
-def _rule_lists(rules: DataFrame, limit: int = RULE_INLINE_LIMIT) -> dict[str, dict] | None:
-    """Rule table rows as {rule_key: {"terms": [...], "label": ...}} (terms by position),
-    or ``None`` when the table has more than ``limit`` rows (checked by reading at
-    most ``limit + 1`` of them)."""
-    rows = rules.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    out: dict[str, dict] = {}
-    for r in sorted(rows, key=lambda r: (r["rule_key"], r["position"])):
-        entry = out.setdefault(r["rule_key"], {"terms": [], "label": r["label"]})
-        entry["terms"].append(r["term"])
-    return out
-
-
 def _rule_arrays(rules: DataFrame) -> DataFrame:
     """One row per rule key: the label of its first term and its terms in position order."""
     return rules.groupBy("rule_key").agg(
@@ -353,43 +335,18 @@ def _rule_arrays(rules: DataFrame) -> DataFrame:
         "rule_key", "label", F.col("_t.term").alias("terms"))
 
 
-def checkup_ingredient_table(checkups: DataFrame, reading_rules: DataFrame, sport_rules: DataFrame,
-                             inline_limit: int = RULE_INLINE_LIMIT) -> DataFrame:
+def checkup_ingredient_table(checkups: DataFrame, reading_rules: DataFrame, sport_rules: DataFrame) -> DataFrame:
     """Per user, the latest check-up's flagged readings and the ingredients they call for.
 
     A reading is flagged when it reaches its rule's threshold (the rule label);
     ingredients are the flagged readings' terms in reading order, then the
-    sport's terms, without repeats. Rule tables up to ``inline_limit`` rows
-    become literals in one projection; larger ones are joined.
+    sport's terms, without repeats.
     """
     latest = latest_per_key(checkups, ["user_id"], ["taken_at", "checkup_id"],
                             ["checkup_id", "sbp", "glucose", "alt", "sport"])
     reading_rules = reading_rules.where(F.col("rule_key").isin(*READING_ORDER))
-    readings = _rule_lists(reading_rules, inline_limit)
-    sports = _rule_lists(sport_rules, inline_limit)
-    if readings is None or sports is None:
-        return _joined_checkup_ingredients(latest, reading_rules, sport_rules)
-    empty = F.array().cast("array<string>")
-    flags, parts = [], []
-    for key in READING_ORDER:
-        if key not in readings:
-            continue
-        hit = F.col(key) >= F.lit(int(readings[key]["label"]))
-        flags.append(F.when(hit, F.lit(key)))
-        parts.append(F.when(hit, F.array(*[F.lit(t) for t in readings[key]["terms"]])).otherwise(empty))
-    sport_map = (F.create_map(*[x for k, v in sports.items()
-                                for x in (F.lit(k), F.array(*[F.lit(t) for t in v["terms"]]))])
-                 if sports else F.create_map().cast("map<string,array<string>>"))
-    parts.append(F.coalesce(F.element_at(sport_map, normalize_label("sport")), empty))
-    flag_arr = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else empty
-    return latest.select("user_id", "checkup_id", flag_arr.alias("flags"),
-                         F.array_distinct(F.concat(*parts)).alias("ingredients"))
-
-
-def _joined_checkup_ingredients(latest: DataFrame, reading_rules: DataFrame, sport_rules: DataFrame) -> DataFrame:
-    """``checkup_ingredient_table`` for rule tables too large to inline, as joins."""
     empty = F.array().cast("array<string>")
-    # At most one row per reading key (three rows), so this side is broadcast.
+    # One row per reading: together no longer than the result row of a user with all readings flagged.
     reading = F.broadcast(_rule_arrays(reading_rules).select(
         F.col("rule_key").alias("_key"), F.col("label").cast("int").alias("_th"), F.col("terms").alias("_terms")))
     long = latest.select("user_id", F.inline(F.array(*[
@@ -427,8 +384,8 @@ def recommend_by_checkup(spark: SparkSession, root: str, k: int = 3, ingredients
     distinct_terms = wants.select(F.col("ingredient").alias("term")).distinct()
     foods = one_row_per_code(_catalog(spark, root)).select("code", "name")
     matches = names_containing(foods, distinct_terms).select(F.col("term").alias("ingredient"), "code", "name")
-    firsts = top_n_per_group(matches, ["ingredient"], [F.col("code").asc()], k, "_f")
-    picks = wants.join(firsts, "ingredient")
+    firsts = materialize(top_n_per_group(matches, ["ingredient"], [F.col("code").asc()], k, "_f"))
+    picks = wants.join(bounded_broadcast(firsts), "ingredient")  # a few ingredients are wanted by most users
     best = picks.groupBy("user_id", "code").agg(
         F.min(F.struct("_i", "_f", "name", "ingredient")).alias("_b"))
     ranked = top_n_per_group(best, ["user_id"], [F.col("_b._i").asc(), F.col("_b._f").asc()], k)

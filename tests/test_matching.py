@@ -46,7 +46,7 @@ def test_substring_path_has_no_pairs_product(spark):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
-def test_intake_slots_join_path_equals_inline_path(spark):
+def test_intake_slots_follow_the_first_matching_rule(spark):
     items = spark.createDataFrame(
         [("u1", "A", "vitamin D3"), ("u1", "B", "iron"), ("u2", "C", None), ("u2", "D", "magnesium citrate"),
          ("u3", "E", "Iron"), ("u3", "F", "fish oil omega")],
@@ -56,9 +56,8 @@ def test_intake_slots_join_path_equals_inline_path(spark):
         [("10", 1, "iron", "morning"), ("2", 1, "magnesium", "bedtime"), ("2", 2, "iron", "evening"),
          ("x", 1, "omega", "with a meal"), ("1", 1, "vitamin", "after breakfast"), ("1", 2, None, "never")],
         "rule_key string, position int, term string, label string")
-    inline = {tuple(r) for r in intake_slot_table(items, rules).collect()}
-    joined = {tuple(r) for r in intake_slot_table(items, rules, max_inline_rules=0).collect()}
-    assert inline == joined
-    slots = {r[1]: r[3] for r in inline}
+    rows = intake_slot_table(items, rules).collect()
+    assert len(rows) == 6
+    slots = {r["name"]: r["slot"] for r in rows}
     assert slots == {"A": "after breakfast", "B": "evening", "C": "after a meal", "D": "bedtime",
                      "E": "after a meal", "F": "with a meal"}

@@ -47,15 +47,6 @@ def test_matches_reference_sql(spark, roots, name, job, query):
         assert_same_rows(df.collect(), want.fetchall(), df.columns, f"{name} @ {root}")
 
 
-def test_checkup_ingredients_joined_rules_match_reference_sql(spark, roots):
-    """Rule tables too large to inline are joined; the result is the same."""
-    from sifter.sources.tables import read_table
-    for root in roots:
-        rules = read_table(spark, root, "rule_terms")
-        df = catalog.checkup_ingredient_table(
-            read_table(spark, root, "health_checkups"),
-            rules.where("rule_set = 'checkup_reading'"), rules.where("rule_set = 'checkup_sport'"),
-            inline_limit=0)
-        want = duck_for(root).execute(sql.CHECKUP_INGREDIENTS_SQL)
-        assert df.columns == [d[0] for d in want.description]
-        assert_same_rows(df.collect(), want.fetchall(), df.columns, f"joined checkup rules @ {root}")
+def test_foods_for_checkups_are_joined_without_shuffling_users_by_ingredient(spark, roots):
+    plan = catalog.recommend_by_checkup(spark, roots[0])._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(ingredient" not in plan
