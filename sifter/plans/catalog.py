@@ -376,12 +376,13 @@ def checkup_ingredients(spark: SparkSession, root: str) -> DataFrame:
 def recommend_by_checkup(spark: SparkSession, root: str, k: int = 3, ingredients_used: int = 3) -> DataFrame:
     """Per user, ``k`` foods supplying the first ingredients of the latest check-up.
 
-    Each distinct ingredient is matched against the catalog once (its first
-    ``k`` foods by code); users are then joined to those short lists.
+    Each ingredient that the rules name is matched against the catalog once (its
+    first ``k`` foods by code); users are then joined to those short lists.
     """
     wants = (_checkup_ingredients(spark, root)
              .select("user_id", F.posexplode(F.slice("ingredients", 1, ingredients_used)).alias("_i", "ingredient")))
-    distinct_terms = wants.select(F.col("ingredient").alias("term")).distinct()
+    rules = _rules(spark, root, "checkup_reading").unionByName(_rules(spark, root, "checkup_sport"))
+    distinct_terms = rules.select("term").distinct()
     foods = one_row_per_code(_catalog(spark, root)).select("code", "name")
     matches = names_containing(foods, distinct_terms).select(F.col("term").alias("ingredient"), "code", "name")
     firsts = materialize(top_n_per_group(matches, ["ingredient"], [F.col("code").asc()], k, "_f"))
