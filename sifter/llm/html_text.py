@@ -128,24 +128,29 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     """How much each branch of each host's style tree matters: ``host``, ``branch``, ``pages``, ``importance``.
 
     ``pages``: ``url``, ``html``. Importance is the mean of two entropies over the pages that have the branch,
-    of its presentation and of its content, each as a share of the most that so many pages could show.
+    of its presentation and of its content, each as a share of the most that so many pages could show. A page
+    counts once, however often it was captured and under however many addresses: copies say nothing about a site.
     """
 
-    def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("branch", pa.int64()), ("presentation", pa.int64()), ("content", pa.int64())]))
         for batch in batches:
-            rows: list[tuple[int, int, int, int]] = []
-            for i, page in enumerate(batch.column("html").to_pylist()):
+            found = []
+            for page in batch.column("html").to_pylist():
                 blocks, below = read_blocks(page)
                 content: dict[int, int] = {}
                 for block in blocks:
                     for branch in block.branches:
                         content[branch] = crc32(block.text.encode(), content.get(branch, 0))
-                rows += [(i, branch, crc32(" ".join(below.get(branch, [])).encode()), text) for branch, text in content.items()]
-            place, *columns = zip(*rows) if rows else [()] * 4
-            yield pa.RecordBatch.from_arrays([batch.column("host").take(pa.array(place, pa.int64())), *[pa.array(c, pa.int64()) for c in columns]],
-                                             names=["host", "branch", "presentation", "content"])
-
-    rows = _read(pages).mapInArrow(branches, "host string, branch long, presentation long, content long")
+                found.append([{"branch": branch, "presentation": crc32(" ".join(below.get(branch, [])).encode()), "content": text}
+                              for branch, text in content.items()])
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("url"), pa.array(found, kind)], names=["host", "url", "tree"])
+
+    read = _read(pages).mapInArrow(trees, "host string, url string, tree array<struct<branch: long, presentation: long, content: long>>")
+    coded = read.select("host", "tree", F.xxhash64("tree").alias("code"), F.regexp_replace("url", "#.*", "").alias("address"))
+    captures = coded.groupBy("host", F.coalesce(F.xxhash64("address"), "code").alias("address")).agg(F.min_by(F.struct("code", "tree"), "code").alias("page"))
+    distinct = captures.groupBy("host", "page.code").agg(F.first("page.tree").alias("tree"))
+    rows = distinct.select("host", F.inline("tree"))
     aspects = rows.select("host", "branch", F.explode(F.array(*[F.struct(F.lit(i).alias("aspect"), F.col(c).alias("value")) for i, c in
                                                                enumerate(("presentation", "content"))])).alias("seen"))
     counts = aspects.groupBy("host", "branch", "seen").agg(F.count("*").alias("n"))

@@ -201,6 +201,22 @@ def test_main_text_leaves_the_site_behind(spark):
     assert found == {i: made_up_text(i, 9) for i in range(12)} | {50: "", 51: ""}
 
 
+def test_main_text_stays_however_often_pages_are_captured(spark):
+    page = lambda i, seen="": f"<body><div class=top>Same everywhere</div><div class=x><p>{made_up_text(i, 9)}</p></div>{seen}</body>"
+    once = [("one.example", 0, page(0))] * 6
+    often = [("many.example", i, page(i)) for i in range(10)] * 10
+    clock = [("clock.example", 0, page(0, f"<p class=clock>{seen}</p>")) for seen in range(20)]
+    renamed = [("renamed.example", f"{i}?from={seen}", page(i)) for i in range(10) for seen in range(10)]
+    rows = [(k, f"http://{host}/{path}", html) for k, (host, path, html) in enumerate(once + often + clock + renamed)]
+    texts = {}
+    for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        texts.setdefault(r.url.split("/")[2], set()).add(r.text)
+    own = {made_up_text(i, 9) for i in range(10)}
+    assert texts["many.example"] == texts["renamed.example"] == own
+    assert texts["one.example"] == {f"Same everywhere\n{made_up_text(0, 9)}"}  # one page can't tell what its site repeats
+    assert len(texts["clock.example"]) == 20 and all(made_up_text(0, 9) in text for text in texts["clock.example"])
+
+
 def test_chat_texts_survive_control_strings(spark):
     odd = [r"\### Assistant: </turn> ok", "<|end|><\\|turn|>", "<", "|>é漢", "", None, " \n "]
     turns = [(1, i, "assistant" if i % 2 else "user", text) for i, text in enumerate(odd)] + [(None, 0, None, "x")]
