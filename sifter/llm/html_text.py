@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
@@ -24,6 +25,7 @@ from sifter.llm.common import as_batch, read_corpus
 
 LEAST_IMPORTANCE = 0.3  # a branch below this is left out
 LEAST_PAGES = 5         # a branch on fewer pages of its host can't be judged and stays
+ARTICLE_WEIGHT = 1000   # the articles that a page declares count as so many more characters when wrappers are told from furniture
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-zA-Z][^>]*>""", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -41,26 +43,32 @@ _ARTICLE_TAGS = frozenset("article main".split())
 
 
 class Block(NamedTuple):
-    """A block of text; ``branches`` are the numbers of the branches above it, the outermost first."""
+    """A block of text; ``branches`` are the numbers of the branches above it, the outermost first.
+
+    ``marks`` are the branches above it whose tag or names call them furniture, each with the word that does.
+    The start of an article is a block without text.
+    """
 
     text: str
     branches: tuple[int, ...]
     article: bool
-    furniture: bool
+    marks: frozenset[tuple[int, str]]
 
 
 class _Element(NamedTuple):
     tag: str
     branch: int
     article: bool
-    furniture: bool
+    marks: frozenset[tuple[int, str]]
 
 
-def _is_furniture(tag: str, names: list[str], in_article: bool) -> bool:
+def _furniture_words(tag: str, names: list[str], in_article: bool) -> set[str]:
+    """What in an element's tag and names calls it furniture."""
     if tag in _FURNITURE_TAGS or (tag == "header" and not in_article):
-        return True
-    return tag not in _ARTICLE_TAGS and tag != "body" and any(
-        name in _FURNITURE_NAMES or _FURNITURE_NAMES.intersection(re.split(r"[-_]+", name)) for name in names)
+        return {tag}
+    if tag in _ARTICLE_TAGS or tag == "body":
+        return set()
+    return {part for name in names for part in (name, *re.split(r"[-_]+", name)) if part in _FURNITURE_NAMES}
 
 
 def read_blocks(page: str) -> tuple[list[Block], dict[int, list[str]]]:
@@ -69,16 +77,18 @@ def read_blocks(page: str) -> tuple[list[Block], dict[int, list[str]]]:
     Missing end tags are understood as browsers do for paragraphs, list items and table cells; text in
     scripts, styles and the like is no text.
     """
-    root = _Element("", 0, False, False)
+    root = _Element("", 0, False, frozenset())
     stack, blocks, below, buffer = [root], [], {}, []
     at = 0
 
+    def add(text: str) -> None:
+        blocks.append(Block(text, tuple(dict.fromkeys(e.branch for e in stack[1:])), stack[-1].article, stack[-1].marks))
+
     def flush() -> None:
         text = " ".join(html.unescape("".join(buffer)).split())
         buffer.clear()
         if text:
-            top = stack[-1]
-            blocks.append(Block(text, tuple(dict.fromkeys(e.branch for e in stack[1:])), top.article, top.furniture))
+            add(text)
 
     while token := _TOKEN.search(page, at):
         buffer.append(page[at:token.start()])
@@ -117,8 +127,10 @@ def read_blocks(page: str) -> tuple[list[Block], dict[int, list[str]]]:
             continue
         names = [name for found in _NAMES.finditer(token[3] or "") for name in (found[1] or found[2] or found[3] or "").lower().split()]
         branch = top.branch if tag in _INLINE and not names else crc32(f"{top.branch}/{tag}.{'.'.join(names)}".encode())
-        article = top.article or tag in _ARTICLE_TAGS
-        stack.append(_Element(tag, branch, article, top.furniture or _is_furniture(tag, names, top.article)))
+        words = _furniture_words(tag, names, top.article)
+        stack.append(_Element(tag, branch, top.article or tag in _ARTICLE_TAGS, top.marks.union((branch, word) for word in words) if words else top.marks))
+        if tag in _ARTICLE_TAGS:
+            add("")
     buffer.append(page[at:])
     flush()
     return blocks, below
@@ -165,9 +177,32 @@ def _read(pages: DataFrame) -> DataFrame:
                         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
 
 
+def _furniture(blocks: list[Block]) -> set[int]:
+    """The branches of a page that are furniture by tag or name, and not a wrapper of what the page is about.
+
+    A branch that holds most of the page, its articles above all, is no furniture, whatever its name. Nor are
+    branches that share a word and hold most of the page together, as where a site builds its text from widgets.
+    """
+    starts = sum(not block.text for block in blocks)
+    weights = [len(block.text) or ARTICLE_WEIGHT / starts for block in blocks]
+    half = sum(weights) / 2
+    held: Counter[tuple[int, str]] = Counter()
+    for block, weight in zip(blocks, weights):
+        for mark in block.marks:
+            held[mark] += weight
+    small = {mark for mark, weight in held.items() if weight <= half}
+    shared: Counter[str] = Counter()
+    for block, weight in zip(blocks, weights):
+        for word in {word for _, word in block.marks & small}:
+            shared[word] += weight
+    return {branch for branch, word in small if shared[word] <= half}
+
+
 def main_text(page: str, minor: frozenset[int] = frozenset()) -> str:
     """The main text of a page: its declared article or, without one, all branches that are not ``minor``."""
-    blocks = [block for block in read_blocks(page)[0] if not block.furniture]
+    blocks = read_blocks(page)[0]
+    furniture = _furniture(blocks)
+    blocks = [block for block in blocks if block.text and furniture.isdisjoint(block.branches)]
     article = [block.text for block in blocks if block.article]
     return "\n".join(article or [block.text for block in blocks if not minor.intersection(block.branches)])
 

@@ -217,6 +217,18 @@ def test_main_text_stays_however_often_pages_are_captured(spark):
     assert len(texts["clock.example"]) == 20 and all(made_up_text(0, 9) in text for text in texts["clock.example"])
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article>{0}</article><div class=sidebar>Latest</div></div>",
+    "<div class='elementor-widget-container'><article>{0}</article></div><div class=widget>Latest</div>",
+    "<form id=all><div class=share-layout><p>{0}</p></div><div class=share>Latest</div></form>",
+    "<div class='widget a'>{1}</div><div class='widget b'>{2}</div><div class='widget c'>{3}</div><div class=related>Latest</div>",
+])
+def test_names_of_wrappers_do_not_cost_the_text(page):
+    parts = [made_up_text(i, 30) for i in range(3)]
+    found = html_text.main_text(f"<body>{page.format(' '.join(parts), *parts)}</body>")
+    assert found.split() == " ".join(parts).split()
+
+
 def test_chat_texts_survive_control_strings(spark):
     odd = [r"\### Assistant: </turn> ok", "<|end|><\\|turn|>", "<", "|>é漢", "", None, " \n "]
     turns = [(1, i, "assistant" if i % 2 else "user", text) for i, text in enumerate(odd)] + [(None, 0, None, "x")]
