@@ -4,8 +4,9 @@ Pages of one host are laid over each other: branches with the same path of tags
 classes are one branch of the site's style tree. A branch matters as far as its
 presentation (the tags below it) and its content differ from page to page, measured by
 entropy: what looks and reads alike everywhere is furniture. Each page then loses the
-branches that matter little on its site. What a page itself declares, by tag or class,
-to be its article or to be a menu, notice or advert, decides before any statistics.
+branches that matter little on its site. What the page itself declares is further
+evidence: text beside an article matters less, the more of the page the article holds,
+and small branches that are called a menu, notice or advert go.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from hashlib import blake2b
+from types import MappingProxyType
 from typing import NamedTuple
 from zlib import crc32
 
@@ -141,27 +144,32 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
 
     ``pages``: ``url``, ``html``. Importance is the mean of two entropies over the pages that have the branch,
     of its presentation and of its content, each as a share of the most that so many pages could show. A page
-    counts once, however often it was captured and under however many addresses: copies say nothing about a site.
+    counts once, however often it was captured and under however many addresses, even if its adverts changed:
+    copies say nothing about a site.
     """
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("branch", pa.int64()), ("presentation", pa.int64()), ("content", pa.int64())]))
         for batch in batches:
-            found = []
+            found, codes = [], []
             for page in batch.column("html").to_pylist():
                 blocks, below = read_blocks(page)
                 content: dict[int, int] = {}
                 for block in blocks:
                     for branch in block.branches:
                         content[branch] = crc32(block.text.encode(), content.get(branch, 0))
+                own = "\n".join(block.text for block in _without_furniture(blocks))
+                codes.append(int.from_bytes(blake2b(own.encode(errors="replace"), digest_size=8).digest(), "big", signed=True))
                 found.append([{"branch": branch, "presentation": crc32(" ".join(below.get(branch, [])).encode()), "content": text}
                               for branch, text in content.items()])
-            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("url"), pa.array(found, kind)], names=["host", "url", "tree"])
-
-    read = _read(pages).mapInArrow(trees, "host string, url string, tree array<struct<branch: long, presentation: long, content: long>>")
-    coded = read.select("host", "tree", F.xxhash64("tree").alias("code"), F.regexp_replace("url", "#.*", "").alias("address"))
-    captures = coded.groupBy("host", F.coalesce(F.xxhash64("address"), "code").alias("address")).agg(F.min_by(F.struct("code", "tree"), "code").alias("page"))
-    distinct = captures.groupBy("host", "page.code").agg(F.first("page.tree").alias("tree"))
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("url"), pa.array(codes, pa.int64()), pa.array(found, kind)],
+                                             names=["host", "url", "code", "tree"])
+
+    read = _read(pages).mapInArrow(
+        trees, "host string, url string, code long, tree array<struct<branch: long, presentation: long, content: long>>")
+    address = F.when(F.col("url").isNull(), F.col("code")).otherwise(F.xxhash64(F.regexp_replace("url", "#.*", "")))
+    captures = read.groupBy("host", address.alias("address")).agg(F.min(F.struct("code", "tree")).alias("page"))
+    distinct = captures.groupBy("host", "page.code").agg(F.min("page.tree").alias("tree"))
     rows = distinct.select("host", F.inline("tree"))
     aspects = rows.select("host", "branch", F.explode(F.array(*[F.struct(F.lit(i).alias("aspect"), F.col(c).alias("value")) for i, c in
                                                                enumerate(("presentation", "content"))])).alias("seen"))
@@ -198,13 +206,21 @@ def _furniture(blocks: list[Block]) -> set[int]:
     return {branch for branch, word in small if shared[word] <= half}
 
 
-def main_text(page: str, minor: frozenset[int] = frozenset()) -> str:
-    """The main text of a page: its declared article or, without one, all branches that are not ``minor``."""
-    blocks = read_blocks(page)[0]
+def _without_furniture(blocks: list[Block]) -> list[Block]:
     furniture = _furniture(blocks)
-    blocks = [block for block in blocks if block.text and furniture.isdisjoint(block.branches)]
-    article = [block.text for block in blocks if block.article]
-    return "\n".join(article or [block.text for block in blocks if not minor.intersection(block.branches)])
+    return [block for block in blocks if block.text and furniture.isdisjoint(block.branches)]
+
+
+def main_text(page: str, importance: Mapping[int, float] = MappingProxyType({})) -> str:
+    """The main text of a page: its blocks of text that matter, by the ``importance`` of their branches on the site.
+
+    A branch without a known importance counts as important.
+    """
+    blocks = _without_furniture(read_blocks(page)[0])
+    inside = sum(len(block.text) for block in blocks if block.article) / max(1, sum(len(block.text) for block in blocks))
+    beside = 1 - inside / 2
+    return "\n".join(block.text for block in blocks if
+                     min(importance.get(branch, 1.0) for branch in (*block.branches, 0)) * (1 if block.article else beside) >= LEAST_IMPORTANCE)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -214,18 +230,22 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     one per line, with white space folded and character references decoded. Null, empty and textless pages
     give an empty text; pages without a host share one site; repeated rows stay.
     """
-    minor = (site_style_tree(pages).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
-             .groupBy("host").agg(F.collect_set("branch").alias("minor")))  # few: a site's templates, not its pages
+    judged = site_style_tree(pages).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < 2 * LEAST_IMPORTANCE))  # others always stay
+    sites = judged.groupBy("host").agg(F.collect_list(F.struct("branch", "importance")).alias("site"))  # few: a site's templates, not its pages
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
         for batch in batches:
-            found = [main_text(page, frozenset(minor or ())) for page, minor in
-                     zip(batch.column("html").to_pylist(), batch.column("minor").to_pylist())]
+            known: dict[str, dict[int, float]] = {}
+            found = []
+            for page, host, site in zip(batch.column("html").to_pylist(), batch.column("host").to_pylist(), batch.column("site")):
+                if host not in known:
+                    known[host] = {own["branch"]: own["importance"] for own in site.as_py() or ()}
+                found.append(main_text(page, known[host]))
             yield as_batch({"page_id": batch.column("page_id"), "url": batch.column("url").cast(pa.string()), "text": found,
                             "n_chars": [len(text) for text in found]}, schema)
 
-    return (_read(pages).join(minor, "host", "left").select("page_id", "url", "html", "minor")
+    return (_read(pages).join(sites, "host", "left").select("page_id", "url", "host", "html", "site")
             .mapInArrow(texts, "page_id long, url string, text string, n_chars long"))
 
 

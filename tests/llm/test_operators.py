@@ -229,6 +229,22 @@ def test_names_of_wrappers_do_not_cost_the_text(page):
     assert found.split() == " ".join(parts).split()
 
 
+def test_article_tags_are_evidence_beside_the_style_tree(spark):
+    teasers = "<div class=x><p>{0}</p><p>{1}</p></div><article>{2}</article>"
+    legal = "<article><p>{0}</p><p>{1}</p><div class=legal>Same everywhere</div></article><div class=date>{2}</div>"
+    copied = "<div class=ad>{3}</div><article><p>{0}</p></article>"
+    rows, own = [], {}
+    for i in range(12):
+        parts = [made_up_text(10 * i + k, size) for k, size in enumerate((40, 40, 5))]
+        same = made_up_text(0, 40) if i else parts[1]
+        for host, page, text in (("teasers", teasers.format(*parts), "\n".join(parts)), ("legal", legal.format(*parts), "\n".join(parts[:2])),
+                                 ("copied", copied.format(same, *parts), same)):
+            own[len(rows)] = text
+            rows.append((len(rows), f"http://{host}.example/{i}", f"<body>{page}</body>"))
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == own
+
+
 def test_chat_texts_survive_control_strings(spark):
     odd = [r"\### Assistant: </turn> ok", "<|end|><\\|turn|>", "<", "|>é漢", "", None, " \n "]
     turns = [(1, i, "assistant" if i % 2 else "user", text) for i, text in enumerate(odd)] + [(None, 0, None, "x")]
