@@ -21,8 +21,8 @@ from sifter.llm.common import as_batch, fold, keep_texts, read_corpus
 from sifter.llm.words import chunks, utf8
 
 BUCKETS = 1 << 16        # n-grams are counted by a hash of so many values
-MOST_DOCUMENTS = 20_000  # labelled documents that are learnt from
-MOST_BYTES = 200_000     # a document longer than this is not learnt from (it is identified like any other)
+MOST_DOCUMENTS = 5_000   # about so many labelled documents of each language are learnt from; of a rarer one, all
+MOST_LETTERS = 200_000   # a longer document is learnt from up to here (it is identified as a whole)
 UNKNOWN = "und"
 
 _FOLDED = np.arange(256, dtype=np.uint32)
@@ -91,11 +91,15 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, in_training: Column) -> LanguageModel:
-    """Learn n-gram frequencies from ``text`` and ``lang`` of the documents for which ``in_training`` holds."""
-    known = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).where(
-        in_training & F.col("lang").isNotNull() & F.octet_length("text").between(1, MOST_BYTES))
-    share = min(1.0, MOST_DOCUMENTS / max(docs.count(), 1))
-    drawn = known.where(F.pmod(F.xxhash64(F.lit(29), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("lang", "text")
+    """Learn n-gram frequencies from ``text`` and ``lang`` of the documents for which ``in_training`` holds.
+
+    Every language that any of them is labelled with is learnt, however rare it is and however many documents there are.
+    """
+    known = docs.where(in_training & F.col("lang").isNotNull() & (F.octet_length("text") > 0)).select(
+        "text", F.col("lang").cast("string").alias("lang"), F.pmod(F.xxhash64(F.lit(29), "doc_id", "text"), F.lit(1 << 30)).alias("draw"))
+    last = F.greatest(F.min("draw"), (F.lit(MOST_DOCUMENTS << 30) / F.count("*")).cast("long"))  # one document at least
+    drawn = (known.join(F.broadcast(known.groupBy("lang").agg(last.alias("last"))), "lang").where("draw <= last")
+             .select("lang", F.substring("text", 1, MOST_LETTERS).alias("text")))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

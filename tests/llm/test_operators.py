@@ -160,6 +160,20 @@ def test_language_mixtures(spark):
     assert {r.doc_id for r in language.keep_identified(docs, model).collect()} == {1, 2}
 
 
+def test_rare_languages_are_learnt_from_large_tables(spark, monkeypatch):
+    texts = {"xx": "abcdefgh", "yy": "mnopqrst", "zz": "ijkluvwx"}
+    rows = [(i, made_up_text(i, 50, texts[lang]), lang, "s", 0) for i, lang in enumerate(["xx"] * 300 + ["yy"] * 3)]
+    rows.append((400, made_up_text(400, 60_000, texts["zz"]), "zz", "s", 0))  # a language with one long document
+    unlabelled = spark.range(1000, 3_000_000).selectExpr("id", "'abc'", "string(null)", "'s'", "0L")
+    docs = spark.createDataFrame(rows, DOCS).union(unlabelled)
+    for most in (language.MOST_DOCUMENTS, 20):
+        monkeypatch.setattr(language, "MOST_DOCUMENTS", most)
+        model = language.train(docs, F.lit(True))
+        assert model.languages == ["xx", "yy", "zz"]
+        found = language.identify(pa.array([made_up_text(900, 40, letters) for letters in texts.values()]), model)
+        assert [int(own.argmax()) for own in found] == [0, 1, 2]
+
+
 def test_quality_by_compression(spark):
     text = lambda i: made_up_text(i, 80) if i % 3 else made_up_text(i, 80).replace(" ", "*** ")
     docs = documents(spark, [(i, text(i), "s") for i in range(300)] + [(900, None, "s")])
