@@ -25,6 +25,7 @@ MOST_UNLABELLED = 8_000  # unlabelled documents that are learnt from
 MOST_BYTES = 200_000     # a document longer than this is not learnt from (it is scored like any other)
 FEATURES = 1_024
 STEMS = (4, 5, 6)        # a word's first bytes stand for its stem
+HALF_WINDOW = 250        # words; a longer text is scored in windows of two halves, each half shared with the next window
 
 _SCORED = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("score", pa.float64()), ("predicted", pa.int32())])
 
@@ -43,21 +44,29 @@ def _density(count: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 class ToxicityModel:
-    """Weights of words and stems; a document's evidence is their sum, each by its density in the text."""
+    """Weights of words and stems; the evidence in a passage is their sum, each by its density there."""
 
     def __init__(self, codes: np.ndarray, weights: np.ndarray, bias: float):
         self.codes, self.weights, self.bias = codes, weights, bias
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The chance that each text is toxic; texts without a known word get that of no evidence."""
+        """The chance that each text is toxic, by its worst passage; texts without a known word get that of no evidence."""
         scores = np.zeros(len(texts))
         for first, sizes, codes, owner in _features(texts):
             if len(self.codes) and len(codes):
+                windows = np.maximum(-(-sizes // HALF_WINDOW) - 1, 1)
+                begin = np.cumsum(windows) - windows  # the number of each text's first window
+                length = np.repeat(np.minimum(sizes, 2 * HALF_WINDOW), windows)  # also of a text's last window, which may hold less
                 at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-                hit = self.codes[at] == codes
-                pairs, count = np.unique(owner[hit] * len(self.codes) + at[hit], return_counts=True)
-                text, word = pairs // len(self.codes), pairs % len(self.codes)
-                scores[first:first + len(sizes)] = np.bincount(text, self.weights[word] * _density(count, sizes[text]), len(sizes))
+                hit = np.flatnonzero(self.codes[at] == codes)
+                text, word = owner[hit], at[hit]
+                half = (hit % sizes.sum() - (np.cumsum(sizes) - sizes)[text]) // HALF_WINDOW
+                later, earlier = half < windows[text], half > 0  # the window that begins with this half, and the one that ends with it
+                window = np.concatenate([(begin[text] + half)[later], (begin[text] + half - 1)[earlier]])
+                pairs, count = np.unique(window * len(self.codes) + np.concatenate([word[later], word[earlier]]), return_counts=True)
+                window, word = pairs // len(self.codes), pairs % len(self.codes)
+                evidence = np.bincount(window, self.weights[word] * _density(count, length[window]), len(length))
+                scores[first:first + len(sizes)] = np.maximum.reduceat(evidence, begin)
         return 1 / (1 + np.exp(-np.clip(scores + self.bias, -30, 30)))
 
 

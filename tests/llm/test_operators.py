@@ -148,6 +148,17 @@ def test_toxicity_is_learnt_from_positives_and_unlabelled_text(spark):
     assert toxicity.train(docs, labels.where("toxic = 0"), F.lit(True)).score(pa.array(["zounds"]))[0] < 0.5
 
 
+def test_a_toxic_passage_shows_in_a_text_of_any_length():
+    insult = next(words_of(pa.array(["zounds"]), SPACED)).code
+    model = toxicity.ToxicityModel(insult, np.array([20.0]), -5.0)
+    harmless = made_up_text(1, 20_000).split()
+    texts = [None, "", "zounds " * 5 + " ".join(harmless[:195])]
+    for at in (0, 235, 9_990, 20_000):
+        texts += [" ".join([*harmless[:at], *["zounds"] * count, *harmless[at:]]) for count in (30, 1)]
+    assert (model.score(pa.array(texts)) >= 0.5).tolist() == [False, False, True] + [True, False] * 4
+    assert model.score(pa.array(texts[::-1])).tolist() == model.score(pa.array(texts)).tolist()[::-1]
+
+
 def test_language_mixtures(spark):
     texts = {"xx": "abcdefgh", "yy": "mnopqrst"}
     rows = [(i, made_up_text(i, 50, texts[lang]), lang, "s", 0) for i, lang in enumerate(["xx", "yy"] * 40)]
