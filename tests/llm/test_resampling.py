@@ -40,19 +40,15 @@ def by_hand(texts, target, percent=5, least_words=20):
 @pytest.fixture(scope="module")
 def texts():
     own = {i: made_up_text(i % 300, 5 + i % 60, "abcÀé") for i in range(700)}
-    return own | {900: None, 901: "", 902: "?!", 903: "İ ÀB Ab aB", 904: "long " * 300_000, -5: "A-b_c 1"}
+    return own | {900: None, 901: "", 902: "?!", 903: "İ ÀB Ab aB", 904: "long " * 300_000, 905: "x" * 70_000 + " y " + "z" * 300 + " é", -5: "A-b_c 1"}
 
 
-def test_draws_what_a_plain_version_draws(spark, texts, monkeypatch):
+def test_draws_what_a_plain_version_draws(spark, texts):
     target = [made_up_text(i, 30, "abé") for i in range(9)] + [None, ""]
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").withColumn("score", F.lit("clash")).repartition(7)
     items = spark.createDataFrame([(text,) for text in target], "text string")
-    for piece in (resampling.PIECE_WORDS, 1, 7):
-        monkeypatch.setattr(resampling, "PIECE_WORDS", piece)
-        small = docs if piece > 7 else docs.where("doc_id != 904")
-        drawn = resampling.draw_highest(resampling.importance_scores(small, items))
-        found = {r.doc_id: (r.n_features, r.weight, r.score, r["rank"]) for r in drawn.collect()}
-        assert found == by_hand({i: text for i, text in texts.items() if piece > 7 or i != 904}, target)
+    drawn = resampling.draw_highest(resampling.importance_scores(docs, items))
+    assert {r.doc_id: (r.n_features, r.weight, r.score, r["rank"]) for r in drawn.collect()} == by_hand(texts, target)
     documents = resampling.resample_documents(docs, items)
     assert documents.columns == docs.columns and documents.count() == sum(row[3] is not None for row in by_hand(texts, target).values())
 
