@@ -59,14 +59,28 @@ def _runs(batch: pa.RecordBatch) -> Iterator[_Run]:
         yield _Run(words.text, words.start, words.end, mix(words.code ^ own[words.first + text]), breaks[words.start] + text, words.first + text)
 
 
+def _longer_code(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The code of each phrase with a word behind it."""
+    return mix(phrase * _STEP + word)
+
+
 def _window_codes(words: np.ndarray, length: int) -> np.ndarray:
     """The code of the phrase of ``length`` words that begins at each word."""
     code = words[:max(len(words) - length + 1, 0)]
     for step in range(1, length):
-        code = mix(code * _STEP + words[step:step + len(code)])
+        code = _longer_code(code, words[step:step + len(code)])
     return code
 
 
+def _with_codes(counted: DataFrame) -> DataFrame:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, last = (np.asarray(batch.column(name)).view(np.uint64) for name in ("before", "last"))
+            yield batch.append_column("code", pa.array(_longer_code(before, last).view(np.int64)))
+
+    return counted.mapInArrow(coded, "before long, last long, n long, code long")
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """Every word of every language: ``lang``, ``phrase`` (the word), ``code`` and how often it occurs, ``n``."""
 
@@ -85,7 +99,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _extended(docs: DataFrame, phrases: np.ndarray, codes: np.ndarray, frequent: np.ndarray) -> DataFrame:
-    """Count phrases that are a word longer than ``phrases``: ``code``, ``before`` (the phrase but its last word), ``last``, ``n``.
+    """Count phrases that are a word longer than ``phrases``: ``before`` (the phrase but its last word), ``last``, ``n``.
 
     ``frequent`` filters what follows the first word; what it lets through by mistake is only counted in vain.
     """
@@ -96,10 +110,9 @@ def _extended(docs: DataFrame, phrases: np.ndarray, codes: np.ndarray, frequent:
         waiting: list[tuple[np.ndarray, ...]] = []
 
         def summed() -> pa.RecordBatch:
-            code, before, last = (np.concatenate(part) for part in zip(*waiting))
-            code, first, n = np.unique(code, return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (code, before[first], last[first], n)],
-                                              names=["code", "before", "last", "n"])
+            before, last = (np.concatenate(part) for part in zip(*waiting))
+            _, first, n = np.unique(_longer_code(before, last), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (before[first], last[first], n)], names=["before", "last", "n"])
 
         for batch in batches:
             for run in _runs(batch):
@@ -108,15 +121,14 @@ def _extended(docs: DataFrame, phrases: np.ndarray, codes: np.ndarray, frequent:
                 bit = window[1:] % np.uint64(FILTER_BITS)
                 starts = np.flatnonzero(within & (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1))
                 starts, phrase = match(trie, run.code, starts)
-                before, last = own[phrase], run.code[starts + trie.length]
-                waiting.append((mix(before * _STEP + last), before, last))
+                waiting.append((own[phrase], run.code[starts + trie.length]))
                 if sum(len(part[0]) for part in waiting) >= BUFFERED_WORDS:
                     yield summed()
                     waiting.clear()
         if waiting:
             yield summed()
 
-    return docs.mapInArrow(count, "code long, before long, last long, n long")
+    return docs.mapInArrow(count, "before long, last long, n long")
 
 
 def frequent_phrases(docs: DataFrame, words: DataFrame, most_words: int, least: int) -> DataFrame:
@@ -139,7 +151,7 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, most_words: int, least:
                 counts.append(_extended(docs, phrases, rows["code"].to_numpy(dtype=np.int64).view(np.uint64), frequent))
         if not counts:
             break
-        counted = reduce(DataFrame.union, counts).groupBy("code", "before", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        counted = _with_codes(reduce(DataFrame.union, counts).groupBy("before", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
         before = known.select(F.col("code").alias("before"), "lang", "phrase", "words")
         known = settle(counted.join(before, "before").join(single, "last")
                        .select("lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "code", "n",
