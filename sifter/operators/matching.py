@@ -1,13 +1,10 @@
 """Substring matching between a large text table and a table of terms.
 
-A row matches a term when its text contains the term literally. While the
-terms fit in a broadcast, every text is tested against every term in one pass
-(a broadcast nested-loop join, no shuffle). A larger term table is matched by
-an equi-join instead: each distinct text is cut into its substrings of exactly
-the lengths the terms have, and those substrings are joined to the terms on
-equality. That is exact, costs a number of rows proportional to the text
-length times the number of distinct term lengths, and never pairs every text
-with every term.
+A row matches a term when its text contains the term literally. Every term is listed
+under one of its character triples, the one that fewest other terms have (a shorter
+term under itself), and each distinct text looks up its own triples there by an equality
+join. Only the terms found that way are compared with the text, so no text meets
+every term, however many there are.
 """
 
 from __future__ import annotations
@@ -15,59 +12,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sifter.operators.relational import BROADCAST_ROW_LIMIT
-
-# Most distinct term lengths cut out of each text at once; a term table with
-# more (only possible with very long terms) cuts every length up to the longest.
-LENGTH_LIST_LIMIT = 4_096
+GRAM = 3
 
 
 def _folded(col: Column, case_sensitive: bool) -> Column:
     return col if case_sensitive else F.lower(col)
 
 
+def _grams(text: str, length: Column | int) -> Column:
+    """The different runs of ``length`` characters in a text column that holds at least so many."""
+    length = length if isinstance(length, Column) else F.lit(length)
+    starts = F.sequence(F.lit(1), F.length(text) - length + 1)
+    return F.array_distinct(F.transform(starts, lambda start: F.col(text).substr(start, length)))
+
+
+def _indexed(terms: DataFrame) -> DataFrame:
+    """Different terms (``_term``), each with the run of characters it is listed under (``_gram``)."""
+    grams = terms.select("_term", F.explode(_grams("_term", F.least(F.length("_term"), F.lit(GRAM)))).alias("_gram"))
+    shared = grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_n"))
+    return grams.join(shared, "_gram").groupBy("_term").agg(F.min(F.struct("_n", "_gram")).alias("_g")).select("_term", "_g._gram")
+
+
 def contains_join(texts: DataFrame, text_col: str, terms: DataFrame, term_col: str,
-                  case_sensitive: bool = False, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                  case_sensitive: bool = False) -> DataFrame:
     """Every (text row, term row) pair where the text contains the term.
 
     NULL texts and NULL terms match nothing; an empty term matches every text.
     Without ``case_sensitive`` both sides are lower-cased first. Output: all
     columns of ``texts`` followed by all columns of ``terms``.
     """
-    n_terms = terms.limit(max_broadcast_rows + 1).count()
-    if n_terms <= max_broadcast_rows:
-        t = F.broadcast(terms)
-        cond = _folded(texts[text_col], case_sensitive).contains(_folded(t[term_col], case_sensitive))
-        return texts.join(t, cond & texts[text_col].isNotNull() & t[term_col].isNotNull(), "inner")
-    return _contains_by_substrings(texts, text_col, terms, term_col, case_sensitive)
-
-
-def _contains_by_substrings(texts: DataFrame, text_col: str, terms: DataFrame, term_col: str,
-                            case_sensitive: bool) -> DataFrame:
-    keyed_terms = (terms.where(F.col(term_col).isNotNull())
-                   .withColumn("_key", _folded(F.col(term_col), case_sensitive)))
-    # One small aggregate: at most as many rows as the longest term has characters.
-    found = keyed_terms.select(F.length("_key").alias("k")).distinct().limit(LENGTH_LIST_LIMIT + 1).collect()
-    lengths = sorted(r["k"] for r in found)
-    if len(lengths) > LENGTH_LIST_LIMIT:
-        longest = keyed_terms.agg(F.max(F.length("_key"))).first()[0]
-        lengths = list(range(0, longest + 1))
-    # Distinct texts are cut once, however many rows share them.
-    distinct = (texts.where(F.col(text_col).isNotNull())
-                .select(_folded(F.col(text_col), case_sensitive).alias("_text")).distinct())
-    size = F.length("_text")
-    empty = F.array().cast("array<string>")
-    cuts = [F.when(size >= k, F.transform(F.sequence(F.lit(1), size - k + 1), _cut_of_length(k)))
-             .otherwise(empty) for k in lengths]
-    pieces = distinct.select("_text", F.explode(F.array_distinct(F.flatten(F.array(*cuts)))).alias("_key"))
-    # Equi-joins only: substrings to terms, then the (text, term) matches back to the rows.
-    matches = pieces.join(keyed_terms, "_key").drop("_key")
-    keyed_texts = texts.where(F.col(text_col).isNotNull()).withColumn(
-        "_text", _folded(F.col(text_col), case_sensitive))
+    keyed_texts = texts.where(F.col(text_col).isNotNull()).withColumn("_text", _folded(F.col(text_col), case_sensitive))
+    keyed_terms = terms.where(F.col(term_col).isNotNull()).withColumn("_term", _folded(F.col(term_col), case_sensitive))
+    index = _indexed(keyed_terms.select("_term").distinct())
+    # Texts are cut once, however many rows share them; an empty run leads to the empty term.
+    cuts = [F.when(F.length("_text") >= length, _grams("_text", length)).otherwise(F.array().cast("array<string>"))
+            for length in range(1, GRAM + 1)]
+    pieces = keyed_texts.select("_text").distinct().select(
+        "_text", F.explode(F.concat(F.array(F.lit("")), *cuts)).alias("_gram"))
+    found = pieces.join(index, "_gram").where(F.col("_text").contains(F.col("_term"))).select("_text", "_term")
+    matches = found.join(keyed_terms, "_term").drop("_term")
     pairs = keyed_texts.join(matches, "_text")
     return pairs.select(*[keyed_texts[c] for c in texts.columns], *[matches[c] for c in terms.columns])
-
-
-def _cut_of_length(k: int):
-    """The substring of ``_text`` of ``k`` characters starting at a given position."""
-    return lambda i: F.col("_text").substr(i, F.lit(k))

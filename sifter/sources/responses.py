@@ -155,9 +155,9 @@ def classify_registry_pages(responses: DataFrame, service: str = "C003") -> Data
     Malformed: the body is not a JSON object or lacks the service member.
     Otherwise ok exactly when the result code is the success code.
     """
-    keys = F.json_object_keys(F.col("body"))
-    parsed = F.from_json(F.col("body"), _registry_schema(service))[service]
-    malformed = keys.isNull() | ~F.array_contains(keys, service)
+    named = F.array_contains(F.json_object_keys(F.col("body")), service)
+    parsed = _parse_whole(F.col("body"), _registry_schema(service))[service]
+    malformed = ~is_json_object(F.col("body")) | ~F.coalesce(named, F.lit(False))
     code = F.when(~malformed, parsed["RESULT"]["CODE"])
     status = (F.when(malformed, F.lit("malformed"))
                .when(code == REGISTRY_OK_CODE, F.lit("ok")).otherwise(F.lit("error")))
@@ -186,20 +186,15 @@ def registry_filings(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- trend responses
 
-TREND_BODY_SCHEMA = T.StructType([
-    T.StructField("startDate", T.StringType()), T.StructField("endDate", T.StringType()),
-    T.StructField("timeUnit", T.StringType()),
-    T.StructField("results", T.ArrayType(T.StructType([
-        T.StructField("title", T.StringType()),
-        T.StructField("keywords", T.ArrayType(T.StringType())),
-        T.StructField("data", T.ArrayType(T.StructType([
-            T.StructField("period", T.StringType()), T.StructField("ratio", T.DoubleType())]))),
-    ]))),
-])
+# Results and their data points stay JSON text at first, so that an odd one costs no other.
+TREND_BODY_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(T.StringType()))])
+TREND_SERIES_SCHEMA = "title string, data array<string>"
+TREND_POINT_SCHEMA = "period string, ratio string"
 
 
 def _trend_results(body: Column) -> Column:
-    return F.from_json(body, TREND_BODY_SCHEMA)["results"]
+    """The results of a trend body as JSON texts, NULL when it has no results array."""
+    return _parse_whole(body, TREND_BODY_SCHEMA)["results"]
 
 
 def trend_rejects(responses: DataFrame) -> DataFrame:
@@ -219,31 +214,29 @@ def trend_points(responses: DataFrame) -> DataFrame:
     """One row per data point of every series; an empty series adds nothing.
 
     Each body is parsed once, inside the explode: a body without a results
-    array explodes to no rows.
+    array explodes to no rows. A result that is not an object keeps its place and has
+    no points; a point that is not one is a row without period and ratio. Ratios
+    written as text are read as numbers.
     """
-    series = responses.select("response_id", "kind", "category", "time_unit",
-                              F.posexplode(_trend_results(F.col("body"))).alias("_s", "_r"))
+    series = responses.select("response_id", "kind", "category", "time_unit", F.posexplode(F.transform(
+        _trend_results(F.col("body")), lambda result: F.from_json(result, TREND_SERIES_SCHEMA))).alias("_s", "_r"))
     points = series.select("response_id", "kind", "category", "time_unit",
                            (F.col("_s") + 1).cast("int").alias("series"),
                            F.col("_r")["title"].alias("title"),
-                           F.explode(F.col("_r")["data"]).alias("_d"))
+                           F.explode(F.transform(F.col("_r")["data"], lambda point: F.from_json(point, TREND_POINT_SCHEMA)))
+                           .alias("_d"))
     return points.select("response_id", "kind", "category", "time_unit", "series", "title",
                          F.try_to_date(F.col("_d")["period"], "yyyy-MM-dd").alias("period"),
-                         F.col("_d")["ratio"].alias("ratio"))
+                         F.col("_d")["ratio"].try_cast("double").alias("ratio"))
 
 
 # ---------------------------------------------------------------- model annotations
 
-ANNOTATION_BODY_SCHEMA = T.StructType([
-    T.StructField("sentiment_ratio", T.StructType([
-        T.StructField("positive", T.DoubleType()), T.StructField("negative", T.DoubleType()),
-        T.StructField("neutral", T.DoubleType())])),
-    T.StructField("keywords", T.ArrayType(T.StructType([
-        T.StructField("word", T.StringType()), T.StructField("weight", T.DoubleType())]))),
-    T.StructField("document_analyses", T.ArrayType(T.StructType([
-        T.StructField("id", T.LongType()), T.StructField("sentiment", T.StringType()),
-        T.StructField("summary", T.StringType())]))),
-])
+# Members and array elements stay JSON text at first, so that an odd one costs no other.
+ANNOTATION_BODY_SCHEMA = "sentiment_ratio string, keywords array<string>, document_analyses array<string>"
+RATIO_SCHEMA = "positive string, negative string, neutral string"
+KEYWORD_SCHEMA = "word string, weight string"
+LABEL_SCHEMA = "id string, sentiment string, summary string"
 
 # A Markdown code fence around the JSON: an opening line starting with three
 # backticks and a closing line of three backticks.
@@ -269,22 +262,23 @@ def annotation_batches(parsed: DataFrame) -> DataFrame:
 
     No ratio object reads as 0/0/100; a missing member reads as 0.
     """
-    ratio = F.col("_a")["sentiment_ratio"]
-    has = ratio.isNotNull()
+    ratio = F.from_json(F.col("_a")["sentiment_ratio"], RATIO_SCHEMA)
+    has = F.col("_a")["sentiment_ratio"].startswith("{")
+    member = lambda name, absent: F.when(has, F.coalesce(ratio[name].try_cast("double"), F.lit(0.0))).otherwise(F.lit(absent))
     return parsed.where("readable").select(
         "response_id", "search_response_id", "created_at",
-        F.when(has, F.coalesce(ratio["positive"], F.lit(0.0))).otherwise(F.lit(0.0)).alias("positive"),
-        F.when(has, F.coalesce(ratio["negative"], F.lit(0.0))).otherwise(F.lit(0.0)).alias("negative"),
-        F.when(has, F.coalesce(ratio["neutral"], F.lit(0.0))).otherwise(F.lit(100.0)).alias("neutral"),
+        member("positive", 0.0).alias("positive"), member("negative", 0.0).alias("negative"), member("neutral", 100.0).alias("neutral"),
         F.coalesce(F.array_size(F.col("_a")["keywords"]), F.lit(0)).cast("int").alias("keywords"),
         F.coalesce(F.array_size(F.col("_a")["document_analyses"]), F.lit(0)).cast("int").alias("documents"))
 
 
 def annotation_keywords(parsed: DataFrame) -> DataFrame:
-    """(response_id, word, weight) of readable responses."""
-    return (parsed.where("readable")
-            .select("response_id", F.explode(F.col("_a")["keywords"]).alias("_k"))
-            .select("response_id", F.col("_k")["word"].alias("word"), F.col("_k")["weight"].alias("weight")))
+    """(response_id, word, weight) of readable responses; a keyword given as a plain word has no weight."""
+    keywords = F.transform(F.col("_a")["keywords"], lambda text: F.struct(text.alias("text"), F.from_json(text, KEYWORD_SCHEMA).alias("parsed")))
+    plain = ~F.col("_k.text").rlike(r"^[{\[]")
+    return (parsed.where("readable").select("response_id", F.explode(keywords).alias("_k"))
+            .select("response_id", F.when(plain, F.col("_k.text")).otherwise(F.col("_k.parsed.word")).alias("word"),
+                    F.col("_k.parsed.weight").try_cast("double").alias("weight")))
 
 
 def annotation_labels(parsed: DataFrame) -> DataFrame:
@@ -295,10 +289,11 @@ def annotation_labels(parsed: DataFrame) -> DataFrame:
     """
     return (parsed.where("readable")
             .select("response_id", "search_response_id", "created_at",
-                    F.posexplode(F.col("_a")["document_analyses"]).alias("_p", "_d"))
+                    F.posexplode(F.transform(F.col("_a")["document_analyses"], lambda text: F.from_json(text, LABEL_SCHEMA)))
+                    .alias("_p", "_d"))
             .select("response_id", "search_response_id", "created_at",
                     (F.col("_p") + 1).cast("int").alias("place"),
-                    F.col("_d")["id"].alias("id"), F.col("_d")["sentiment"].alias("sentiment"),
+                    F.col("_d")["id"].try_cast("long").alias("id"), F.col("_d")["sentiment"].alias("sentiment"),
                     F.col("_d")["summary"].alias("summary")))
 
 

@@ -1,11 +1,11 @@
-"""Substring matching: the broadcast path and the substring equi-join path agree with
-a brute-force check, on hand-built rows that include NULLs, empty and repeated terms."""
+"""Substring matching agrees with a brute-force check, on hand-built rows that include
+NULLs, empty and repeated terms."""
 
 from __future__ import annotations
 
 import pytest
 
-from sifter.operators.matching import contains_join
+from sifter.operators.matching import _indexed, contains_join
 from sifter.plans.baskets import intake_slot_table
 
 TEXTS = [(1, "Vitamin C 500"), (2, "vitamin c+zinc"), (3, None), (4, ""), (5, "Omega-3 Fish Oil"),
@@ -27,25 +27,31 @@ def _brute(case_sensitive: bool) -> set:
 
 
 @pytest.mark.parametrize("case_sensitive", [False, True])
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_contains_join_matches_brute_force(spark, case_sensitive, broadcast_rows):
+def test_contains_join_matches_brute_force(spark, case_sensitive):
     texts = spark.createDataFrame(TEXTS, "id int, text string")
     terms = spark.createDataFrame(TERMS, "key string, term string")
-    got = contains_join(texts, "text", terms, "term", case_sensitive, max_broadcast_rows=broadcast_rows)
+    got = contains_join(texts, "text", terms, "term", case_sensitive)
     assert got.columns == ["id", "text", "key", "term"]
     rows = [tuple(r) for r in got.collect()]
     assert len(rows) == len(set(rows))
     assert set(rows) == _brute(case_sensitive)
 
 
-def test_substring_path_has_no_pairs_product(spark):
+def test_no_text_meets_every_term(spark):
     texts = spark.createDataFrame(TEXTS, "id int, text string")
     terms = spark.createDataFrame(TERMS, "key string, term string")
-    df = contains_join(texts, "text", terms, "term", max_broadcast_rows=0)
+    df = contains_join(texts, "text", terms, "term")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+def test_terms_are_listed_where_few_others_are(spark):
+    terms = spark.createDataFrame([(f"vitamin {x}",) for x in ("abc", "bcd", "cde")] + [("vi",), ("",)], "_term string")
+    index = {r["_term"]: r["_gram"] for r in _indexed(terms).collect()}
+    assert index.pop("vi") == "vi" and index.pop("") == ""
+    assert all(gram not in "vitamin " for gram in index.values()) and len(set(index.values())) == 3
+
+
 def test_intake_slots_follow_the_first_matching_rule(spark):
     items = spark.createDataFrame(
         [("u1", "A", "vitamin D3"), ("u1", "B", "iron"), ("u2", "C", None), ("u2", "D", "magnesium citrate"),

@@ -85,3 +85,40 @@ def test_trend_points_and_rejects(spark):
                        4: "body is not a JSON object"}
     points = sorted((r["series"], r["title"], str(r["period"]), r["ratio"]) for r in rs.trend_points(df).collect())
     assert points == [(1, "A", "2024-01-01", 50.5), (1, "A", "None", 1.0)]
+
+
+TRENDS = "response_id long, fetched_at timestamp, kind string, category string, time_unit string, body string"
+
+
+def test_odd_trend_elements_cost_no_other(spark):
+    good = '{"title":"A","data":[{"period":"2024-01-01","ratio":"1.5"},7,null,{"period":3,"ratio":2}]}'
+    bodies = ['{"results":[5,%s,{"title":"B","data":"x"},null,{"title":"C","data":[{"ratio":"x"}]}]}' % good,
+              '{"results":[%s]} stray' % good, '{"results":[%s]}}' % good]
+    df = spark.createDataFrame([(i, TS, "search", None, "date", body) for i, body in enumerate(bodies)], TRENDS)
+    points = sorted((r["response_id"], r["series"], r["title"], str(r["period"]), str(r["ratio"])) for r in rs.trend_points(df).collect())
+    assert points == [(0, 2, "A", "2024-01-01", "1.5"), (0, 2, "A", "None", "2.0"), (0, 2, "A", "None", "None"),
+                      (0, 2, "A", "None", "None"), (0, 5, "C", "None", "None")]
+    assert {r["response_id"]: r["reason"] for r in rs.trend_rejects(df).collect()} == dict.fromkeys((1, 2), "body is not a JSON object")
+
+
+def test_odd_annotation_elements_cost_no_other(spark):
+    bodies = ['{"sentiment_ratio":{"positive":"50","negative":12.5},"keywords":["omega",{"word":"iron","weight":"2"},null],'
+              '"document_analyses":[{"id":"0","sentiment":"positive"},"odd",{"id":2,"sentiment":"neutral"}]}',
+              '{"sentiment_ratio":7,"keywords":{"word":"x"},"document_analyses":[{"id":{"a":1},"sentiment":"negative"}]}',
+              '{"keywords":[]} stray']
+    parsed = rs.parse_annotation_bodies(spark.createDataFrame(
+        [(i, 9, TS, body) for i, body in enumerate(bodies)], "response_id long, search_response_id long, created_at timestamp, body string"))
+    assert sorted(tuple(r)[3:] for r in rs.annotation_batches(parsed).collect()) == [(0.0, 0.0, 100.0, 0, 1), (50.0, 12.5, 0.0, 3, 3)]
+    assert {(r["word"], r["weight"]) for r in rs.annotation_keywords(parsed).collect()} == {("omega", None), ("iron", 2.0), (None, None)}
+    assert sorted((r["response_id"], r["place"], r["id"], r["sentiment"]) for r in rs.annotation_labels(parsed).where("id is not null").collect()) == [
+        (0, 1, 0, "positive"), (0, 3, 2, "neutral")]
+    assert [r["response_id"] for r in rs.annotation_rejects(parsed).collect()] == [2]
+
+
+def test_registry_pages_with_stray_text_are_malformed(spark):
+    page = '{"C003":{"RESULT":{"CODE":"INFO-000"},"row":[{"PRDLST_NM":"omega"}]}}'
+    bodies = [page, page + " stray", page + "}", None, "[1]", '{"C004":{}}', '{"C003":5}']
+    pages = rs.classify_registry_pages(spark.createDataFrame(
+        [(i, TS, 1, body) for i, body in enumerate(bodies)], "response_id long, fetched_at timestamp, start_row long, body string"))
+    assert [(r["status"], r["rows"]) for r in pages.orderBy("response_id").collect()] == [("ok", 1)] + [("malformed", None)] * 5 + [("error", None)]
+    assert [r["response_id"] for r in rs.registry_filings(pages).collect()] == [0]
