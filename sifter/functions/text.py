@@ -14,8 +14,8 @@ from pyspark.sql.functions import pandas_udf
 TAG_PATTERN = r"<[^>\n]*>"
 # Tokens: maximal runs of Unicode letters, digits and underscore, two or more long.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
-# URL authority: after an optional scheme and '//', up to '/', '?' or '#'.
-AUTHORITY_PATTERN = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)"
+# URL authority: after the first '//', up to '/', '?' or '#'.
+AUTHORITY_PATTERN = r"//([^/?#]*)"
 # Leading and trailing Unicode white space.
 EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
 
@@ -45,6 +45,17 @@ def normalize_label(c: Column | str) -> Column:
     return F.lower(strip_space(c))
 
 
+@pandas_udf(T.StringType())
+def composed(s: pd.Series) -> pd.Series:
+    """Unicode composition (NFC): a base character and its marks become one character."""
+    return s.str.normalize("NFC")
+
+
+def comparable_name(c: Column | str) -> Column:
+    """A name as it compares: composed, lower-cased, white space runs as one space, none at the ends. NULL when nothing is left."""
+    return F.nullif(F.trim(F.regexp_replace(F.lower(composed(_col(c))), r"\p{IsWhite_Space}+", " ")), F.lit(""))
+
+
 def url_domain(c: Column | str) -> Column:
     """Publisher domain: the URL authority without one leading 'www.'.
 

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sifter.functions.text import normalize_label
+from sifter.operators.cooccurrence import association
 from sifter.operators.matching import contains_join
 from sifter.operators.relational import bounded_broadcast, earliest_per_key, latest_per_key, materialize
+from sifter.plans.catalog import one_row_per_code, recommend_by_checkup
 from sifter.session import output_path
 from sifter.sources.tables import read_table
 
@@ -159,3 +161,39 @@ def basket_safety_report(spark: SparkSession, root: str, vitamin_d_limit: float
                    "vitamin_d_excess", "calcium_excess", "conflict", "warnings", safe.alias("safe"))
      .write.mode("overwrite").parquet(f"{target}/report"))
     return spark.read.parquet(f"{target}/report")
+
+
+def ingredient_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Which ingredients users take together, and how much more often than by chance, to suggest what goes with a basket."""
+    pairs = association(_enriched(spark, root).select("user_id", "ingredient"), "user_id", "ingredient")
+    return pairs.select(F.col("item").alias("ingredient"), "other", F.col("groups").alias("users"), "support_pct", "confidence_pct", "lift")
+
+
+def with_food_added(recommended: DataFrame, foods: DataFrame, items: DataFrame, rules: DataFrame,
+                    vitamin_d_limit: float, calcium_limit: float) -> DataFrame:
+    """Judge each recommended food (``user_id``, ``rank``, ``code``, ``name``) together with the user's basket items.
+
+    Every recommendation gets a basket of its own, the user's items and the food, to which the rules for
+    baskets apply as they are. A food that is in the basket already adds nothing.
+    """
+    keyed = recommended.select(F.struct("user_id", "rank").alias("_key"), "user_id", "code", "name")
+    owned = items.select("user_id", "name").distinct().withColumn("_owned", F.lit(True))
+    keyed = materialize(keyed.join(owned, ["user_id", "name"], "left").withColumn("in_basket", F.col("_owned").isNotNull()).drop("_owned"))
+    own = keyed.select("_key", "user_id").join(items, "user_id").select(F.col("_key").alias("user_id"), "ingredient", *AMOUNTS)
+    added = keyed.where(~F.col("in_basket")).select("_key", "code").join(foods, "code").select(
+        F.col("_key").alias("user_id"), "ingredient", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in AMOUNTS])
+    baskets = materialize(own.unionByName(added))
+    totals = _totals_and_flags(baskets, vitamin_d_limit, calcium_limit)
+    fired = fired_rules(baskets, rules).select("user_id", "warnings")
+    safe = ~F.col("vitamin_d_excess") & ~F.col("calcium_excess") & ~F.col("conflict") & (F.size("warnings") == 0)
+    judged = totals.join(fired, "user_id").withColumnRenamed("user_id", "_key")
+    return keyed.drop("user_id").join(judged, "_key").select(
+        "_key.user_id", "_key.rank", "code", "name", "in_basket", "vitamin_d_total", "calcium_total", "conflict", "warnings",
+        safe.alias("safe"))
+
+
+def safe_recommendations(spark: SparkSession, root: str, vitamin_d_limit: float = 100.0, calcium_limit: float = 2500.0) -> DataFrame:
+    """For every food recommended from a user's check-up, whether adding it to the current basket stays safe."""
+    rules = read_table(spark, root, "rule_terms").where(F.col("rule_set") == "interaction")
+    foods = one_row_per_code(read_table(spark, root, "food_catalog")).select("code", "ingredient", *AMOUNTS)
+    return with_food_added(recommend_by_checkup(spark, root), foods, _enriched(spark, root), rules, vitamin_d_limit, calcium_limit)

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the basket jobs, used to cross-check them."""
 
+from sifter.plans.catalog_sql import RECOMMEND_BY_CHECKUP_SQL
+
 STATE_CTE = """
 ev AS (SELECT *, lower(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) AS o FROM basket_events),
 state AS (
@@ -73,3 +75,37 @@ SELECT t.user_id, items, vitamin_d_total, calcium_total, vitamin_c_total, vitami
        conflict, warnings,
        NOT vitamin_d_excess AND NOT calcium_excess AND NOT conflict AND len(warnings) = 0 AS safe
 FROM totals t JOIN interactions i ON i.user_id = t.user_id"""
+
+
+INGREDIENT_PAIRS_SQL = "WITH " + ITEMS_CTE + """,
+held AS (SELECT DISTINCT user_id, ingredient FROM items),
+sizes AS (SELECT ingredient, count(*) AS n FROM held GROUP BY ingredient)
+SELECT a.ingredient, b.ingredient AS other, count(*) AS users,
+       100.0e0 * count(*) / (SELECT count(DISTINCT user_id) FROM held) AS support_pct,
+       100.0e0 * count(*) / any_value(x.n) AS confidence_pct,
+       1.0e0 * count(*) * (SELECT count(DISTINCT user_id) FROM held) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM held a JOIN held b ON a.user_id = b.user_id AND a.ingredient <> b.ingredient
+JOIN sizes x ON x.ingredient = a.ingredient JOIN sizes y ON y.ingredient = b.ingredient
+GROUP BY a.ingredient, b.ingredient"""
+
+SAFE_RECOMMENDATIONS_SQL = "WITH recommended AS (" + RECOMMEND_BY_CHECKUP_SQL + "), " + ITEMS_CTE + """,
+food AS (SELECT DISTINCT code, ingredient, coalesce(vitamin_d_ug, 0) AS vitamin_d_ug, coalesce(calcium_mg, 0) AS calcium_mg FROM food_catalog),
+marked AS (SELECT r.*, EXISTS (SELECT 1 FROM items i WHERE i.user_id = r.user_id AND i.name = r.name) AS in_basket FROM recommended r),
+basket AS (
+  SELECT m.user_id, m.rank, i.ingredient, i.vitamin_d_ug, i.calcium_mg FROM marked m JOIN items i ON i.user_id = m.user_id
+  UNION ALL
+  SELECT m.user_id, m.rank, f.ingredient, f.vitamin_d_ug, f.calcium_mg FROM marked m JOIN food f ON f.code = m.code WHERE NOT m.in_basket),
+sums AS (
+  SELECT user_id, rank, sum(vitamin_d_ug) AS vitamin_d_total, sum(calcium_mg) AS calcium_total,
+         bool_or(contains(ingredient, 'iron')) AND bool_or(contains(ingredient, 'calcium') OR calcium_mg > 0) AS conflict
+  FROM basket GROUP BY ALL),
+warned AS (
+  SELECT user_id, rank, list(rule_key ORDER BY rule_key) AS warnings FROM (
+    SELECT b.user_id, b.rank, r.rule_key FROM (SELECT DISTINCT user_id, rank, ingredient FROM basket) b
+    JOIN rules r ON r.term = b.ingredient AND r.label = 'warning' GROUP BY b.user_id, b.rank, r.rule_key
+    HAVING count(*) = (SELECT n FROM need WHERE need.rule_key = r.rule_key AND need.label = 'warning'))
+  GROUP BY ALL)
+SELECT m.user_id, m.rank, m.code, m.name, m.in_basket, s.vitamin_d_total, s.calcium_total, s.conflict,
+       coalesce(w.warnings, []::VARCHAR[]) AS warnings,
+       s.vitamin_d_total <= 100 AND s.calcium_total <= 2500 AND NOT s.conflict AND w.warnings IS NULL AS safe
+FROM marked m JOIN sums s USING (user_id, rank) LEFT JOIN warned w USING (user_id, rank)"""

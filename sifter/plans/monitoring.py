@@ -47,6 +47,25 @@ def land_search_hits(spark: SparkSession, root: str, out: str | None = None) ->
     return landed.select(*[F.col(c) for c in rs.HIT_COLUMNS])
 
 
+def document_index(hits: DataFrame) -> DataFrame:
+    """One row per document, a (kind, link) that any response or keyword found; hits without a link name none.
+
+    Hits are first reduced per response, so a document that very many responses list is no burden to one task.
+    """
+    newest = F.max_by(F.struct("title"), F.struct("fetched_at", "response_id", -F.col("position")))
+    own = hits.where(F.col("link") != "").groupBy("kind", "link", "response_id", "keyword").agg(
+        F.count(F.lit(1)).alias("hits"), F.min("position").alias("position"), F.max("fetched_at").alias("fetched_at"), newest.alias("_t"))
+    return own.groupBy("kind", "link").agg(
+        F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("responses"), F.sort_array(F.collect_set("keyword")).alias("keywords"),
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.min("position").alias("best_position"),
+        F.max_by("_t", F.struct("fetched_at", "response_id"))["title"].alias("title"))
+
+
+def search_document_index(spark: SparkSession, root: str) -> DataFrame:
+    """Every shop item, post and article once, with what found it and when, so that each can be counted once."""
+    return document_index(_hits(spark, root))
+
+
 def shop_hits(hits: DataFrame) -> DataFrame:
     """Shopping hits: tag-free title, integer price, defaulted mall, brand and maker."""
     return hits.where(F.col("kind") == "shop").select(

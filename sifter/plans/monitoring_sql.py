@@ -27,7 +27,7 @@ hits AS (
 
 _STRIP = "regexp_replace({c}, '<[^>\\n]*>', '', 'g')"
 _DOMAIN = ("CASE WHEN {c} IS NULL THEN NULL ELSE regexp_replace(regexp_extract({c}, "
-           "'^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)', 1), '^www\\.', '') END")
+           "'//([^/?#]*)', 1), '^www\\.', '') END")
 _RFC_BODY = ("regexp_extract({c}, '^\\s*(?:[A-Za-z]{{3}},\\s*)?(\\d{{1,2}} [A-Za-z]{{3}} \\d{{4}} "
              "\\d{{2}}:\\d{{2}}:\\d{{2}} [+-]\\d{{4}})\\s*$', 1)")
 _PUB_DAY = ("CASE WHEN try_strptime(" + _RFC_BODY + ", '%d %b %Y %H:%M:%S %z') IS NOT NULL "
@@ -296,3 +296,10 @@ rows AS (
 SELECT kind, keyword, count(*) AS hits, count(DISTINCT source) AS sources, count(DISTINCT day) AS active_days,
        min(day) AS first_day, max(day) AS last_day, """ + _SHARES + """
 FROM rows GROUP BY kind, keyword"""
+
+
+SEARCH_DOCUMENT_INDEX_SQL = "WITH " + HITS_CTE + """
+SELECT kind, link, count(*) AS hits, count(DISTINCT response_id) AS responses, list_sort(list(DISTINCT keyword)) AS keywords,
+       min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, min(position) AS best_position,
+       first(title ORDER BY fetched_at DESC, response_id DESC, position) AS title
+FROM hits WHERE link <> '' GROUP BY kind, link"""

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sifter.functions.format import shortened
-from sifter.functions.text import parse_compact_date, tokens
+from sifter.functions.text import comparable_name, parse_compact_date, tokens
 from sifter.operators import stats
 from sifter.operators.matching import contains_join
 from sifter.operators.relational import numbered, top_n, top_n_per_group
 from sifter.operators.textstats import tfidf_ranking
+from sifter.plans.catalog import one_row_per_code
 from sifter.session import output_path
 from sifter.sources import responses as rs
 from sifter.sources.files import write_json_lines
@@ -230,10 +231,11 @@ def curation(clean: DataFrame, rules: DataFrame) -> DataFrame:
     for rule_set, n, case_sensitive in CURATION_SETS:
         terms = rules.where(F.col("rule_set") == rule_set).select(
             F.col("rule_key").alias("goal"), "term", F.col("label").alias("timing"))
-        matched = contains_join(clean, "name", terms, "term", case_sensitive)
-        per_goal = matched.groupBy("goal", "row_no", "report_no", "name").agg(
-            F.first("timing", ignorenulls=True).alias("timing"))
-        ranked = top_n_per_group(per_goal, ["goal"], [F.col("row_no").asc(), F.col("report_no").asc()], n)
+        # Names are matched, not filings: one that fits several terms counts once, and two filings of one name both count.
+        names = contains_join(clean.select("name").distinct(), "name", terms, "term", case_sensitive)
+        fitting = names.groupBy("goal", "name").agg(F.min("timing").alias("timing"))
+        per_goal = clean.select("row_no", "report_no", "name").join(fitting, "name")
+        ranked = top_n_per_group(per_goal, ["goal"], [F.col("row_no").asc(), F.col("report_no").asc(), F.col("name").asc()], n)
         timing = F.col("timing") if not case_sensitive else F.lit(None).cast("string")
         parts.append(ranked.select(F.lit(rule_set).alias("rule_set"), "goal", F.col("rank").cast("int"),
                                    "report_no", "name", timing.alias("timing")))
@@ -245,6 +247,33 @@ def registry_curation(spark: SparkSession, root: str) -> DataFrame:
     return curation(_clean(spark, root), read_table(spark, root, "rule_terms"))
 
 
+def filings_by_name(clean: DataFrame) -> DataFrame:
+    """Per comparable name: how many reports are filed under it, and the latest approved filing (undated ones last).
+
+    Filings are reduced per report first, so a name that very many share is no burden to one task.
+    """
+    order = F.struct(F.col("approved_date").isNull().alias("undated"), (-F.unix_date("approved_date")).alias("latest"), "report_no", "row_no")
+    own = clean.select("report_no", comparable_name("name").alias("_name"), order.alias("_order"),
+                       F.struct("report_no", "maker", "approved_date", "function_text").alias("_filing")).where("_name IS NOT NULL")
+    reports = own.groupBy("_name", "report_no").agg(F.min("_order").alias("_order"), F.min_by("_filing", "_order").alias("_filing"))
+    return reports.groupBy("_name").agg(F.count("report_no").alias("filings"), F.min_by("_filing", "_order").alias("_filing"))
+
+
+def registration(foods: DataFrame, clean: DataFrame) -> DataFrame:
+    """Look up each food's name among the registry's filings; foods without a filing stay, as not registered."""
+    named = foods.select("code", "name", comparable_name("name").alias("_name"))
+    found = named.join(filings_by_name(clean), "_name", "left")
+    return found.select("code", "name", F.col("_filing").isNotNull().alias("registered"),
+                        F.coalesce("filings", F.lit(0).cast("long")).alias("filings"), F.col("_filing.report_no").alias("report_no"),
+                        F.col("_filing.maker").alias("filed_maker"), F.col("_filing.approved_date").alias("approved_date"),
+                        F.col("_filing.function_text").alias("function_text"))
+
+
+def catalog_registration(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalog food with whether a product of its name is filed, by which maker and with which claims."""
+    return registration(one_row_per_code(read_table(spark, root, "food_catalog")), _clean(spark, root))
+
+
 def registry_report(spark: SparkSession, root: str) -> DataFrame:
     """Clean, profile, then build the registry report tables in one long
     (section, key, metric, value) layout: form, maker, year, month and shelf-life

@@ -160,3 +160,15 @@ filled AS (SELECT coalesce(year, 2004) AS year, coalesce(month, 3) AS month, coa
        f"(SELECT {c} FROM filled GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1), "
        f"(SELECT count(*) FROM filled GROUP BY {c} ORDER BY count(*) DESC LIMIT 1) FROM filled\n"
        for c in ("form", "maker", "shelf_life")])
+
+
+CATALOG_REGISTRATION_SQL = "WITH " + CLEAN_CTE + """,
+foods AS (SELECT DISTINCT code, name, trim(regexp_replace(lower(nfc_normalize(name)), '\\s+', ' ', 'g')) AS own FROM food_catalog),
+filed AS (SELECT *, trim(regexp_replace(lower(nfc_normalize(name)), '\\s+', ' ', 'g')) AS own FROM clean),
+matched AS (
+  SELECT f.code, c.*, row_number() OVER (PARTITION BY f.code ORDER BY c.approved_date DESC NULLS LAST, c.report_no, c.row_no) AS k
+  FROM foods f JOIN filed c ON c.own = f.own AND f.own <> ''),
+counted AS (SELECT code, count(DISTINCT report_no) AS filings FROM matched GROUP BY code)
+SELECT f.code, f.name, m.code IS NOT NULL AS registered, coalesce(n.filings, 0) AS filings, m.report_no, m.maker AS filed_maker,
+       m.approved_date, m.function_text
+FROM foods f LEFT JOIN matched m ON m.code = f.code AND m.k = 1 LEFT JOIN counted n ON n.code = f.code"""

@@ -195,6 +195,27 @@ def campaign_kpis(spark: SparkSession, root: str) -> DataFrame:
     return campaign_figures(count_agent_actions(read_table(spark, root, "crm_actions")))
 
 
+def measured_outcomes(actions: DataFrame, marks: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per agent: customers contacted, those kept, the share kept and the money at risk that they held.
+
+    A customer is kept for an agent when any mark stands at or after the agent's first contact, which is
+    when the customer's latest mark does. So both logs are reduced to a row per key before they meet.
+    """
+    contacts = actions.where(F.col("customer_id").isNotNull()).groupBy("agent_id", "customer_id").agg(F.min("ts").alias("first_contact"))
+    latest = marks.groupBy("customer_id").agg(F.max("marked_at").alias("last_mark"))
+    money = scored.groupBy("customer_id").agg(F.max("outflow_at_risk").alias("outflow_at_risk"))
+    kept = F.col("last_mark") >= F.col("first_contact")
+    return (contacts.join(latest, "customer_id", "left").join(money, "customer_id", "left").groupBy("agent_id")
+            .agg(F.count(F.lit(1)).alias("contacted"), F.count_if(kept).alias("kept"),
+                 F.coalesce(F.sum(F.when(kept, F.col("outflow_at_risk"))), F.lit(0).cast("long")).alias("kept_outflow"))
+            .select("agent_id", "contacted", "kept", (100 * F.col("kept") / F.col("contacted")).alias("defense_rate"), "kept_outflow"))
+
+
+def retention_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Measured defense rate per agent: which contacted customers were marked as retained afterwards."""
+    return measured_outcomes(read_table(spark, root, "crm_actions"), read_table(spark, root, "retention_marks"), _scored(spark, root))
+
+
 def risk_level_counts(spark: SparkSession, root: str) -> DataFrame:
     """Customers and share per risk level; all three levels always present."""
     df = _retained(spark, root)
@@ -439,6 +460,30 @@ def personalized_messages(spark: SparkSession, root: str) -> DataFrame:
             .select("customer_id", "theme", product.alias("product"), msg.alias("message")))
 
 
+def last_contacts(actions: DataFrame) -> DataFrame:
+    """Per customer: distinct email, SMS and call contacts, and when, how and by whom the last one was made."""
+    known = (actions.withColumn("channel", normalize_label("channel"))
+             .where(F.col("channel").isin(*CHANNELS) & F.col("customer_id").isNotNull()))
+    events = known.groupBy("customer_id", "event_id").agg(F.max(F.struct("ts", "event_id", "channel", "agent_id")).alias("_e"))
+    return events.groupBy("customer_id").agg(F.count(F.lit(1)).alias("contacts"), F.max("_e").alias("_e")).select(
+        "customer_id", "contacts", F.col("_e.ts").alias("last_contact_at"), F.col("_e.channel").alias("last_channel"),
+        F.col("_e.agent_id").alias("last_agent_id"))
+
+
+def outreach_list(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The agents' call list: customers still at high risk, the money at stake, the last contact and what to say.
+    Published as a table that replaces the previous one."""
+    target = out or output_path(spark, "outreach_list", root)
+    at_risk = _retained(spark, root).where(F.col("risk_level") == "high").select(
+        "customer_id", "name", "job_type", "theme", "risk_score", "outflow_at_risk")
+    messages = personalized_messages(spark, root).select("customer_id", "message")
+    (at_risk.join(last_contacts(read_table(spark, root, "crm_actions")), "customer_id", "left").join(messages, "customer_id", "left")
+     .select(*at_risk.columns, F.coalesce("contacts", F.lit(0).cast("long")).alias("contacts"),
+             "last_contact_at", "last_channel", "last_agent_id", "message")
+     .write.mode("overwrite").parquet(target))
+    return spark.read.parquet(target)
+
+
 def formatted_priority_list(spark: SparkSession, root: str) -> DataFrame:
     """The top-ten outflow list as display text."""
     top = top_outflow_customers(spark, root)

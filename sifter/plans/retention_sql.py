@@ -264,3 +264,26 @@ scores AS (UNPIVOT retained ON semiconductor, defense, battery, reit, finance IN
 SELECT sector, CAST(row_number() OVER (PARTITION BY sector ORDER BY score DESC, customer_id) AS INTEGER) AS rank,
        customer_id, name, job_type, avg_balance, transfer_ratio, score, risk_level
 FROM scores QUALIFY rank <= 5"""
+
+RETENTION_OUTCOMES_SQL = "WITH " + SCORED_CTE + """,
+contacts AS (SELECT agent_id, customer_id, min(ts) AS first_contact FROM crm_actions WHERE customer_id IS NOT NULL GROUP BY ALL),
+outcomes AS (
+  SELECT c.*, EXISTS (SELECT 1 FROM retention_marks m WHERE m.customer_id = c.customer_id AND m.marked_at >= c.first_contact) AS is_kept
+  FROM contacts c)
+SELECT agent_id, count(*) AS contacted, count(*) FILTER (WHERE is_kept) AS kept,
+       100.0e0 * count(*) FILTER (WHERE is_kept) / count(*) AS defense_rate,
+       CAST(coalesce(sum(outflow_at_risk) FILTER (WHERE is_kept), 0) AS BIGINT) AS kept_outflow
+FROM outcomes LEFT JOIN scored USING (customer_id) GROUP BY agent_id"""
+
+OUTREACH_LIST_SQL = "WITH " + RETAINED_CTE + ", messages AS (" + PERSONALIZED_MESSAGES_SQL + """),
+contacts AS (
+  SELECT DISTINCT customer_id, event_id, ts, agent_id, lower(regexp_replace(channel, '^\\s+|\\s+$', '', 'g')) AS channel FROM crm_actions),
+last AS (
+  SELECT *, count(*) OVER (PARTITION BY customer_id) AS contacts,
+         row_number() OVER (PARTITION BY customer_id ORDER BY ts DESC, event_id DESC) AS k
+  FROM contacts WHERE channel IN ('email', 'sms', 'call'))
+SELECT r.customer_id, r.name, r.job_type, r.theme, r.risk_score, r.outflow_at_risk, coalesce(l.contacts, 0) AS contacts,
+       l.ts AS last_contact_at, l.channel AS last_channel, l.agent_id AS last_agent_id, m.message
+FROM retained r LEFT JOIN last l ON l.customer_id = r.customer_id AND l.k = 1
+LEFT JOIN messages m ON m.customer_id = r.customer_id
+WHERE r.risk_level = 'high'"""

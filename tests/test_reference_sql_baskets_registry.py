@@ -31,6 +31,9 @@ CASES = [
     ("registry_statistics", registry.registry_statistics, rsql.REGISTRY_STATISTICS_SQL),
     ("registry_curation", registry.registry_curation, rsql.REGISTRY_CURATION_SQL),
     ("registry_function_by_year", registry.registry_function_by_year, rsql.REGISTRY_FUNCTION_BY_YEAR_SQL),
+    ("ingredient_pairs", baskets.ingredient_pairs, bsql.INGREDIENT_PAIRS_SQL),
+    ("safe_recommendations", baskets.safe_recommendations, bsql.SAFE_RECOMMENDATIONS_SQL),
+    ("catalog_registration", registry.catalog_registration, rsql.CATALOG_REGISTRATION_SQL),
 ]
 
 

@@ -34,6 +34,7 @@ CASES = [
     ("stale_annotation_groups", monitoring.stale_annotation_groups, sql.STALE_ANNOTATION_GROUPS_SQL),
     ("hit_changes_between_fetches", monitoring.hit_changes_between_fetches, sql.HIT_CHANGES_BETWEEN_FETCHES_SQL),
     ("keyword_monitoring_overview", monitoring.keyword_monitoring_overview, sql.KEYWORD_MONITORING_OVERVIEW_SQL),
+    ("search_document_index", monitoring.search_document_index, sql.SEARCH_DOCUMENT_INDEX_SQL),
 ]
 
 

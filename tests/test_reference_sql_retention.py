@@ -36,6 +36,8 @@ CASES = [
     ("theme_outflow_totals", retention.theme_outflow_totals, sql.THEME_OUTFLOW_TOTALS_SQL),
     ("job_balance_means", retention.job_balance_means, sql.JOB_BALANCE_MEANS_SQL),
     ("export_scored_customers_csv", retention.export_scored_customers_csv, sql.EXPORT_SCORED_CUSTOMERS_CSV_SQL),
+    ("retention_outcomes", retention.retention_outcomes, sql.RETENTION_OUTCOMES_SQL),
+    ("outreach_list", retention.outreach_list, sql.OUTREACH_LIST_SQL),
 ]
 
 
