@@ -237,12 +237,16 @@ def empty_histogram(spark: SparkSession, bins: int, count_col: str) -> DataFrame
     return spark.createDataFrame([], f"bin int, lower double, upper double, {count_col} bigint")
 
 
+# Bandwidths beyond which a Gaussian kernel is zero in double precision.
+KERNEL_REACH = 38.7
+
+
 def gaussian_density(df: DataFrame, value: str, grid: int = 200, hist_bins: int = 50) -> DataFrame:
     """Gaussian kernel density of ``value`` on ``grid`` evenly spaced points over [min, max].
 
     Bandwidth is Scott's rule, ``std * n^(-1/5)``. ``count_scale`` rescales the
     density to expected counts per bin of a ``hist_bins``-bin histogram. Equal
-    values are counted together first, so the work is distinct values x grid.
+    values are counted together first.
     """
     v = F.col(value).cast("double")
     vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
@@ -257,13 +261,16 @@ def gaussian_density(df: DataFrame, value: str, grid: int = 200, hist_bins: int
     step = (hi - lo) / (grid - 1)
     norm = n * h * math.sqrt(2 * math.pi)
     counted = vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
-    points = counted.select(
-        "_v", "_c",
-        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(grid - 1)),
-                                 lambda k: F.lit(lo) + k * F.lit(step))).alias("k", "x"))
+    # A value only goes to the grid points that it can reach.
+    place = lambda v: (v - F.lit(lo)) / F.lit(step)
+    first = F.greatest(F.ceil(place(F.col("_v") - KERNEL_REACH * h)), F.lit(0))
+    last = F.least(F.floor(place(F.col("_v") + KERNEL_REACH * h)), F.lit(grid - 1))
+    points = (counted.where(first <= last).select("_v", "_c", F.explode(F.sequence(first, last)).alias("k"))
+              .withColumn("x", F.lit(lo) + F.col("k") * F.lit(step)))
     contrib = F.col("_c") * F.exp(-F.pow((F.col("x") - F.col("_v")) / F.lit(h), 2) / 2)
-    dens = points.groupBy("k", "x").agg((F.sum(contrib) / F.lit(norm)).alias("density"))
-    return dens.select(F.col("k").cast("int"), "x", "density",
+    reached = points.groupBy("k").agg((F.sum(contrib) / F.lit(norm)).alias("density"))
+    dens = spark.range(grid).withColumnRenamed("id", "k").join(reached, "k", "left").withColumn("density", F.coalesce("density", F.lit(0.0)))
+    return dens.select(F.col("k").cast("int"), (F.lit(lo) + F.col("k") * F.lit(step)).alias("x"), "density",
                        (F.col("density") * F.lit(n * (hi - lo) / hist_bins)).alias("count_scale"))
 
 

@@ -33,18 +33,11 @@ def _hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_search_hits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Validate, quarantine and flatten search responses; publish hits by kind and fetch date."""
+    """Validate, quarantine and flatten the search responses that have come since the last run;
+    publish hits by kind and fetch date, and return all that are landed."""
     target = out or output_path(spark, "land_search_hits", root)
-    responses = read_table(spark, root, "search_responses")
-    rs.search_rejects(responses).write.mode("overwrite").parquet(f"{target}/quarantine")
-    # Rebalance on the partition columns: each (kind, day) is written by few tasks
-    # (few files), while adaptive execution splits a partition that is too large.
-    (rs.search_hits(responses).withColumn("fetch_date", F.to_date("fetched_at"))
-     .hint("rebalance", "kind", "fetch_date")
-     .write.mode("overwrite").option("maxRecordsPerFile", 1_000_000)
-     .partitionBy("kind", "fetch_date").parquet(f"{target}/hits"))
-    landed = spark.read.option("basePath", f"{target}/hits").parquet(f"{target}/hits")
-    return landed.select(*[F.col(c) for c in rs.HIT_COLUMNS])
+    rs.land_new_responses(read_table(spark, root, "search_responses"), target)
+    return rs.read_landed_hits(spark, target)
 
 
 def document_index(hits: DataFrame) -> DataFrame:
@@ -204,7 +197,7 @@ def result_page(spark: SparkSession, root: str, order: str = "price_asc", start:
 # ---------------------------------------------------------------- sources and mentions
 
 def source_hits(hits: DataFrame) -> DataFrame:
-    """(kind, keyword, response_id, position, source, day) for blog, cafe and news hits, in one scan."""
+    """(kind, keyword, response_id, position, source, day, fetched_at) for blog, cafe and news hits, in one scan."""
     kind = F.col("kind")
     source = (F.when(kind == "blog", F.coalesce("bloggername", F.lit("unknown")))
                .when(kind == "cafe", F.coalesce("cafename", F.lit("unknown")))
@@ -212,7 +205,7 @@ def source_hits(hits: DataFrame) -> DataFrame:
     day = (F.when(kind == "blog", tx.parse_compact_date("postdate", allow_iso=True))
             .when(kind == "news", tx.parse_rfc2822_local_day("pub_date")))
     return hits.where(kind.isin("blog", "cafe", "news")).select(
-        "kind", "keyword", "response_id", "position", source.alias("source"), day.alias("day"))
+        "kind", "keyword", "response_id", "position", source.alias("source"), day.alias("day"), "fetched_at")
 
 
 def source_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -221,10 +214,26 @@ def source_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("hits"), F.count_distinct("source").alias("sources"))
 
 
-def approx_distinct_sources(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Per kind and keyword: hits and a HyperLogLog++ estimate of distinct sources."""
-    return source_hits(_hits(spark, root)).groupBy("kind", "keyword").agg(
-        F.count(F.lit(1)).alias("hits"), F.approx_count_distinct("source", rsd).alias("approx_sources"))
+SKETCH_SIZE = 14  # log2 of a sketch's registers: estimates are off by 0.7 % or so
+
+
+def daily_source_sketches(hits: DataFrame) -> DataFrame:
+    """Per kind, keyword and fetch day: hits, and a sketch of their distinct sources that can be merged with others."""
+    return source_hits(hits).groupBy("kind", "keyword", F.to_date("fetched_at").alias("fetch_date")).agg(
+        F.count(F.lit(1)).alias("hits"), F.hll_sketch_agg("source", SKETCH_SIZE).alias("sources"))
+
+
+def merged_sources(sketches: DataFrame) -> DataFrame:
+    """Hits and estimated distinct sources per kind and keyword over all days of ``sketches``; no hit is read again."""
+    return sketches.groupBy("kind", "keyword").agg(
+        F.sum("hits").alias("hits"), F.hll_sketch_estimate(F.hll_union_agg("sources")).alias("approx_sources"))
+
+
+def approx_distinct_sources(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per kind and keyword: hits and an estimate of distinct sources, merged from published daily sketches."""
+    target = out or output_path(spark, "approx_distinct_sources", root)
+    daily_source_sketches(_hits(spark, root)).write.mode("overwrite").parquet(target)
+    return merged_sources(spark.read.parquet(target))
 
 
 def daily_mentions(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,8 @@ their 1-based position survives as an explicit column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,13 +109,89 @@ def search_hits(responses: DataFrame) -> DataFrame:
         *[F.col("_item")[name].alias(alias) for name, alias in SEARCH_ITEM_FIELDS])
 
 
-def read_landed_hits(spark, path: str, kinds=None, since=None, until=None) -> DataFrame:
-    """Read hits published by the landing job (partitioned by kind and fetch date).
+def landing_rows(responses: DataFrame) -> DataFrame:
+    """Hits and unusable responses in one table, so that each body is parsed once for both.
+
+    ``reason`` is NULL for hits; an unusable response is one row with its ``error``, ``body`` and reason.
+    """
+    read = responses.withColumn("_items", F.when(_search_usable(), _search_items(F.col("body"))))
+    reason = (F.when(F.col("_items").isNotNull(), F.lit(None).cast("string"))
+               .when(F.col("error").isNotNull(), F.lit("request failed"))
+               .when(F.col("kind").isNull() | ~F.col("kind").isin(*SEARCH_KINDS), F.lit("unsupported kind"))
+               .when(F.col("body").isNull() | ~is_json_object(F.col("body")), F.lit("body is not a JSON object"))
+               .otherwise(F.lit("items missing or not an array")))
+    rows = read.select(
+        "response_id", "kind", "keyword", "fetched_at", reason.alias("reason"),
+        *[F.when(F.col("_items").isNull(), F.col(name)).alias(name) for name in ("error", "body")],
+        F.posexplode_outer(F.transform("_items", lambda item: F.from_json(item, SEARCH_ITEM_SCHEMA))).alias("_pos", "_item"))
+    return rows.where(F.col("_pos").isNotNull() | F.col("reason").isNotNull()).select(
+        "response_id", (F.col("_pos") + 1).cast("int").alias("position"), "kind", "keyword", "fetched_at",
+        *[F.col("_item")[name].alias(alias) for name, alias in SEARCH_ITEM_FIELDS], "error", "body", "reason")
+
+
+LANDED_SCHEMA = ("response_id long, position int, keyword string, fetched_at timestamp, "
+                 + ", ".join(f"{alias} string" for _, alias in SEARCH_ITEM_FIELDS)
+                 + ", error string, body string, reason string, run string, usable boolean, kind string, fetch_date date")
+
+
+def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, empty when there is none yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def landed_responses(spark: SparkSession, target: str) -> DataFrame:
+    """Responses landed so far under ``target``, with the ``run`` that did it.
+
+    A run writes this list last, so one that broke off has landed nothing. Runs are named
+    by series and number; a new series replaces all that were before it.
+    """
+    done = _existing(spark, f"{target}/landed", "response_id long, fetched_at timestamp, run string")
+    newest = done.agg(F.max("run")).first()[0]
+    return done.where(F.col("run").startswith((newest or "").split("-")[0] + "-"))
+
+
+def land_new_responses(responses: DataFrame, target: str) -> None:
+    """Parse and land the responses that ``target`` doesn't hold yet, in folders of their kind and fetch date.
+
+    Earlier files stay as they are. Should ``responses`` lack some that were landed, it is another table, and
+    all of it is landed anew.
+    """
+    spark, keys = responses.sparkSession, ["response_id", "fetched_at"]
+    landed = landed_responses(spark, target)
+    newest = landed.agg(F.max("run")).first()[0]
+    series, number = (int(part) for part in (newest or "0-0").split("-"))
+    fresh = responses.join(landed.select(*keys), keys, "left_anti")
+    if not landed.join(responses.select(*keys), keys, "left_anti").isEmpty():
+        series, number, fresh = series + 1, 0, responses
+    elif newest and fresh.select(*keys).isEmpty():
+        return
+    run = f"{series:06d}-{number + 1:06d}"
+    # Rebalance on the partition columns: each (kind, day) is written by few tasks
+    # (few files), while adaptive execution splits a partition that is too large.
+    (landing_rows(fresh).withColumn("usable", F.col("reason").isNull()).withColumn("fetch_date", F.to_date("fetched_at"))
+     .hint("rebalance", "usable", "kind", "fetch_date")
+     .write.mode("overwrite").option("maxRecordsPerFile", 1_000_000)
+     .partitionBy("usable", "kind", "fetch_date").parquet(f"{target}/responses/run={run}"))
+    fresh.select(*keys).write.mode("overwrite").parquet(f"{target}/landed/run={run}")
+
+
+def _landed(spark: SparkSession, target: str) -> DataFrame:
+    runs = [row["run"] for row in landed_responses(spark, target).select("run").distinct().collect()]  # one row per run
+    return _existing(spark, f"{target}/responses", LANDED_SCHEMA).where(F.col("run").isin(runs))
+
+
+def read_landed_hits(spark: SparkSession, target: str, kinds=None, since=None, until=None) -> DataFrame:
+    """Read the hits that the landing job published under ``target``.
 
     Filters on ``kinds`` and the fetch-date range are partition filters, so only
     the matching folders are listed and scanned.
     """
-    hits = spark.read.option("basePath", path).parquet(path)
+    hits = _landed(spark, target).where("usable")
     if kinds:
         hits = hits.where(F.col("kind").isin(*kinds))
     if since:
@@ -124,6 +201,11 @@ def read_landed_hits(spark, path: str, kinds=None, since=None, until=None) -> Da
     return hits.select(*[F.col(c) for c in HIT_COLUMNS])
 
 
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """Read the responses that the landing job could not use, with the reason."""
+    return _landed(spark, target).where("NOT usable").select("response_id", "fetched_at", "kind", "keyword", "error", "body", "reason")
+
+
 # ---------------------------------------------------------------- registry pages
 
 REGISTRY_FIELDS = (

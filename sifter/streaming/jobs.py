@@ -32,32 +32,48 @@ def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint:
 
 def _changes(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """All rows written by the batch sink, with the ``batch_id`` they came from."""
+    return _stored(spark, target, f"{schema}, batch_id int")
+
+
+def _stored(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The table at ``target``, empty and with ``schema`` when nothing has been written yet."""
     try:
         return spark.read.option("basePath", target).parquet(target)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], f"{schema}, batch_id int")
+            return spark.createDataFrame([], schema)
         raise
 
 
+BUCKETS = 64  # a current table is kept in so many parts
+
+
 def _fold(spark: SparkSession, target: str, schema: str, keys: list[str], columns: list[str]) -> DataFrame:
     """Fold the batches written since the last run into the stored current table, and read that.
 
-    Two copies take turns, so the previous one is whole until the new one is written.
-    A row keeps the ``batch_id`` that last changed it; the largest tells how far a copy
-    has come, and batches up to there are never read again.
+    The table lies in hash buckets, and only those that the new batches touch are written. A bucket has two
+    sides that take turns, so its previous rows are whole until the new ones are in place; the side with the
+    larger ``batch_id`` is the current one. How far the table has come is noted last: after a run that
+    broke off, the same batches are folded in again, which changes nothing.
     """
-    copies = [f"{target}/current/{side}" for side in ("even", "odd")]
-    tables = [_changes(spark, path, schema) for path in copies]
-    reached = [t.agg(F.max("batch_id")).first()[0] for t in tables]
-    reached = [-1 if r is None else r for r in reached]
-    newest = int(reached[1] > reached[0])
-    news = _changes(spark, f"{target}/changes", schema).where(F.col("batch_id") > reached[newest])
-    if news.isEmpty():
-        return tables[newest].select(*keys, *columns)
-    merged = latest_per_key(tables[newest].unionByName(news), keys, ["batch_id"], [*columns, "batch_id"])
-    merged.write.mode("overwrite").parquet(copies[1 - newest])
-    return spark.read.parquet(copies[1 - newest]).select(*keys, *columns)
+    path = f"{target}/current"
+    stored = _stored(spark, path, f"{schema}, batch_id int, bucket int, side int")
+    sides = [0] * BUCKETS
+    for row in stored.groupBy("bucket").agg(F.max_by("side", "batch_id").alias("side")).collect():  # a row per bucket
+        sides[row["bucket"]] = row["side"]
+    current = stored.where(F.col("side") == F.get(F.lit(sides), F.col("bucket")))
+    progress = _stored(spark, f"{target}/progress", "reached int").agg(F.max("reached")).first()[0]
+    news = (_changes(spark, f"{target}/changes", schema).where(F.col("batch_id") > (-1 if progress is None else progress))
+            .withColumn("bucket", F.pmod(F.hash(*keys), F.lit(BUCKETS))))
+    touched = news.groupBy("bucket").agg(F.max("batch_id").alias("reached")).collect()  # a row per bucket
+    if not touched:
+        return current.select(*keys, *columns)
+    before = current.where(F.col("bucket").isin([row["bucket"] for row in touched])).select(*news.columns)
+    merged = latest_per_key(before.unionByName(news), [*keys, "bucket"], ["batch_id"], [*columns, "batch_id"])
+    (merged.withColumn("side", 1 - F.get(F.lit(sides), F.col("bucket"))).repartition("bucket")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "side").parquet(path))
+    spark.createDataFrame([(max(row["reached"] for row in touched),)], "reached int").write.mode("overwrite").parquet(f"{target}/progress")
+    return _fold(spark, target, schema, keys, columns)
 
 
 # ---------------------------------------------------------------- basket state

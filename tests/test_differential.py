@@ -207,9 +207,8 @@ def test_landed_hits_read_back_with_partition_filters(spark, scratch_dir):
     root = data_root("sf0.01")
     out = f"{scratch_dir}/landed"
     monitoring.land_search_hits(spark, root, out=out)
-    from sifter.sources.responses import read_landed_hits
-    landed = read_landed_hits(spark, f"{out}/hits", kinds=["blog", "news"])
+    landed = rs.read_landed_hits(spark, out, kinds=["blog", "news"])
     direct = rs.search_hits(read_table(spark, root, "search_responses")).where("kind in ('blog', 'news')")
     assert landed.exceptAll(direct).count() == 0 and direct.exceptAll(landed).count() == 0
-    quarantine = spark.read.parquet(f"{out}/quarantine")
-    assert quarantine.where("reason is null").count() == 0
+    quarantine, rejects = rs.read_quarantine(spark, out), rs.search_rejects(read_table(spark, root, "search_responses"))
+    assert quarantine.exceptAll(rejects).count() == 0 and rejects.exceptAll(quarantine).count() == 0

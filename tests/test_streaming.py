@@ -101,3 +101,21 @@ def test_retained_customers_keep_earliest_mark(spark):
         "customer_id", "first_marked_at", "marks")
     assert_same_rows(result.collect(), expected.select("customer_id", "first_marked_at", "marks").collect(),
                      label="retained")
+
+
+def test_a_run_writes_only_the_buckets_that_changed(spark):
+    root, out = tempfile.mkdtemp(prefix="sifter-stream-src-"), tempfile.mkdtemp(prefix="sifter-stream-out-")
+    marks = read_table(spark, SOURCE, "retention_marks")
+    marks.write.parquet(table_path(root, "retention_marks"))
+    before = jobs.stream_retained_customers(spark, root, out=out).count()
+    written = lambda: {path for path, _, names in os.walk(os.path.join(out, "current")) if any(n.endswith(".parquet") for n in names)}
+    first = written()
+    assert len(first) == jobs.BUCKETS
+    again = marks.limit(1)
+    again.write.mode("append").parquet(table_path(root, "retention_marks"))
+    result = jobs.stream_retained_customers(spark, root, out=out)
+    assert result.count() == before and len(written() - first) == 1
+    [one] = result.join(again.select("customer_id"), "customer_id").collect()
+    assert one["marks"] == marks.join(again.select("customer_id"), "customer_id").count() + 1
+    shutil.rmtree(os.path.join(out, "progress"))  # as after a run that broke off before it noted how far it had come
+    assert jobs.stream_retained_customers(spark, root, out=out).exceptAll(result).count() == 0
