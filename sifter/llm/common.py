@@ -60,14 +60,30 @@ def keep_texts(docs: DataFrame, make_test: Callable[[], Callable[[pa.Array], np.
     return docs.mapInArrow(keep, docs.schema)
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str, in_training: Column, most: int, most_bytes: int) -> DataFrame:
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to differ from the columns of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def drawn_pieces(text: str, most: int, pieces: int = 40) -> Column:
+    """A text column as it is, or, where it has more than ``most`` characters, so many of them in pieces from all over it."""
+    size = most // pieces
+    starts = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.floor(i * (F.length(text) - size) / (pieces - 1)).cast("int") + 1)
+    return F.when(F.length(text) > most, F.array_join(F.transform(starts, lambda start: F.col(text).substr(start, F.lit(size))), " ")).otherwise(F.col(text))
+
+
+def labelled(docs: DataFrame, labels: DataFrame, label: str, in_training: Column, most: int, most_characters: int) -> DataFrame:
     """Texts to fit a classifier on: ``text`` and ``label`` (0 or 1), at most ``most`` documents of each label.
 
-    Only rows of ``labels`` for which ``in_training`` holds are looked at; ids labelled both ways are left out,
-    and so are documents of more than ``most_bytes``. Copies count once.
+    Only rows of ``labels`` for which ``in_training`` holds are looked at; ids labelled both ways are left out.
+    A text of more than ``most_characters`` gives so many, in pieces from all over it. Copies count once.
     """
     known = (labels.where(in_training & F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).groupBy("doc_id")
              .agg(F.min(label).alias("label"), F.max(label).alias("other")).where("label = other"))
     chosen = [bounded_sample(known.where(F.col("label") == value), "doc_id", most).select("doc_id", "label") for value in (0, 1)]
-    return (docs.select("doc_id", "text").where(F.octet_length("text").between(1, most_bytes))
-            .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "label").dropDuplicates(["text"]))
+    return (docs.select("doc_id", "text").where(F.octet_length("text") > 0)
+            .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+            .select(drawn_pieces("text", most_characters).alias("text"), "label").dropDuplicates(["text"]))

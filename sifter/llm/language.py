@@ -22,7 +22,6 @@ from sifter.llm.words import chunks, utf8
 
 BUCKETS = 1 << 16        # n-grams are counted by a hash of so many values
 MOST_DOCUMENTS = 5_000   # about so many labelled documents of each language are learnt from; of a rarer one, all
-MOST_LETTERS = 200_000   # a longer document is learnt from up to here (it is identified as a whole)
 UNKNOWN = "und"
 
 _FOLDED = np.arange(256, dtype=np.uint32)
@@ -99,7 +98,7 @@ def train(docs: DataFrame, in_training: Column) -> LanguageModel:
         "text", F.col("lang").cast("string").alias("lang"), F.pmod(F.xxhash64(F.lit(29), "doc_id", "text"), F.lit(1 << 30)).alias("draw"))
     last = F.greatest(F.min("draw"), (F.lit(MOST_DOCUMENTS << 30) / F.count("*")).cast("long"))  # one document at least
     drawn = (known.join(F.broadcast(known.groupBy("lang").agg(last.alias("last"))), "lang").where("draw <= last")
-             .select("lang", F.substring("text", 1, MOST_LETTERS).alias("text")))
+             .select("lang", "text"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sifter.llm.common import as_batch, read_corpus, settle
+from sifter.llm.common import as_batch, free_name, read_corpus, settle
 from sifter.llm.components import components
 from sifter.llm.words import SPACED, mix, shingles, words_of
 
@@ -282,10 +282,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_code")).alias("first")
     kept = (groups.where("group_id is not null").groupBy("group_id").agg(first).select("first.doc_id", "first.text_code")
             .union(groups.where("group_id is null").select("doc_id", "text_code")).distinct()
-            .select(F.col("doc_id").alias("_kept_id"), F.col("text_code").alias("_kept_code")))
-    coded = docs.withColumn("_code", F.xxhash64("text"))
-    return (coded.join(kept, coded["doc_id"].eqNullSafe(kept["_kept_id"]) & (coded["_code"] == kept["_kept_code"]), "left_semi")
-            .dropDuplicates(["doc_id", "_code"]).drop("_code"))
+            .toDF("kept_id", "kept_code"))
+    code = free_name(docs, "text_code")
+    coded = docs.withColumn(code, F.xxhash64("text"))
+    return (coded.join(kept, coded["doc_id"].eqNullSafe(kept["kept_id"]) & (coded[code] == kept["kept_code"]), "left_semi")
+            .dropDuplicates(["doc_id", code]).drop(code))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

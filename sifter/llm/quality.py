@@ -21,7 +21,7 @@ from sifter.llm.common import as_batch, fold, labelled, read_corpus
 from sifter.llm.words import utf8
 
 MOST_DOCUMENTS = 3_000     # labelled documents of each kind that are learnt from
-MOST_BYTES = 100_000       # a document longer than this is not learnt from (it is scored like any other)
+MOST_CHARACTERS = 20_000   # learnt from a document, in pieces from all over a longer one (which is scored as a whole)
 PIECE_BYTES = 512
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
@@ -87,7 +87,7 @@ def train(docs: DataFrame, labels: DataFrame, in_training: Column) -> QualityMod
 
     If either kind has no document, every text scores by the share of good labels alone.
     """
-    rows = (labelled(docs, labels, "quality", in_training, MOST_DOCUMENTS, MOST_BYTES)
+    rows = (labelled(docs, labels, "quality", in_training, MOST_DOCUMENTS, MOST_CHARACTERS)
             .withColumn("order", F.xxhash64("text")).toPandas().sort_values("order"))
     part, label = np.arange(len(rows)) % 3, rows["label"].to_numpy(dtype=np.int64)
     texts = [text.encode() for text in rows["text"]]

@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.llm.common import as_batch, bounded_sample, fold, keep_texts, read_corpus, settle
+from sifter.llm.common import as_batch, bounded_sample, drawn_pieces, fold, keep_texts, read_corpus, settle
 from sifter.llm.words import ALPHANUMERIC, words_of
 
 MOST_POSITIVES = 4_000   # confirmed toxic documents that are learnt from
 MOST_UNLABELLED = 8_000  # unlabelled documents that are learnt from
-MOST_BYTES = 200_000     # a document longer than this is not learnt from (it is scored like any other)
+MOST_CHARACTERS = 20_000  # learnt from a document, in pieces from all over a longer one (which is scored as a whole)
 FEATURES = 1_024
 STEMS = (4, 5, 6)        # a word's first bytes stand for its stem
 HALF_WINDOW = 250        # words; a longer text is scored in windows of two halves, each half shared with the next window
@@ -100,7 +100,7 @@ def train(docs: DataFrame, labels: DataFrame, in_training: Column) -> ToxicityMo
     if not seen["toxic"]:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -10.0)
     prior = min(seen["toxic"] / seen["n"], 0.9)
-    readable = docs.select("doc_id", "text").where(in_training & F.octet_length("text").between(1, MOST_BYTES))
+    readable = docs.where(in_training & (F.octet_length("text") > 0)).select("doc_id", drawn_pieces("text", MOST_CHARACTERS).alias("text"))
     positives = bounded_sample(known.where("toxic = 1"), "doc_id", MOST_POSITIVES).select("doc_id", F.lit(True).alias("positive"))
     share = min(1.0, MOST_UNLABELLED / max(docs.count(), 1))
     chosen = readable.join(F.broadcast(positives), "doc_id", "left").withColumn(

@@ -70,7 +70,7 @@ def copies():
 
 
 def test_shingle_join_finds_every_component(spark, copies):
-    docs = documents(spark, copies).withColumn("node", F.lit("clash"))
+    docs = documents(spark, copies).selectExpr("*", "'clash' as node", "7 as text_code", "8 as _code")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs).collect()}
     assert found == similar_by_hand(copies)
     kept = near_duplicates.drop_near_duplicates(docs)
@@ -194,6 +194,24 @@ def test_quality_by_compression(spark):
     assert 0 <= scored[900].score <= 1
 
 
+def test_long_documents_are_learnt_from(spark):
+    """All documents of one label are long; as in any corpus, some unlabelled ones are long too."""
+    insulting = lambda text: " ".join(word if at % 20 else "zounds" for at, word in enumerate(text.split()))
+    size = lambda i: 40_000 if i % 4 == 0 or i >= 100 else 60
+    rows = [(i, insulting(made_up_text(i, size(i))) if i % 4 == 0 and i < 100 else made_up_text(i, size(i)), "s") for i in range(125)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100)], "doc_id long, toxic int")
+    model = toxicity.train(documents(spark, rows), labels, F.lit(True))
+    assert model.score(pa.array([insulting(made_up_text(700, 200)), made_up_text(800, 200)])).round().tolist() == [1, 0]
+    noisy = documents(spark, [(i, made_up_text(i, 40_000).replace(" ", "*** ") if i % 2 else made_up_text(i, 200), "s") for i in range(60)])
+    model = quality.train(noisy, spark.range(60).selectExpr("id doc_id", "int(id % 2 = 0) quality"), F.lit(True))
+    found = model.score(model.differences(pa.array([made_up_text(900, 200), made_up_text(901, 200).replace(" ", "*** ")])))
+    assert found.round().tolist() == [1, 0]
+    late = made_up_text(1, 60_000, "ab") + " " + made_up_text(2, 60_000, "mnopqrst")
+    model = language.train(spark.createDataFrame([(1, late, "xx", "s", 0), (2, made_up_text(3, 900, "ijkluvwx"), "yy", "s", 0)], DOCS), F.lit(True))
+    [own] = language.identify(pa.array([made_up_text(4, 60, "mnopqrst")]), model)
+    assert own.argmax() == 0
+
+
 def test_archives_round_trip_in_order(spark, scratch_dir):
     pages = [(i, f"http://www.h{i % 3}.example/p{i % 5}", f"<p>é{i % 6}\r\n\r\nWARC/1.0</p>") for i in range(40)] + [(41, None, None), (42, "x\r\ny", "")]
     folder = f"{scratch_dir}/archives-{uuid.uuid4().hex}"
