@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sifter.llm import decontaminate, language, mixture, near_duplicates, toxicity
-from sifter.llm.common import fold, read_corpus
+from sifter.llm.common import fold, free_name, read_corpus
 from sifter.session import shared_root
 
 
@@ -41,10 +41,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as many ``copies`` as the mix takes of it; those that it doesn't take go."""
-    chosen = (mixture.pareto_mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id"), F.col("text_code").alias("_code"))
-              .agg(F.max("copies").alias("copies")))
-    coded = docs.withColumn("_own", F.xxhash64("text"))
-    return coded.join(chosen, coded["doc_id"].eqNullSafe(chosen["_id"]) & (coded["_own"] == chosen["_code"])).drop("_own", "_id", "_code")
+    chosen = mixture.pareto_mix(docs.select("doc_id", "text", "source")).where("copies > 0").groupBy("doc_id", "text_code").agg(F.max("copies"))
+    code, copies = free_name(docs, "text_code"), free_name(docs, "copies")
+    coded = docs.withColumn(code, F.xxhash64("text"))
+    same = coded["doc_id"].eqNullSafe(chosen["doc_id"]) & (coded[code] == chosen["text_code"])
+    return coded.join(chosen, same).select(*[coded[name] for name in docs.columns], chosen["max(copies)"].alias(copies))
 
 
 STAGES = [
