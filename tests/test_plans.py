@@ -17,8 +17,8 @@ WRITES = {"score_customers", "retention_refresh", "export_scored_customers_csv",
           "parse_annotations", "flatten_trend_series", "keyword_monitoring_overview",
           "model_sentiment_annotation", "land_registry_filings", "validate_registry_responses",
           "registry_report"}
-# Entity decoding of news text needs Python (a pandas UDF).
-PYTHON_ALLOWED = {"normalize_news_hits", "keyword_weights", "lexicon_sentiment"}
+# Entity decoding of news text and Unicode composition of names need Python (pandas UDFs).
+PYTHON_ALLOWED = {"normalize_news_hits", "keyword_weights", "lexicon_sentiment", "catalog_registration"}
 GROUP_TOP_N = {"result_page", "keyword_weights", "top_sources", "recommend_by_goal", "gift_curation",
                "recommend_by_checkup", "registry_curation", "registry_function_tfidf"}
 
