@@ -12,14 +12,14 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from sifter.plans import baskets, catalog, monitoring, registry, retention
+from sifter.plans import baskets, catalog, market, monitoring, registry, retention
 from sifter.streaming import jobs as streaming
 
 
 def available_jobs() -> dict[str, Callable]:
     """Every public function of the job modules that takes (spark, root)."""
     found = {}
-    for mod in (retention, monitoring, catalog, baskets, registry, streaming):
+    for mod in (retention, monitoring, market, catalog, baskets, registry, streaming):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != mod.__name__ or name.startswith("_"):
                 continue

@@ -91,8 +91,8 @@ def basket_flags(spark: SparkSession, root: str, vitamin_d_limit: float = 100.0,
                     (~F.col("conflict") & ~F.col("vitamin_d_excess") & ~F.col("calcium_excess")).alias("safe"))
 
 
-def intake_slot_table(items: DataFrame, rules: DataFrame) -> DataFrame:
-    """Suggested time of day per item: the first rule with a term inside the ingredient.
+def with_slots(items: DataFrame, rules: DataFrame) -> DataFrame:
+    """Items with the suggested time of day as ``slot``: that of the first rule with a term inside the ingredient.
 
     Rules are ordered by key (numeric keys by value, before other keys) and then
     by position. Each distinct ingredient is matched once, and its slot is then
@@ -107,7 +107,12 @@ def intake_slot_table(items: DataFrame, rules: DataFrame) -> DataFrame:
                             "term", case_sensitive=True)
     first = materialize(matched.groupBy("ingredient").agg(F.min_by("label", order).alias("_slot")))
     return (items.join(bounded_broadcast(first), "ingredient", "left")
-            .select("user_id", "name", "ingredient", F.coalesce("_slot", F.lit(DEFAULT_SLOT)).alias("slot")))
+            .withColumn("slot", F.coalesce("_slot", F.lit(DEFAULT_SLOT))).drop("_slot"))
+
+
+def intake_slot_table(items: DataFrame, rules: DataFrame) -> DataFrame:
+    """Suggested time of day per item."""
+    return with_slots(items, rules).select("user_id", "name", "ingredient", "slot")
 
 
 def intake_slots(spark: SparkSession, root: str) -> DataFrame:
@@ -197,3 +202,30 @@ def safe_recommendations(spark: SparkSession, root: str, vitamin_d_limit: float
     rules = read_table(spark, root, "rule_terms").where(F.col("rule_set") == "interaction")
     foods = one_row_per_code(read_table(spark, root, "food_catalog")).select("code", "ingredient", *AMOUNTS)
     return with_food_added(recommend_by_checkup(spark, root), foods, _enriched(spark, root), rules, vitamin_d_limit, calcium_limit)
+
+
+def plans_with_foods(items: DataFrame, recommended: DataFrame, foods: DataFrame, rules: DataFrame, tries: int,
+                     vitamin_d_limit: float, calcium_limit: float) -> DataFrame:
+    """Every user's basket items, and the recommended foods that are safe to take with them and with each other.
+
+    The first ``tries`` recommendations are tried in order of rank, those of all users at once. A food that joins
+    a plan counts when the next one is tried; one that doesn't leaves the plan as it was.
+    """
+    plan = materialize(items.withColumn("source", F.lit("basket")))
+    recommended, foods = materialize(recommended), materialize(foods)
+    for rank in range(1, tries + 1):
+        judged = with_food_added(recommended.where(F.col("rank") == rank), foods, plan.drop("source"), rules, vitamin_d_limit, calcium_limit)
+        joining = judged.where("safe AND NOT in_basket").select("user_id", "name", "code").join(foods, "code").select(
+            "user_id", "name", "code", "ingredient", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in AMOUNTS],
+            F.lit("checkup").alias("source"))
+        plan = materialize(plan.unionByName(joining))
+    return plan
+
+
+def care_plan(spark: SparkSession, root: str, tries: int = 3, vitamin_d_limit: float = 100.0, calcium_limit: float = 2500.0) -> DataFrame:
+    """Each user's intake plan: what they take now, the check-up's foods that are safe with it, and when to take each."""
+    rules = read_table(spark, root, "rule_terms")
+    foods = one_row_per_code(read_table(spark, root, "food_catalog")).select("code", "ingredient", *AMOUNTS)
+    plan = plans_with_foods(_enriched(spark, root), recommend_by_checkup(spark, root, k=tries), foods,
+                            rules.where(F.col("rule_set") == "interaction"), tries, vitamin_d_limit, calcium_limit)
+    return with_slots(plan, rules.where(F.col("rule_set") == "intake")).select("user_id", "name", "source", "code", "ingredient", "slot")

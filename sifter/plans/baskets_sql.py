@@ -109,3 +109,31 @@ SELECT m.user_id, m.rank, m.code, m.name, m.in_basket, s.vitamin_d_total, s.calc
        coalesce(w.warnings, []::VARCHAR[]) AS warnings,
        s.vitamin_d_total <= 100 AND s.calcium_total <= 2500 AND NOT s.conflict AND w.warnings IS NULL AS safe
 FROM marked m JOIN sums s USING (user_id, rank) LEFT JOIN warned w USING (user_id, rank)"""
+
+
+# One recommendation of every user is tried with the plan so far: {r} is its rank, {p} the rank before.
+_FOOD_TRIED_CTE = """,
+tried{r} AS (
+  SELECT r.user_id, r.name, 'checkup' AS source, r.code, f.ingredient, f.vitamin_d_ug, f.calcium_mg
+  FROM recommended r JOIN food f ON f.code = r.code
+  WHERE r.rank = {r} AND NOT EXISTS (SELECT 1 FROM plan{p} p WHERE p.user_id = r.user_id AND p.name = r.name)),
+both{r} AS (SELECT * FROM plan{p} WHERE user_id IN (SELECT user_id FROM tried{r}) UNION ALL SELECT * FROM tried{r}),
+safe{r} AS (
+  SELECT user_id FROM both{r} GROUP BY user_id
+  HAVING sum(vitamin_d_ug) <= 100 AND sum(calcium_mg) <= 2500
+    AND NOT (coalesce(bool_or(contains(ingredient, 'iron')), false)
+             AND coalesce(bool_or(contains(ingredient, 'calcium') OR calcium_mg > 0), false))
+  EXCEPT
+  SELECT b.user_id FROM (SELECT DISTINCT user_id, ingredient FROM both{r}) b
+  JOIN rules r ON r.term = b.ingredient AND r.label = 'warning' GROUP BY b.user_id, r.rule_key
+  HAVING count(*) = (SELECT n FROM need WHERE need.rule_key = r.rule_key AND need.label = 'warning')),
+plan{r} AS (SELECT * FROM plan{p} UNION ALL SELECT * FROM tried{r} WHERE user_id IN (SELECT user_id FROM safe{r}))"""
+
+CARE_PLAN_SQL = "WITH recommended AS (" + RECOMMEND_BY_CHECKUP_SQL + "), " + ITEMS_CTE + """,
+food AS (SELECT DISTINCT code, ingredient, coalesce(vitamin_d_ug, 0) AS vitamin_d_ug, coalesce(calcium_mg, 0) AS calcium_mg FROM food_catalog),
+intake AS (SELECT CAST(rule_key AS INTEGER) AS k, term, label FROM rule_terms WHERE rule_set = 'intake'),
+plan0 AS (SELECT user_id, name, 'basket' AS source, code, ingredient, vitamin_d_ug, calcium_mg FROM items)""" + "".join(
+    _FOOD_TRIED_CTE.format(r=r, p=r - 1) for r in (1, 2, 3)) + """
+SELECT user_id, name, source, code, ingredient,
+       coalesce((SELECT label FROM intake WHERE contains(p.ingredient, intake.term) ORDER BY k LIMIT 1), 'after a meal') AS slot
+FROM plan3 p"""

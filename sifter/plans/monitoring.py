@@ -196,16 +196,20 @@ def result_page(spark: SparkSession, root: str, order: str = "price_asc", start:
 
 # ---------------------------------------------------------------- sources and mentions
 
+def written_day() -> Column:
+    """The day on which a blog post or news article was written; NULL for other hits and unreadable dates."""
+    return (F.when(F.col("kind") == "blog", tx.parse_compact_date("postdate", allow_iso=True))
+             .when(F.col("kind") == "news", tx.parse_rfc2822_local_day("pub_date")))
+
+
 def source_hits(hits: DataFrame) -> DataFrame:
     """(kind, keyword, response_id, position, source, day, fetched_at) for blog, cafe and news hits, in one scan."""
     kind = F.col("kind")
     source = (F.when(kind == "blog", F.coalesce("bloggername", F.lit("unknown")))
                .when(kind == "cafe", F.coalesce("cafename", F.lit("unknown")))
                .otherwise(tx.url_domain("originallink")))
-    day = (F.when(kind == "blog", tx.parse_compact_date("postdate", allow_iso=True))
-            .when(kind == "news", tx.parse_rfc2822_local_day("pub_date")))
     return hits.where(kind.isin("blog", "cafe", "news")).select(
-        "kind", "keyword", "response_id", "position", source.alias("source"), day.alias("day"), "fetched_at")
+        "kind", "keyword", "response_id", "position", source.alias("source"), written_day().alias("day"), "fetched_at")
 
 
 def source_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -298,9 +302,9 @@ def latest_labels(parsed: DataFrame) -> DataFrame:
                           ["sentiment", "summary"])
 
 
-def annotated_hits(hits: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Blog and news hits with the latest model label and summary (NULL when unlabelled)."""
-    docs = hits.where(F.col("kind").isin("blog", "news")).select("response_id", "position", "kind", "keyword")
+def annotated_hits(hits: DataFrame, parsed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Blog and news hits with the latest model label and summary (NULL when unlabelled) and their columns ``carry``."""
+    docs = hits.where(F.col("kind").isin("blog", "news")).select("response_id", "position", "kind", "keyword", *carry)
     labels = latest_labels(parsed).select(
         F.col("search_response_id").alias("response_id"), (F.col("id") + 1).alias("_pos"),
         "annotation_id", "sentiment", "summary", F.lit(True).alias("_hit"))
@@ -309,7 +313,7 @@ def annotated_hits(hits: DataFrame, parsed: DataFrame) -> DataFrame:
               .when(F.col("sentiment").isin("positive", "negative"), F.col("sentiment"))
               .otherwise(F.lit("neutral")))
     return joined.select(docs.response_id, docs.position, "kind", "keyword", "annotation_id",
-                         label.alias("sentiment"), "summary")
+                         label.alias("sentiment"), "summary", *carry)
 
 
 def attach_annotations(spark: SparkSession, root: str) -> DataFrame:
@@ -336,16 +340,16 @@ def sentiment_ratio(spark: SparkSession, root: str) -> DataFrame:
     return label_shares(attach_annotations(spark, root), ["kind", "keyword"])
 
 
-def _doc_text(hits: DataFrame) -> DataFrame:
-    """Blog and news hits with their lower-cased 'title description' text.
+def document_text(hits: DataFrame, kinds: Sequence[str] = ("blog", "news"), carry: Sequence[str] = ()) -> DataFrame:
+    """Hits of ``kinds`` with their lower-cased 'title description' text and their columns ``carry``.
 
-    Tags are removed for both kinds; for news HTML entities are decoded too.
+    Tags are removed for every kind; for news HTML entities are decoded too.
     """
     def clean(column: str) -> Column:
         plain = tx.strip_tags(column)
         return F.coalesce(tx.decode_entities(F.when(F.col("kind") == "news", plain)), plain, F.lit(""))
-    return hits.where(F.col("kind").isin("blog", "news")).select(
-        "response_id", "position", "kind", "keyword",
+    return hits.where(F.col("kind").isin(*kinds)).select(
+        "response_id", "position", "kind", "keyword", *carry,
         F.lower(F.concat_ws(" ", clean("title"), clean("description"))).alias("text"))
 
 
@@ -364,19 +368,22 @@ def lexicon_scores(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum("_p"), F.lit(0)).cast("int").alias("score")).drop("_doc"))
 
 
+def score_label() -> Column:
+    """A lexicon score as a sentiment: its sign."""
+    return F.when(F.col("score") > 0, "positive").when(F.col("score") < 0, "negative").otherwise("neutral")
+
+
 def lexicon_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Label every blog and news hit with a word lexicon (all rows, no batch cap)."""
     lexicon = read_table(spark, root, "rule_terms").where(F.col("rule_set") == "lexicon")
-    scored = lexicon_scores(_doc_text(_hits(spark, root)), lexicon)
-    return scored.select("response_id", "position", "kind", "keyword", "score",
-                         F.when(F.col("score") > 0, "positive").when(F.col("score") < 0, "negative")
-                          .otherwise("neutral").alias("sentiment"))
+    scored = lexicon_scores(document_text(_hits(spark, root)), lexicon)
+    return scored.select("response_id", "position", "kind", "keyword", "score", score_label().alias("sentiment"))
 
 
 def keyword_weights(spark: SparkSession, root: str, top: int = 15) -> DataFrame:
     """The ``top`` most frequent words per keyword in blog and news text, stop words removed."""
     stop = read_table(spark, root, "rule_terms").where(F.col("rule_set") == "stopword")
-    counts = token_counts(_doc_text(_hits(spark, root)), "text", ["keyword"], stop)
+    counts = token_counts(document_text(_hits(spark, root)), "text", ["keyword"], stop)
     ranked = top_n_per_group(counts, ["keyword"], [F.col("weight").desc(), F.col("word").asc()], top)
     return ranked.select("keyword", F.col("rank").cast("int"), "word", "weight")
 
@@ -474,16 +481,20 @@ def align_trend_series(spark: SparkSession, root: str) -> DataFrame:
     return align_series(_points(spark, root))
 
 
-def trend_series_summary(spark: SparkSession, root: str) -> DataFrame:
+def series_peaks(points: DataFrame) -> DataFrame:
     """Per series: peak ratio, mean ratio over present points, first period at the peak."""
-    pts = _points(spark, root)
-    return pts.groupBy("response_id", "series").agg(
+    return points.groupBy("response_id", "series").agg(
         F.any_value("title").alias("title"),
         F.max("ratio").alias("max_ratio"), F.avg("ratio").alias("mean_ratio"),
         F.min(F.when(F.col("ratio").isNotNull(), F.struct((-F.col("ratio")).alias("r"), F.col("period").alias("p"))))["p"]
         .alias("peak_period"))
 
 
+def trend_series_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per series of every trend response: peak ratio, mean ratio over present points, first period at the peak."""
+    return series_peaks(_points(spark, root))
+
+
 def split_keyword_params(spark: SparkSession, root: str) -> DataFrame:
     """Each typed keyword list as a clean ordered list and its canonical text."""
     df = read_table(spark, root, "trend_responses")
@@ -502,9 +513,7 @@ def lexicon_annotator(lexicon: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Offline annotator: a document's label is the sign of its lexicon score."""
     def annotate(docs: DataFrame) -> DataFrame:
         scored = lexicon_scores(docs, lexicon)
-        label = (F.when(F.col("score") > 0, "positive").when(F.col("score") < 0, "negative")
-                  .otherwise("neutral"))
-        return scored.select("response_id", "batch", "position", label.alias("sentiment"),
+        return scored.select("response_id", "batch", "position", score_label().alias("sentiment"),
                              F.concat(F.lit("lexicon score "), F.col("score").cast("string")).alias("summary"))
     return annotate
 
@@ -526,7 +535,7 @@ def pandas_batch_annotator(label_batch: Callable) -> Callable[[DataFrame], DataF
 
 def annotation_requests(hits: DataFrame, batch_size: int = ANNOTATION_BATCH) -> DataFrame:
     """Blog and news documents numbered into batches of ``batch_size`` per search response."""
-    return _doc_text(hits).withColumn("batch", F.floor((F.col("position") - 1) / batch_size).cast("int"))
+    return document_text(hits).withColumn("batch", F.floor((F.col("position") - 1) / batch_size).cast("int"))
 
 
 def annotation_envelopes(docs: DataFrame, labels: DataFrame, stopwords: DataFrame,

@@ -36,13 +36,13 @@ _PUB_DAY = ("CASE WHEN try_strptime(" + _RFC_BODY + ", '%d %b %Y %H:%M:%S %z') I
 _POST_DATE = ("CASE WHEN regexp_full_match({c}, '[0-9]{{8}}') THEN CAST(try_strptime({c}, '%Y%m%d') AS DATE) "
               "WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
               "THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END")
-_PRICE = ("coalesce(CASE WHEN regexp_full_match({c}, '\\s*[+-]?[0-9]+\\s*') "
+PRICE = ("coalesce(CASE WHEN regexp_full_match({c}, '\\s*[+-]?[0-9]+\\s*') "
           "THEN TRY_CAST(trim({c}) AS BIGINT) END, 0)")
 
 SHOP_CTE = HITS_CTE + """,
 shop AS (
   SELECT response_id, position, keyword, """ + _STRIP.format(c="title") + """ AS title,
-         """ + _PRICE.format(c="lprice") + """ AS price,
+         """ + PRICE.format(c="lprice") + """ AS price,
          coalesce(mall_name, 'unknown') AS mall, coalesce(brand, 'unknown') AS brand,
          coalesce(maker, 'unknown') AS maker, link, image
   FROM hits WHERE kind = 'shop'
@@ -235,7 +235,7 @@ attached AS (
 
 ATTACH_ANNOTATIONS_SQL = "WITH " + ATTACHED_CTE + " SELECT * FROM attached"
 
-_SHARES = """count(sentiment) AS labelled,
+LABEL_SHARES = """count(sentiment) AS labelled,
        CASE WHEN count(sentiment) = 0 THEN 0.0e0
             ELSE 100.0e0 * count(*) FILTER (WHERE sentiment = 'positive') / count(sentiment) END AS positive_pct,
        CASE WHEN count(sentiment) = 0 THEN 0.0e0
@@ -244,7 +244,7 @@ _SHARES = """count(sentiment) AS labelled,
             ELSE 100.0e0 * count(*) FILTER (WHERE sentiment = 'neutral') / count(sentiment) END AS neutral_pct"""
 
 SENTIMENT_RATIO_SQL = "WITH " + ATTACHED_CTE + """
-SELECT kind, keyword, """ + _SHARES + """
+SELECT kind, keyword, """ + LABEL_SHARES + """
 FROM attached GROUP BY kind, keyword"""
 
 STALE_ANNOTATION_GROUPS_SQL = "WITH " + ANNOTATIONS_CTE + """,
@@ -294,7 +294,7 @@ rows AS (
   WHERE s.kind IN ('blog', 'news')
 )
 SELECT kind, keyword, count(*) AS hits, count(DISTINCT source) AS sources, count(DISTINCT day) AS active_days,
-       min(day) AS first_day, max(day) AS last_day, """ + _SHARES + """
+       min(day) AS first_day, max(day) AS last_day, """ + LABEL_SHARES + """
 FROM rows GROUP BY kind, keyword"""
 
 

@@ -9,6 +9,8 @@ their 1-based position survives as an explicit column.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,12 @@ SEARCH_ITEM_FIELDS = (
     ("cafeurl", "cafeurl"), ("pubDate", "pub_date"),
 )
 
-SEARCH_ITEM_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name, _ in SEARCH_ITEM_FIELDS])
+
+def _item_schema(fields: Sequence[tuple[str, str]]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name, _ in fields])
+
+
+SEARCH_ITEM_SCHEMA = _item_schema(SEARCH_ITEM_FIELDS)
 
 # Items stay JSON text at first, so that one odd item cannot spoil the others.
 SEARCH_BODY_SCHEMA = T.StructType([T.StructField("items", T.ArrayType(T.StringType()))])
@@ -92,21 +99,21 @@ def search_rejects(responses: DataFrame) -> DataFrame:
             .select("response_id", "fetched_at", "kind", "keyword", "error", "body", "reason"))
 
 
-def search_hits(responses: DataFrame) -> DataFrame:
+def search_hits(responses: DataFrame, fields: Sequence[tuple[str, str]] = SEARCH_ITEM_FIELDS) -> DataFrame:
     """One row per item of every good shop, blog, cafe or news response.
 
-    ``position`` is the item's 1-based place (the API's rank); the item's
-    string fields are copied as they are. An item that is not an object keeps its
+    ``position`` is the item's 1-based place (the API's rank); the item's string
+    ``fields``, pairs of JSON name and column name, are copied as they are. An item that is not an object keeps its
     place, with NULL fields. Each body is parsed once, inside the explode: a body
     without an items array explodes to no rows.
     """
     items = responses.where(_search_usable()).select(
         "response_id", "kind", "keyword", "fetched_at",
-        F.posexplode(F.transform(_search_items(F.col("body")), lambda item: F.from_json(item, SEARCH_ITEM_SCHEMA)))
+        F.posexplode(F.transform(_search_items(F.col("body")), lambda item: F.from_json(item, _item_schema(fields))))
         .alias("_pos", "_item"))
     return items.select(
         "response_id", (F.col("_pos") + 1).cast("int").alias("position"), "kind", "keyword", "fetched_at",
-        *[F.col("_item")[name].alias(alias) for name, alias in SEARCH_ITEM_FIELDS])
+        *[F.col("_item")[name].alias(alias) for name, alias in fields])
 
 
 def landing_rows(responses: DataFrame) -> DataFrame:
@@ -134,7 +141,7 @@ LANDED_SCHEMA = ("response_id long, position int, keyword string, fetched_at tim
                  + ", error string, body string, reason string, run string, usable boolean, kind string, fetch_date date")
 
 
-def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path``, empty when there is none yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -150,39 +157,55 @@ def landed_responses(spark: SparkSession, target: str) -> DataFrame:
     A run writes this list last, so one that broke off has landed nothing. Runs are named
     by series and number; a new series replaces all that were before it.
     """
-    done = _existing(spark, f"{target}/landed", "response_id long, fetched_at timestamp, run string")
+    done = stored_table(spark, f"{target}/landed", "response_id long, fetched_at timestamp, run string")
     newest = done.agg(F.max("run")).first()[0]
     return done.where(F.col("run").startswith((newest or "").split("-")[0] + "-"))
 
 
-def land_new_responses(responses: DataFrame, target: str) -> None:
-    """Parse and land the responses that ``target`` doesn't hold yet, in folders of their kind and fetch date.
+def new_responses(responses: DataFrame, target: str) -> tuple[str, DataFrame] | None:
+    """The next run's name and the responses that ``target`` doesn't hold yet, None when there are none.
 
-    Earlier files stay as they are. Should ``responses`` lack some that were landed, it is another table, and
-    all of it is landed anew.
+    Should ``responses`` lack some that were landed, it is another table, and all of it is new. What the run
+    makes of them counts once ``note_landed`` has listed them.
     """
-    spark, keys = responses.sparkSession, ["response_id", "fetched_at"]
-    landed = landed_responses(spark, target)
+    keys = ["response_id", "fetched_at"]
+    landed = landed_responses(responses.sparkSession, target)
     newest = landed.agg(F.max("run")).first()[0]
     series, number = (int(part) for part in (newest or "0-0").split("-"))
     fresh = responses.join(landed.select(*keys), keys, "left_anti")
     if not landed.join(responses.select(*keys), keys, "left_anti").isEmpty():
         series, number, fresh = series + 1, 0, responses
     elif newest and fresh.select(*keys).isEmpty():
+        return None
+    return f"{series:06d}-{number + 1:06d}", fresh
+
+
+def note_landed(responses: DataFrame, target: str, run: str) -> None:
+    """List ``responses`` as landed by ``run``."""
+    responses.select("response_id", "fetched_at").write.mode("overwrite").parquet(f"{target}/landed/run={run}")
+
+
+def land_new_responses(responses: DataFrame, target: str) -> None:
+    """Parse and land the responses that ``target`` doesn't hold yet, in folders of their kind and fetch date.
+
+    Earlier files stay as they are.
+    """
+    found = new_responses(responses, target)
+    if found is None:
         return
-    run = f"{series:06d}-{number + 1:06d}"
+    run, fresh = found
     # Rebalance on the partition columns: each (kind, day) is written by few tasks
     # (few files), while adaptive execution splits a partition that is too large.
     (landing_rows(fresh).withColumn("usable", F.col("reason").isNull()).withColumn("fetch_date", F.to_date("fetched_at"))
      .hint("rebalance", "usable", "kind", "fetch_date")
      .write.mode("overwrite").option("maxRecordsPerFile", 1_000_000)
      .partitionBy("usable", "kind", "fetch_date").parquet(f"{target}/responses/run={run}"))
-    fresh.select(*keys).write.mode("overwrite").parquet(f"{target}/landed/run={run}")
+    note_landed(fresh, target, run)
 
 
 def _landed(spark: SparkSession, target: str) -> DataFrame:
     runs = [row["run"] for row in landed_responses(spark, target).select("run").distinct().collect()]  # one row per run
-    return _existing(spark, f"{target}/responses", LANDED_SCHEMA).where(F.col("run").isin(runs))
+    return stored_table(spark, f"{target}/responses", LANDED_SCHEMA).where(F.col("run").isin(runs))
 
 
 def read_landed_hits(spark: SparkSession, target: str, kinds=None, since=None, until=None) -> DataFrame:

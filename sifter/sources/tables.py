@@ -19,6 +19,10 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 THEME_COLUMNS = ("semiconductor", "defense", "battery", "reit", "finance")
 
+_SEARCH_COLUMNS = _schema(
+    ("response_id", _L), ("fetched_at", _TS), ("kind", _S), ("keyword", _S), ("sort", _S),
+    ("start", _I), ("error", _S), ("body", _S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "bank_customers": _schema(
         ("customer_id", _S), ("name", _S), ("age", _L), ("job_type", _S),
@@ -37,9 +41,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("type_name", _S), ("target_group", _S)),
     "registry_responses": _schema(
         ("response_id", _L), ("fetched_at", _TS), ("start_row", _L), ("body", _S)),
-    "search_responses": _schema(
-        ("response_id", _L), ("fetched_at", _TS), ("kind", _S), ("keyword", _S), ("sort", _S),
-        ("start", _I), ("error", _S), ("body", _S)),
+    "search_responses": _SEARCH_COLUMNS,
+    "watch_responses": _SEARCH_COLUMNS,
     "trend_responses": _schema(
         ("response_id", _L), ("fetched_at", _TS), ("kind", _S), ("category", _S),
         ("time_unit", _S), ("keywords_param", _S), ("body", _S)),

@@ -9,23 +9,23 @@ import inspect
 
 import pytest
 
-from sifter.plans import baskets, catalog, monitoring, registry, retention
+from sifter.plans import baskets, catalog, market, monitoring, registry, retention
 from tests.conftest import data_root
 
 # Jobs that write published tables or run streams are covered by their own tests.
 WRITES = {"score_customers", "retention_refresh", "export_scored_customers_csv", "land_search_hits",
           "parse_annotations", "flatten_trend_series", "keyword_monitoring_overview",
           "model_sentiment_annotation", "land_registry_filings", "validate_registry_responses",
-          "registry_report"}
+          "registry_report", "market_report", "listing_price_history"}
 # Entity decoding of news text and Unicode composition of names need Python (pandas UDFs).
-PYTHON_ALLOWED = {"normalize_news_hits", "keyword_weights", "lexicon_sentiment", "catalog_registration"}
+PYTHON_ALLOWED = {"normalize_news_hits", "keyword_weights", "lexicon_sentiment", "catalog_registration", "reputation_index"}
 GROUP_TOP_N = {"result_page", "keyword_weights", "top_sources", "recommend_by_goal", "gift_curation",
-               "recommend_by_checkup", "registry_curation", "registry_function_tfidf"}
+               "recommend_by_checkup", "registry_curation", "registry_function_tfidf", "rising_keywords"}
 
 
 def _jobs():
     out = []
-    for mod in (retention, monitoring, catalog, baskets, registry):
+    for mod in (retention, monitoring, market, catalog, baskets, registry):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != mod.__name__ or name.startswith("_") or name in WRITES:
                 continue
