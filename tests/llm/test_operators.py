@@ -129,6 +129,33 @@ def test_mixture_meets_its_targets(spark):
     assert mixture.pareto_mix(documents(spark, [])).count() == 0
 
 
+def plain_chances(target, rows):
+    """Chances for (size, preference) rows that add up to ``target`` words, by bisection of the common level."""
+    low, high = 0.0, 1e9
+    for _ in range(200):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(size * min(1, level * liked) for size, liked in rows) < target else (low, level)
+    return [min(1, low * liked) for _, liked in rows]
+
+
+def test_mixture_prefers_documents_and_still_meets_its_targets(spark):
+    liked = [1.0, 2.0, 4.0, 64.0, None]
+    docs = spark.createDataFrame([(i, "word " * (3 + i % 11), "abcd"[i % 4], liked[i % 5]) for i in range(4000)],
+                                 "doc_id long, text string, source string, liked double")
+    for share in (0.4, 0.9, 1.5):
+        mix = mixture.pareto_mix(docs, share=share, preference="liked").toPandas()
+        for _, own in mix.groupby("source"):
+            target, whole = own["target"].iloc[0], int(own["target"].iloc[0] / own["size"].sum() + 1e-9)
+            assert abs((own["copies"] * own["size"]).sum() - target) <= own["size"].max()
+            preferences = [liked[i % 5] or 1.0 for i in own["doc_id"]]
+            expected = plain_chances(target - whole * own["size"].sum(), list(zip(own["size"], preferences)))
+            assert own["chance"].tolist() == pytest.approx(expected, abs=1e-6)
+            assert own["copies"].isin([whole, whole + 1]).all()
+            for preference in (1.0, 2.0, 4.0, 64.0):  # as many are drawn as their chance says, but for luck
+                alike = own[[p == preference for p in preferences]]
+                assert (alike["copies"] - whole).mean() == pytest.approx(alike["chance"].mean(), abs=0.12)
+
+
 def test_mixture_is_the_same_when_sources_are_joined_by_shuffle(spark, monkeypatch):
     docs = documents(spark, [(i, "word " * (i % 7), None if i % 5 == 0 else "abc"[i % 3]) for i in range(300)])
     sent = sorted(mixture.pareto_mix(docs).collect(), key=lambda row: row["doc_id"])
