@@ -6,7 +6,8 @@ sets must then share a shingle within a short prefix of each, and two within a
 prefix one longer. Small sets post every pair of shingles of that longer prefix
 (few pairs, hardly any false candidates); large sets, for which the pairs would be
 many, post the single shingles and scan the lists of sets behind them. The size at
-which one becomes dearer than the other is worked out from a sample of the input.
+which one becomes dearer than the other follows from how many shingles documents
+share, counted over the whole table.
 
 Equal sets are one node throughout, so copies never multiply. A long list is first
 tied to its most central member; only members that are then still in different
@@ -27,7 +28,8 @@ from sifter.llm.common import as_batch, free_name, read_corpus, settle
 from sifter.llm.components import components
 from sifter.llm.words import SPACED, mix, shingles, words_of
 
-SAMPLE_DOCUMENTS = 20_000   # read to learn which shingles are frequent and what lists cost
+SAMPLE_DOCUMENTS = 20_000   # read to learn which shingles are frequent
+COUNTED_SHINGLES = 64       # one of so many different shingles is counted, in all documents, to learn what lists cost
 FREQUENT_SHINGLES = 400_000  # so many are told apart from the rest; only the order depends on them
 LIST_PARTS = 32            # a frequent shingle's list is counted in so many parts
 LONG_LIST = 16             # lists beyond this length are first tied to one member
@@ -94,26 +96,34 @@ def set_keys(codes: np.ndarray, rank: np.ndarray, percent: int, small: int) -> t
     return np.concatenate([pairs, single]), len(pairs), len(pairs) + common  # large sets may link with it
 
 
-def _frequencies(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """Shingles that repeat in a bounded sample, their counts there, and their share of all shingles."""
-    total = docs.count()
-    sample = docs.select("text").sample(min(1.0, SAMPLE_DOCUMENTS / max(total, 1)), seed=11)
+def _listed_shingles(docs: DataFrame, width: int, one_of: int = 1) -> DataFrame:
+    """The shingles of each document as ``code``, with its set's ``node``; of all shingles one of so many, chosen by its code."""
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, own in _sets(batch.column(0), width):
-                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64))], names=["code"])
-
-    counts = sample.mapInArrow(codes, "code long").groupBy("code").agg(F.count("*").alias("n"))
-    counted = settle(counts.groupBy().agg(F.sum("n").alias("all"), F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("repeated"))
-                     .withColumn("code", F.lit(None).cast("long")).withColumn("n", F.lit(None).cast("long"))
-                     .unionByName(counts.where("n > 1").orderBy(F.desc("n"), "code").limit(FREQUENT_SHINGLES),
-                                  allowMissingColumns=True))
-    rows = counted.where("code is not null").toPandas()
-    sums = counted.where("code is null").first()
+                chosen = own if one_of == 1 else own[mix(own) % np.uint64(one_of) == 0]
+                if len(chosen):
+                    yield pa.RecordBatch.from_arrays([pa.array(chosen.view(np.int64)), pa.array(np.full(len(chosen), _node(own)))], names=["code", "node"])
+
+    return docs.select("text").mapInArrow(codes, "code long, node long")
+
+
+def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that repeat in a bounded sample of documents, and their counts there."""
+    sample = docs.sample(min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1)), seed=11)
+    counts = _listed_shingles(sample, width).groupBy("code").agg(F.count("*").alias("n"))
+    rows = counts.where("n > 1").orderBy(F.desc("n"), "code").limit(FREQUENT_SHINGLES).toPandas()
     code = rows["code"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(code)
-    return code[order], rows["n"].to_numpy(dtype=np.int64)[order], (sums["repeated"] or 0) / max(sums["all"] or 1, 1)
+    return code[order], rows["n"].to_numpy(dtype=np.int64)[order]
+
+
+def shared_part(docs: DataFrame, width: int) -> float:
+    """The part of all sets' shingles that another set has too. Equal sets are one, as in the join."""
+    counts = _listed_shingles(docs, width, COUNTED_SHINGLES).distinct().groupBy("code").agg(F.count("*").alias("n"))
+    sums = counts.agg(F.sum("n").alias("all"), F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("shared")).first()
+    return (sums["shared"] or 0) / max(sums["all"] or 1, 1)
 
 
 def small_size(shared: float, percent: int) -> int:
@@ -131,8 +141,8 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     A set that its task has met before gets no keys again.
     """
-    frequent, count, shared = _frequencies(docs, width)
-    small = small_size(shared, percent)
+    frequent, count = _frequent(docs, width)
+    small = small_size(shared_part(docs, width), percent)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()

@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 import uuid
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,26 @@ def test_shingle_join_without_rows_and_with_repeated_ones(spark):
     assert near_duplicates.drop_near_duplicates(rows).count() == 1
 
 
+def test_small_and_large_sets_are_joined_alike_however_few_documents_are_sampled(spark, monkeypatch):
+    """Shared passages make lists dear, so that small sets post pairs; some texts have a near copy, a few of them across the boundary."""
+    passage = made_up_text(5, 12)
+    texts = [f"{made_up_text(i, 3 + i % 30)} {passage}" for i in range(400)]
+    rows = [(2 * i + copy, text + " more" * copy, "s") for i, text in enumerate(texts) for copy in ((0, 1) if i % 4 == 0 else (0,))]
+    docs = documents(spark, rows)
+    monkeypatch.setattr(near_duplicates, "COUNTED_SHINGLES", 1)
+    shared = near_duplicates.shared_part(docs, 5)
+    own = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in (text.split() for _, text, _ in rows)]
+    times = Counter(shingle for shingles_of_one in own for shingle in shingles_of_one)
+    assert shared == pytest.approx(sum(n for n in times.values() if n > 1) / sum(times.values()))
+    sizes = [len(shingles_of_one) for shingles_of_one in own]
+    assert min(sizes) < near_duplicates.small_size(shared, 75) < max(sizes)
+    expected = similar_by_hand(rows)
+    for sampled in (20_000, 50):
+        monkeypatch.setattr(near_duplicates, "SAMPLE_DOCUMENTS", sampled)
+        assert near_duplicates.shared_part(docs, 5) == shared
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs).collect()} == expected
+
+
 def test_bitmaps_never_hide_a_shared_shingle():
     rng = np.random.default_rng(1)
     for size in (3, 200, 300, 5000):
