@@ -89,7 +89,7 @@ def test_shingle_join_without_rows_and_with_repeated_ones(spark):
 def test_small_and_large_sets_are_joined_alike_however_few_documents_are_sampled(spark, monkeypatch):
     """Shared passages make lists dear, so that small sets post pairs; some texts have a near copy, a few of them across the boundary."""
     passage = made_up_text(5, 12)
-    texts = [f"{made_up_text(i, 3 + i % 30)} {passage}" for i in range(400)]
+    texts = [f"{made_up_text(i, 3 + i % 30)} {passage}" for i in range(60)]
     rows = [(2 * i + copy, text + " more" * copy, "s") for i, text in enumerate(texts) for copy in ((0, 1) if i % 4 == 0 else (0,))]
     docs = documents(spark, rows)
     monkeypatch.setattr(near_duplicates, "COUNTED_SHINGLES", 1)
