Nearest neighbours multiply queries with a block of vectors together

Symptom: op1_projected_neighbours spent most of its Python time in the search of blocks for each query.
Evidence: On 51,282 vectors of 64 numbers the search of other cells took 53.5 of 140.4 task seconds (event log). Profiled alone, one query in a block of 4,096 vectors took 1.4 ms, most of it in copying vectors out of the block to multiply them; the product with the whole block takes 0.05 ms.
Fix: Up to 64 queries are multiplied with a block at once, and the search picks its products from there. It visits leaves and stops as before, and final scores are still summed in the old way, so results are the same.
Effect: at 0.6 GB of input CPU 281 -> 304 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5923 -> 4411 s, shuffle 6.62 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 123 -> 94 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 234 -> 243 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -28,6 +28,7 @@ SAMPLE_VECTORS = 50_000  # the cells are laid out by so many vectors; all vector
 BLOCK_VECTORS = 4_096    # vectors in one block of a cell, at most
 MOST_CELLS = 4_096       # known to every task
 LEAF_VECTORS = 32
+ASKED_TOGETHER = 64      # queries that are multiplied with a block at a time
 
 _BLOCK = pa.schema([("cell", pa.int32()), ("vectors", pa.binary()), ("projected", pa.binary()), ("ids", pa.list_(pa.list_(pa.int64()))),
                     ("queried", pa.list_(pa.int64()))])
@@ -114,11 +115,12 @@ def _leaf_boxes(projected: np.ndarray) -> np.ndarray:
     return np.stack([np.minimum.reduceat(projected, starts), np.maximum.reduceat(projected, starts)], axis=1)
 
 
-def _search(geometry: _Geometry, vectors: np.ndarray, boxes: np.ndarray, weights: np.ndarray, vector: np.ndarray, wanted: int,
-            known: float) -> list[tuple[float, int]]:
+def _search(geometry: _Geometry, vectors: np.ndarray, boxes: np.ndarray, weights: np.ndarray, vector: np.ndarray, products: np.ndarray,
+            wanted: int, known: float) -> list[tuple[float, int]]:
     """The best vectors of a block for a query, as (score, place), leaf by leaf until the stopping test holds.
 
-    ``weights``: ids that share each vector; ``known``: a score of which the query has enough already.
+    ``weights``: ids that share each vector; ``products``: the query's inner product with each, up to rounding;
+    ``known``: a score of which the query has enough already.
     """
     point, scale = geometry.query(vector)
     near = _distance_to(boxes, point)
@@ -132,7 +134,7 @@ def _search(geometry: _Geometry, vectors: np.ndarray, boxes: np.ndarray, weights
                 break
         fresh = (LEAF_VECTORS * order[at:at + step, None] + np.arange(LEAF_VECTORS)).ravel()
         fresh = fresh[fresh < len(vectors)]
-        found = vectors[fresh] @ vector
+        found = products[fresh]
         better = found >= bound - slack  # the query has enough of the others
         scores, places = np.concatenate([scores, found[better]]), np.concatenate([places, fresh[better]])
         best = np.argsort(-scores, kind="stable")
@@ -212,9 +214,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20) ->
             for row in batch.to_pylist():
                 own, projected = (np.frombuffer(row[name]).reshape(len(row["ids"]), -1) for name in ("vectors", "projected"))
                 weights, leaves = np.array([len(ids) for ids in row["ids"]]), _leaf_boxes(projected)
-                found = [(query, score, row["ids"][place]) for query, vector, known in
-                         zip(row["queries"], np.frombuffer(row["asked"]).reshape(len(row["queries"]), -1), row["known"])
-                         for score, place in _search(geometry, own, leaves, weights, vector, count + 1, known)]
+                asked = np.frombuffer(row["asked"]).reshape(len(row["queries"]), -1)
+                found = []
+                for first in range(0, len(asked), ASKED_TOGETHER):
+                    some = slice(first, first + ASKED_TOGETHER)
+                    found += [(query, score, row["ids"][place]) for query, vector, products, known in
+                              zip(row["queries"][some], asked[some], asked[some] @ own.T, row["known"][some])
+                              for score, place in _search(geometry, own, leaves, weights, vector, products, count + 1, known)]
                 if found:
                     yield as_batch(dict(zip(_FOUND.names, map(list, zip(*found)))), _FOUND)
 

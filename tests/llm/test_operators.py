@@ -347,6 +347,28 @@ def test_chat_texts_survive_control_strings(spark):
     assert found[1].turns_sha256 == hashlib.sha256(whole.encode()).hexdigest() and found[None].n_turns == 1
 
 
+def test_queries_that_share_a_block_find_the_same_as_alone(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.standard_normal(8).round(2).tolist()) for i in range(300)]
+    rows += rows[:3] + [(300 + i, rows[i][1]) for i in range(3)] + [(400, None), (None, rows[0][1]), (401, [0.0] * 8)]  # repeated and odd ones
+    vectors = np.array([row[1] for row in rows[:300] + rows[303:306]])
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in neighbours.nearest_neighbours(docs, F.col("vec_id") < 150, 400).collect()}
+    scores = (vectors[:, None, :] * vectors[None, :150, :]).sum(axis=2)
+    for query in range(150):
+        best = sorted((-scores[i, query], i) for i in range(303) if i != query)
+        assert [found[query, rank + 1] for rank in range(302)] == [(i, -score) for score, i in best]
+    assert len(found) == 150 * 302
+
+
+def test_a_search_uses_the_products_that_it_is_given():
+    vectors = np.random.default_rng(5).standard_normal((90, 8))
+    geometry = neighbours._Geometry(8, np.sqrt((vectors ** 2).sum(axis=1)).max())
+    boxes, products = neighbours._leaf_boxes(geometry.project(vectors)), vectors @ vectors[7]
+    found = neighbours._search(geometry, vectors, boxes, np.ones(90, np.int64), vectors[7], products, 90, -np.inf)
+    assert sorted(found) == sorted(zip((vectors * vectors[7]).sum(axis=1).tolist(), range(90)))
+
+
 def test_neighbours_reach_brute_force_recall(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 256)  # several cells
     rng = np.random.default_rng(2)
